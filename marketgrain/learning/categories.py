@@ -1,91 +1,92 @@
 """Suggesting product categories from weight and size, by Gaussian naive Bayes on their logarithms.
 
 A category's model is just counts, sums and sums of squares. So a product's own contribution can be subtracted
-exactly, and every product is judged by a model of all other products, at the price of a single fit.
+exactly, and every product is judged by a model of all other products, at the price of a single aggregation.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from marketgrain.functions.numbers import or_zero
 from marketgrain.operators.aggregates import summarize
-from marketgrain.operators.joins import lookup
 from marketgrain.sources.scratch import materialize
 
 CATEGORY = "product_category_name"
-SIZES = {
-    "weight": "product_weight_g",
-    "length": "product_length_cm",
-    "height": "product_height_cm",
-    "width": "product_width_cm",
-}
+SIZES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
 
 # What is assumed of a category before its products are seen, with all products at mean 0 and variance 1: how many
-# products its belief in that mean is worth, its own variance, and how many products that belief is worth.
+# products the belief in that mean is worth, the category's own variance, and how many products that belief is worth.
 PRIOR_MEAN_PRODUCTS = 0.2
 PRIOR_VARIANCE = 0.2
 PRIOR_VARIANCE_PRODUCTS = 8.0
 
-MAX_CATEGORIES_PER_PASS = 5_000
+MAX_CATEGORIES_PER_PASS = 1_000
 
 
 def suggest_product_category(products: DataFrame, max_per_pass: int = MAX_CATEGORIES_PER_PASS) -> DataFrame:
     """Each product with the category that fits it best. Sizes that are null or not positive are left out of the fit.
 
-    Every task needs the models of all categories. Their number is checked, and if there are more than
-    ``max_per_pass`` they are tried in several passes, each of which keeps the best so far.
+    The tasks are sent the totals of at most ``max_per_pass`` categories. If there are more, they are tried in several
+    passes, each of which keeps the best so far.
     """
-    products = _standardized(products)
-    sums = {
-        f"{name}_{size}": F.expr(aggregate.format(size))
-        for size in SIZES
-        for name, aggregate in {"n": "count({})", "sum": "sum(nvl({}, 0))", "squares": "sum(pow(nvl({}, 0), 2))"}.items()
-    }
-    totals = summarize(products.where(F.col(CATEGORY).isNotNull()), CATEGORY, members=F.count("*"), **sums)
+    scored = _standardized(products)
+    totals = summarize(
+        scored.where(F.col(CATEGORY).isNotNull()),
+        CATEGORY,
+        members=F.count("*"),
+        counts=F.array(*[F.count(size) for size in SIZES]),
+        sums=F.array(*[or_zero(F.sum(size)) for size in SIZES]),
+        squares=F.array(*[or_zero(F.sum(F.pow(size, 2))) for size in SIZES]),
+    )
     totals = materialize(totals, "category-totals")
 
-    own = lookup(products, totals, CATEGORY).withColumn("own", _category_model(without_product=True))
-    scored = own.select(*products.columns, F.expr(_candidate("own")).alias("best"))
-
-    passes = math.ceil(totals.count() / max_per_pass)
-    for number in range(passes):
-        if number:
+    scored = scored.withColumn("best", F.lit(None).cast("struct<score: double, category: string>"))
+    for offset in range(0, totals.count(), max_per_pass):
+        if offset:
             scored = materialize(scored, "category-search")
-        some = totals.where(F.pmod(F.xxhash64(CATEGORY), F.lit(passes)) == number)
-        models = some.agg(F.collect_list(_category_model(without_product=False))).scalar()
-        rivals = f"transform(filter(models, m -> NOT m.category <=> {CATEGORY}), m -> {_candidate('m')})"
-        best = F.expr(f"greatest(best, array_max({rivals}))")
-        scored = scored.withColumn("models", models).withColumn("best", best).drop("models")
-    return scored.select("product_id", CATEGORY, F.col("best.category").alias("suggested_category"))
+        candidates = totals.orderBy(CATEGORY).offset(offset).limit(max_per_pass).collect()
+        scored = scored.withColumn("best", F.greatest("best", _best_of(candidates)))
+    suggestion = F.when(F.col("best.score") > -np.inf, F.col("best.category"))
+    return scored.select("product_id", CATEGORY, suggestion.alias("suggested_category"))
 
 
 def _standardized(products: DataFrame) -> DataFrame:
     """Log sizes at mean 0 and variance 1 over all products. No category plays a part in this."""
-    logs = {size: F.log(column) for size, column in SIZES.items()}
+    logs = {size: F.log(size) for size in SIZES}
     spread = summarize(products, **{size: F.array(F.avg(log), F.stddev_pop(log)) for size, log in logs.items()}).first()
     scaled = [((log - (spread[size][0] or 0.0)) / (spread[size][1] or 1.0)).alias(size) for size, log in logs.items()]
     return products.select("product_id", CATEGORY, *scaled)
 
 
-def _category_model(without_product: bool) -> Column:
-    """From a category's totals: its log frequency, and the mean and variance it predicts for each size."""
-    less = int(without_product)
-    fields = [f"{CATEGORY} AS category", f"ln(members - {less}) AS log_members"]
-    for size in SIZES:
-        own = size if without_product else "0"
-        count, total, squares = f"(n_{size} - {less})", f"(sum_{size} - {own})", f"(squares_{size} - pow({own}, 2))"
-        belief = f"({count} + {PRIOR_MEAN_PRODUCTS}d)"
-        scatter = f"({PRIOR_VARIANCE * PRIOR_VARIANCE_PRODUCTS}d + {squares} - pow({total}, 2) / {belief})"
-        variance = f"{scatter} / ({count} + {PRIOR_VARIANCE_PRODUCTS}d) * (1 + 1 / {belief})"
-        fields += [f"{total} / {belief} AS mean_{size}", f"{variance} AS var_{size}", f"ln({variance}) AS log_{size}"]
-    return F.expr(f"struct({', '.join(fields)})")
-
-
-def _candidate(model: str) -> str:
-    """SQL for a product's log posterior under a model with that model's category; null if it has no members."""
-    misfits = [f"nvl({model}.log_{s} + pow({s} - {model}.mean_{s}, 2) / {model}.var_{s}, 0)" for s in SIZES]
-    score = f"{model}.log_members - ({' + '.join(misfits)}) / 2"
-    return f"if({model}.log_members IS NULL, NULL, struct({score} AS score, {model}.category AS category))"
+def _best_of(candidates: list[Row]) -> Column:
+    """A product's best ``score``, a log posterior, among some categories, with that ``category``."""
+    names, members, counts, sums, squares = zip(*candidates, strict=True)
+    names = pd.Index(names, dtype=object)
+    members, counts, sums, squares = (np.array(totals, dtype=float) for totals in (members, counts, sums, squares))
+
+    def predictive(count: np.ndarray, total: np.ndarray, square: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        belief = count + PRIOR_MEAN_PRODUCTS
+        scatter = PRIOR_VARIANCE * PRIOR_VARIANCE_PRODUCTS + square - total**2 / belief
+        return total / belief, scatter / (count + PRIOR_VARIANCE_PRODUCTS) * (1 + 1 / belief)
+
+    @F.pandas_udf("score double, category string")
+    def best(sizes: pd.DataFrame, category: pd.Series) -> pd.DataFrame:
+        known, x = sizes.notna().to_numpy(float), sizes.fillna(0).to_numpy(float)
+        mean, variance = predictive(counts, sums, squares)
+        misfit = known @ (np.log(variance) + mean**2 / variance).T + x**2 @ (1 / variance).T
+        scores = np.log(members) + x @ (mean / variance).T - misfit / 2
+
+        positions = names.get_indexer(category)
+        rows = np.flatnonzero(positions >= 0)
+        own, known, x = positions[rows], known[rows], x[rows]
+        mean, variance = predictive(counts[own] - known, sums[own] - x, squares[own] - x**2)
+        misfit = (known * (np.log(variance) + (x - mean) ** 2 / variance)).sum(axis=1)
+        with np.errstate(divide="ignore"):
+            scores[rows, own] = np.log(members[own] - 1) - misfit / 2
+        return pd.DataFrame({"score": scores.max(axis=1), "category": names[scores.argmax(axis=1)]})
+
+    return best(F.struct(*SIZES), CATEGORY)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from marketgrain.model.star import PLAIN_VIEWS, Model
 from marketgrain.session import concurrently
 from marketgrain.sources.files import read_manifest, write_manifest
 from marketgrain.sources.inputs import Sources
-from marketgrain.sources.schemas import Schema, ddl
+from marketgrain.sources.schemas import Schema, ddl, empty_table
 
 # Tables that are built from other model tables, in the order in which their inputs become available.
 _LATER_WAVES = (("dim_customers", "dim_category", "fact_order_items"), ("fact_order_category",))
@@ -48,38 +48,54 @@ class StoredModel(Model):
         return self.spark.read.schema(ddl(self.schemas[name])).parquet(f"{_tables_folder(self.folder)}/{name}")
 
 
-def store_model(
-    sources: Sources,
-    folder: str,
-    tables: Iterable[str] = MODEL_SCHEMAS,
-    *,
-    extra: Mapping[str, DataFrame] | None = None,
-    coordinates: bool = True,
-) -> StoredModel:
-    """Derive model tables and store them, with any ``extra`` tables, in place of the model in ``folder``.
+class ModelWriter:
+    """Replaces the model in ``folder``. From its creation until :meth:`finish`, the folder holds no readable model."""
 
-    Independent tables are written at the same time, and a table built from another reads its stored form. Only maps
-    and distances need ``coordinates``; without them the largest source is not read and the customers' are null.
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.written: dict[str, DataFrame] = {}
+        write_manifest(spark, _tables_folder(folder), {})
+
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        """Store one table and return its stored form."""
+        path = f"{_tables_folder(self.folder)}/{name}"
+        table.write.mode("overwrite").parquet(path)
+        self.written[name] = self.spark.read.schema(table.schema).parquet(path)
+        return self.written[name]
+
+    def write_model(self, model: Model, tables: Iterable[str] = MODEL_SCHEMAS) -> None:
+        """Store tables of a derived model, independent ones at the same time.
+
+        Each takes the place of its plan in ``model``, so a table that is built from it reads the stored form.
+        """
+
+        def write(name: str) -> None:
+            model[name] = self.write(name, model[name])
+
+        wanted = list(tables)
+        first_wave = [name for name in wanted if not any(name in wave for wave in _LATER_WAVES)]
+        for wave in (first_wave, *_LATER_WAVES):
+            concurrently(self.spark, write, [name for name in wave if name in wanted])
+
+    def finish(self) -> StoredModel:
+        """Declare the written tables to be the model."""
+        schemas = {name: dict(self.written[name].dtypes) for name in sorted(self.written)}
+        write_manifest(self.spark, _tables_folder(self.folder), {"tables": schemas})
+        return StoredModel(self.spark, self.folder)
+
+
+def store_tables(sources: Sources, folder: str, tables: Iterable[str], *, coordinates: bool = True) -> StoredModel:
+    """Store just the model tables that some reports need.
+
+    Only maps and distances need ``coordinates``. Without them the largest source is not read and they are null.
     """
-    spark, extra = sources.spark, extra or {}
     model = Model.derive(sources)
     if not coordinates:
-        model["dim_geolocation"] = spark.createDataFrame([], ddl(MODEL_SCHEMAS["dim_geolocation"])).limit(0)
-
-    def store(name: str) -> Schema:
-        frame, path = extra[name] if name in extra else model[name], f"{_tables_folder(folder)}/{name}"
-        frame.write.mode("overwrite").parquet(path)
-        model[name] = spark.read.schema(frame.schema).parquet(path)
-        return dict(frame.dtypes)
-
-    wanted = [*extra, *tables]
-    first_wave = [name for name in wanted if not any(name in wave for wave in _LATER_WAVES)]
-    write_manifest(spark, _tables_folder(folder), {})
-    schemas: dict[str, Schema] = {}
-    for wave in (first_wave, *_LATER_WAVES):
-        schemas |= concurrently(spark, store, [name for name in wave if name in wanted])
-    write_manifest(spark, _tables_folder(folder), {"tables": schemas})
-    return StoredModel(spark, folder)
+        model["dim_geolocation"] = empty_table(sources.spark, MODEL_SCHEMAS["dim_geolocation"])
+    writer = ModelWriter(sources.spark, folder)
+    writer.write_model(model, tables)
+    return writer.finish()
 
 
 def _tables_folder(folder: str) -> str:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgrain.model.schemas import MODEL_SCHEMAS
-from marketgrain.model.star import require_lookup_keys
-from marketgrain.model.store import StoredModel, store_model
+from marketgrain.model.star import Model, require_lookup_keys
+from marketgrain.model.store import ModelWriter, StoredModel
 from marketgrain.operators.aggregates import label_rows, stack, stack_labelled, summarize
 from marketgrain.quality.findings import AUDIT, CHECKS, audit_sources
 from marketgrain.quality.relationships import relationship_checks
-from marketgrain.session import concurrently
+from marketgrain.session import concurrently, run_together
 from marketgrain.sources.csv_files import read_csv, write_csv
 from marketgrain.sources.inputs import SourceFolder
 
@@ -24,10 +24,16 @@ def build_model(spark: SparkSession, source: SourceFolder, model_dir: str, *, cs
     """
     sources = source.load(spark)
     require_lookup_keys(sources)
-    model = store_model(sources, model_dir, extra={AUDIT: audit_sources(sources), CHECKS: relationship_checks(sources)})
+    writer = ModelWriter(spark, model_dir)
+
+    def write_findings() -> None:
+        audit = writer.write(AUDIT, audit_sources(sources))
+        writer.write(CHECKS, relationship_checks(sources, audit))
+
+    run_together(spark, write_findings, lambda: writer.write_model(Model.derive(sources)))
     if csv:
-        concurrently(spark, lambda name: write_csv(model[name], f"{model_dir}/csv", name), model.schemas)
-    return model
+        concurrently(spark, lambda name: write_csv(writer.written[name], f"{model_dir}/csv", name), writer.written)
+    return writer.finish()
 
 
 def reload_table(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:

@@ -45,7 +45,9 @@ class CurrentOrders:
         # Any update beats an original row, so only rows that were updated before need to be compared.
         known = self.read().where("last_update_id IS NOT NULL")
         known = known.selectExpr("order_id", "last_changed_at AS changed_at", "last_update_id AS update_id")
-        winners = fact_orders(newer_versions(updates, known), customers)
+        # A small batch can be broadcast into this semi join, though not into the outer join that finds the buyers.
+        concerned = customers.join(updates.select("customer_id").distinct(), "customer_id", "left_semi")
+        winners = fact_orders(newer_versions(updates, known), concerned)
         versioned = winners.withColumnsRenamed({"changed_at": "last_changed_at", "update_id": "last_update_id"})
         self.table.upsert(versioned, self.table.next_batch())
 
@@ -54,6 +56,11 @@ class CurrentOrders:
         return self.table.read()
 
 
+def received_since(updates: DataFrame, since: str | dt.datetime | None) -> DataFrame:
+    """The updates that arrived at or after a time, or all of them without one."""
+    return updates if since is None else updates.where(F.col("received_at") >= wall_clock(since))
+
+
 def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:
     """Cut a backlog of updates into equal spans of ``received_at``, oldest first."""
     first, last = updates.agg(F.min("received_at"), F.max("received_at")).first()
@@ -66,12 +73,12 @@ def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:
 
 
 def refresh_monthly_sales(
-    model: Model, updates: DataFrame, report_dir: str, received_since: str | dt.datetime | None = None
+    model: Model, updates: DataFrame, report_dir: str, since: str | dt.datetime | None = None
 ) -> DataFrame:
     """Bring the published monthly sales up to date with ``updates``, the whole feed since the model was built.
 
     Only the months that an updated order was in, in any of its versions, are computed again; the other rows are
-    carried over as published. With ``received_since``, earlier updates are taken to be in the report already. Months
+    carried over as published. Updates received before ``since`` are taken to be in the report already. Months
     are recomputed rather than adjusted, so repeating a refresh changes nothing. A missing report is made in full.
     """
     spark = model.spark
@@ -80,8 +87,8 @@ def refresh_monthly_sales(
     current = stack([model.orders.join(winners, "order_id", "left_anti"), winners])
 
     if is_committed(spark, f"{report_dir}/{MONTHLY_SALES}"):
-        fresh = updates if received_since is None else updates.where(F.col("received_at") >= wall_clock(received_since))
-        history = stack([model.orders, versions]).join(fresh.select("order_id").distinct(), "order_id", "left_semi")
+        changed = received_since(updates, since).select("order_id").distinct()
+        history = stack([model.orders, versions]).join(changed, "order_id", "left_semi")
         touched = materialize(history.selectExpr("purchase_month AS touched").distinct(), "touched-months")
         kept = _published(spark, report_dir).join(touched, F.expr("month <=> touched"), "left_anti")
         affected = current.join(touched, F.expr("purchase_month <=> touched"), "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketgrain.dashboard import interactive, offline
 from marketgrain.model.star import Model
-from marketgrain.model.store import StoredModel, store_model
+from marketgrain.model.store import StoredModel, store_tables
 from marketgrain.operators.aggregates import stack_labelled
 from marketgrain.plans import build, order_updates
 from marketgrain.plans.statements import ANALYSIS_TABLES, ModelSql, analysis_totals
@@ -123,7 +123,7 @@ def refresh_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _store(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> StoredModel:
     sources = Sources.from_folder(spark, source_dir)
-    return store_model(sources, scratch_folder(spark, "model"), tables, coordinates=False)
+    return store_tables(sources, scratch_folder(spark, "model"), tables, coordinates=False)
 
 
 def _export_and_reload(model: Model, name: str) -> DataFrame:

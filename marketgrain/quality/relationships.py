@@ -52,11 +52,12 @@ PARENT_KEYS = (
     ParentKey("sellers", "seller_id", "duplicate_seller_primary_keys", {"items": "items_without_seller"}),
 )
 
+GEOLOCATION_COPIES = "geolocation_exact_duplicate_rows"
 OTHER_REPEAT_CHECKS = {
     "duplicate_item_composite_keys": ("items", ["order_id", "order_item_id"]),
     "duplicate_payment_composite_keys": ("payments", ["order_id", "payment_sequential"]),
     "repeated_review_id_rows": ("reviews", ["review_id"]),
-    "geolocation_exact_duplicate_rows": ("geolocation", list(GEOLOCATION)),
+    GEOLOCATION_COPIES: ("geolocation", list(GEOLOCATION)),
 }
 
 # A seller's prefix need only have been observed. A customer's needs a latitude, because customers go on the map.
@@ -75,8 +76,11 @@ CHECK_NAMES = (
 )
 
 
-def relationship_checks(sources: Sources) -> DataFrame:
-    """The number of offending rows for each of the seventeen checks, zeros included."""
+def relationship_checks(sources: Sources, stored_audit: DataFrame | None = None) -> DataFrame:
+    """The number of offending rows for each of the seventeen checks, zeros included.
+
+    Counting the copies in geolocation costs as much as all other checks, so it is taken from an audit if there is one.
+    """
     findings = [
         _findings(key.census(sources), {**key.orphan_rows(), key.repeat_check: F.col(key.source) - 1})
         for key in PARENT_KEYS
@@ -87,6 +91,9 @@ def relationship_checks(sources: Sources) -> DataFrame:
         check: rows_per_key(sources[source].select(columns)).where("rows > 1").selectExpr("rows - 1 AS row_count")
         for check, (source, columns) in OTHER_REPEAT_CHECKS.items()
     }
+    if stored_audit is not None:
+        audited = stored_audit.where("table_name = 'geolocation'")
+        repeats[GEOLOCATION_COPIES] = audited.selectExpr("duplicate_full_rows AS row_count")
     findings += [stack_labelled(repeats, "check_name"), label_rows(sources.spark, CHECK_NAMES, "check_name")]
     return summarize(stack(findings), "check_name", row_count=or_zero(F.sum("row_count")))
 

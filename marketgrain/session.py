@@ -19,7 +19,10 @@ PLAN_OPTIONS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The reports share much of their generated code, but one refresh needs far more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 MAX_CONCURRENT_JOBS = 12

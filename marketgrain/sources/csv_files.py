@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgrain.errors import MissingInputError
-from marketgrain.functions.parsing import parse_field, plain_notation
+from marketgrain.functions.parsing import parse_field, plain_notation, split_record, unquote
+from marketgrain.sources.csv_lines import assemble_records, has_unbalanced_line
+from marketgrain.sources.csv_records import field_texts, with_fields
+from marketgrain.sources.files import has_file_over
 from marketgrain.sources.schemas import Schema, ddl
 
+MAX_BYTES_PER_TASK = 256 << 20
+
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -19,6 +27,10 @@ _READING = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
 
 # With a null token that no field holds, the reader tells a quoted empty text from an absent value.
 _UNUSED_NULL_TOKEN = "\ufffe"
+# Spark fills a column of this name with the text of a record that has too few or too many fields.
+_IRREGULAR_RECORD = "_corrupt_record"
+
+logger = logging.getLogger(__name__)
 
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:
@@ -32,16 +44,26 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: Schema, max_bytes_per_task: int = MAX_BYTES_PER_TASK) -> DataFrame:
     """Read CSV from anywhere: a file, or a folder of files that share a header.
 
-    Columns are found by their header, in any order, and others are ignored. Empty fields, missing-value markers and
-    unreadable numbers, times or flags become null.
+    Columns are found by their header, in any order, and others are ignored. Absent and empty fields, missing-value
+    markers and unreadable numbers, times or flags become null. A record with too many fields fails the read, as its
+    values may have slipped. Files of more than ``max_bytes_per_task`` are shared among tasks.
     """
-    fields = spark.read.options(**_READING).csv(path)
-    absent = [name for name in schema if name not in fields.columns]
-    if absent:
+    header = spark.read.options(**_READING).csv(path).columns
+    if absent := [name for name in schema if name not in header]:
         raise MissingInputError(f"{path} lacks the columns: {', '.join(absent)}")
+
+    if not has_file_over(spark, path, max_bytes_per_task):
+        fields = _read_fields(spark, path, header, multi_line=True)
+    elif not has_unbalanced_line(spark, path):
+        fields = _read_fields(spark, path, header, multi_line=False)
+    elif (records := assemble_records(spark, path)) is not None:
+        fields = _split_fields(records, path, header)
+    else:
+        logger.warning("%s has quotes inside unquoted fields, so each of its files is read by one task", path)
+        fields = _read_fields(spark, path, header, multi_line=True)
     return fields.select([parse_field(name, data_type).alias(name) for name, data_type in schema.items()])
 
 
@@ -50,6 +72,28 @@ def read_exact_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).options(**_READING, nullValue=_UNUSED_NULL_TOKEN).csv(path)
 
 
+def _read_fields(spark: SparkSession, path: str, header: list[str], multi_line: bool) -> DataFrame:
+    reader = spark.read.schema(ddl(dict.fromkeys([*header, _IRREGULAR_RECORD], "string")))
+    fields = reader.options(**_READING, columnPruning="false").csv(path, multiLine=multi_line)
+    # Spark refuses a scan of nothing but the irregular record's column, so the first field is mentioned as well.
+    fits = F.isnull(_IRREGULAR_RECORD) | (F.size(split_record(_IRREGULAR_RECORD)) <= len(header))
+    return fields.where(F.when(fits, True).otherwise(_too_many_fields(path, fields[0])))
+
+
+def _split_fields(records: DataFrame, path: str, header: list[str]) -> DataFrame:
+    is_header, same_header = F.col("is_header"), F.transform("fields", unquote) == F.lit(header)
+    is_data = (
+        F.when(is_header & ~same_header, F.raise_error(f"The files in {path} have different headers"))
+        .when(F.size("fields") > len(header), _too_many_fields(path, F.get("fields", 0)))
+        .otherwise(~is_header)
+    )
+    return with_fields(records, "text").where(is_data).select(field_texts(header))
+
+
+def _too_many_fields(path: str, first_field: Column) -> Column:
+    return F.raise_error(F.concat_ws(" ", F.lit(f"{path} has too many fields in a record starting"), first_field))
+
+
 def _as_field(name: str, data_type: str) -> Column | str:
     if data_type == "timestamp_ntz":
         return F.col(name).cast("string").alias(name)

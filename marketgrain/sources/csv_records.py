@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgrain.functions.parsing import parse_field, split_record, unquote
@@ -27,6 +28,19 @@ class RecordLoad:
         return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
+def with_fields(records: DataFrame, text: str) -> DataFrame:
+    """Append the array of each record's ``fields``.
+
+    As a generator's output it is computed once; as a plain column, every filter on it would split the record again.
+    """
+    return records.withColumn("fields", F.explode(F.array(split_record(text))))
+
+
+def field_texts(names: Iterable[str]) -> list[Column]:
+    """The contents of ``fields`` as columns, null beyond the end of a short record."""
+    return [unquote(F.get("fields", position)).alias(name) for position, name in enumerate(names)]
+
+
 def parse_records(records: DataFrame, source: str) -> RecordLoad:
     """Parse the records of one source.
 
@@ -34,15 +48,13 @@ def parse_records(records: DataFrame, source: str) -> RecordLoad:
     and unreadable values are null and don't reject their record.
     """
     schema = SOURCE_SCHEMAS[source]
-    own = records.where(F.col("source_name") == source)
-    # As a generator's output the fields are split once; as a plain column the filter below would split them again.
-    split = own.select("record_id", "record_text", F.explode(F.array(split_record("record_text"))).alias("fields"))
+    split = with_fields(records.where(F.col("source_name") == source), "record_text")
     field_count = F.size("fields")
 
-    texts = [unquote(F.get("fields", position)).alias(name) for position, name in enumerate(schema)]
-    values = [parse_field(name, data_type).alias(name) for name, data_type in schema.items()]
-    accepted = split.where(field_count <= len(schema)).select("record_id", *texts).select("record_id", *values)
+    texts = split.where(field_count <= len(schema)).select("record_id", *field_texts(schema))
+    accepted = texts.select("record_id", *[parse_field(name, kind).alias(name) for name, kind in schema.items()])
 
+    # This cheap test comes first in the plan, so that only suspects are split a second time.
     has_enough_commas = F.substring_index("record_text", ",", len(schema)) != F.col("record_text")
     rejected = split.where(has_enough_commas & (field_count > len(schema)))
     return RecordLoad(accepted, rejected.select("record_id", "record_text", field_count.alias("field_count")))

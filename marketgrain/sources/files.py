@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 MANIFEST = "_manifest.json"
@@ -36,6 +36,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def file_listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the data files at some locations. No content is read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths).drop("content")
+
+
+def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether a file, or any file in a folder, has more than ``size`` bytes."""
+    file_system, location = locate(spark, path)
+    if file_system.getContentSummary(location).getLength() <= size:
+        return False
+    return not file_listing(spark, [path]).where(f"length > {size}").isEmpty()
+
+
 def write_manifest(spark: SparkSession, folder: str, content: dict[str, Any]) -> None:
     """Record what a folder of several tables holds. Jobs blank it before they write and fill it in last."""
     file_system, location = locate(spark, f"{folder}/{MANIFEST}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketgrain.errors import MissingInputError
 from marketgrain.session import concurrently, prepare
 from marketgrain.sources.csv_files import read_csv
-from marketgrain.sources.files import exists
+from marketgrain.sources.files import exists, file_listing
 from marketgrain.sources.schemas import FILE_STEMS, INPUT_SCHEMAS, SOURCE_SCHEMAS, ddl
 from marketgrain.sources.scratch import materialize
 
@@ -104,9 +104,8 @@ class SourceFolder:
         return Sources.from_frames(spark, parsed)
 
     def fingerprint(self, spark: SparkSession) -> str:
-        """A short text that changes when a source file is added, removed or rewritten. No file content is read."""
+        """A short text that changes when a source file is added, removed or rewritten."""
         self.require(spark)
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        listing = reader.load([self.location(name) for name in SOURCE_SCHEMAS])
+        listing = file_listing(spark, [self.location(name) for name in SOURCE_SCHEMAS])
         count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
         return f"{count}:{digest}"

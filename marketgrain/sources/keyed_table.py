@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketgrain.operators.aggregates import latest_per_key, stack
 from marketgrain.sources.files import child_names, is_committed
-from marketgrain.sources.schemas import Schema, ddl
+from marketgrain.sources.schemas import Schema, ddl, empty_table
 
 _FOLDER_NAME = re.compile(r"(\d{10})-(changes|snapshot)")
 
@@ -35,7 +35,7 @@ class KeyedTable:
         """The current rows, or the rows as they were before a batch number."""
         folders = self._live_folders(before)
         if not folders:
-            return self.spark.createDataFrame([], ddl(self.schema)).limit(0)
+            return empty_table(self.spark, self.schema)
         snapshot, *batches = [self.spark.read.schema(ddl(self.schema)).parquet(f"{self.path}/{f}") for f in folders]
         if not batches:
             return snapshot

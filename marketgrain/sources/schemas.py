@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+
 Schema = Mapping[str, str]
 """Column names with their SQL types, in column order."""
 
@@ -116,3 +118,8 @@ FILE_STEMS = {
 def ddl(schema: Schema) -> str:
     """A schema in the form that Spark's readers take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
+
+
+def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
+    """A table without rows. The limit lets Spark know that, and drop it from the plans it appears in."""
+    return spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]).limit(0)

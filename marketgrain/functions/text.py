@@ -23,4 +23,5 @@ def display_label(name: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The words and emoji of a text without their case. Going through upper case also folds letters like ``ß``."""
-    return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(_WORD_OR_SYMBOL), 0)
+    folded = F.lower(F.replace(F.upper(text), F.lit("ẞ"), F.lit("SS")))
+    return F.regexp_extract_all(folded, F.lit(_WORD_OR_SYMBOL), 0)

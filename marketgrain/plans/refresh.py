@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -43,21 +44,25 @@ def full_refresh(
 ) -> list[str]:
     """Build the model, publish the reports and export the dashboard, up to a stage. Returns the stages that ran.
 
-    A finished stage records which source files it saw. A later run skips it while those files are unchanged, so after
-    a stop the run carries on with the stage that was cut short, and writes that stage afresh.
+    A finished stage records what it was made from: the state of the source files, or the run of the stage before it.
+    It is skipped while that still holds. So after a stop the refresh carries on with the stage that was cut short,
+    and writes that stage afresh.
     """
     work = {
         "model": lambda: build_model(spark, source, output.model),
         "reports": lambda: publish_reports(StoredModel(spark, output.model), output.reports),
         "dashboard": lambda: export_json(StoredModel(spark, output.model), output.reports, output.dashboard),
     }
-    finished = {"sources": source.fingerprint(spark)}
+    basis = source.fingerprint(spark)
     ran: list[str] = []
     for stage in STAGES[: STAGES.index(through) + 1]:
         folder = getattr(output, stage)
-        if force or ran or read_manifest(spark, folder) != finished:
+        manifest = read_manifest(spark, folder)
+        if force or manifest.get("made_from") != basis:
             write_manifest(spark, folder, {})
             work[stage]()
-            write_manifest(spark, folder, finished)
+            manifest = {"made_from": basis, "run": uuid.uuid4().hex}
+            write_manifest(spark, folder, manifest)
             ran.append(stage)
+        basis = manifest["run"]
     return ran

@@ -14,12 +14,15 @@ from marketgrain.session import temporary_options, unset_options
 from marketgrain.sources.keyed_table import KeyedTable
 from marketgrain.sources.schemas import Schema
 
-# The state has a row per order or update, so it belongs on the executors' disks rather than in their heaps.
 STATE_OPTIONS = {
+    # The state has a row per order or update, so it belongs on the executors' disks rather than in their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This rule folds away the not-null filters of a feed without new files. A join that restarts while one of its
+    # feeds is idle then finds its state's schema changed, and refuses to go on.
+    "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation",
 }
 
 

@@ -19,6 +19,7 @@ from marketgrain.measures.conditions import Between, Condition
 from marketgrain.measures.definitions import MEASURES
 from marketgrain.measures.evaluation import evaluate
 from marketgrain.model.store import StoredModel
+from marketgrain.model.warehouse import save_to_catalog
 from marketgrain.plans.build import build_model, row_counts
 from marketgrain.plans.order_updates import CurrentOrders, received_since, refresh_monthly_sales
 from marketgrain.plans.refresh import STAGES, OutputFolder, full_refresh
@@ -80,6 +81,13 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> Results:
     return {"tables": row_counts(build_model(spark, _source(args), args.model, csv=not args.no_csv))}
 
 
+def _save_to_catalog(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Copy a stored model into an existing catalog database, with its facts bucketed by order."""
+    bucketed = save_to_catalog(StoredModel(spark, args.model), args.database, args.buckets)
+    print(f"Bucketed tables: {', '.join(bucketed) or 'none'}")
+    return {}
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Write the audit and the relationship checks, also for sources that no model can be built from."""
     sources = _source(args).load(spark)
@@ -214,6 +222,10 @@ def _parser() -> argparse.ArgumentParser:
     sub = add("build", _build, "source", "model")
     sub.add_argument("--no-csv", action="store_true", help="skip the CSV export of the tables")
 
+    sub = add("save-to-catalog", _save_to_catalog, "model")
+    sub.add_argument("database")
+    sub.add_argument("--buckets", type=int, required=True, help="aim for a few hundred megabytes of items in each")
+
     add("audit", _audit, "source", "target")
     add("load-records", _load_records, "source", "target").add_argument("name", choices=SOURCE_SCHEMAS)
     add("publish", _publish, "model", "reports")

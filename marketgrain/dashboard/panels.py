@@ -65,6 +65,17 @@ def delivery_reviews(scope: Scope) -> DataFrame:
     return reviewed.select("order_id", "delivery_days", "delivery_late", "avg_review_score")
 
 
+def delivery_review_grid(scope: Scope) -> DataFrame:
+    """The points of :func:`delivery_reviews` counted per whole day and score, so that any number can be drawn."""
+    return summarize(
+        delivery_reviews(scope).where("avg_review_score IS NOT NULL"),
+        F.floor("delivery_days").cast("int").alias("delivery_day"),
+        F.round("avg_review_score").cast("int").alias("score"),
+        "delivery_late",
+        orders=F.count("*"),
+    )
+
+
 def category_experience(scope: Scope) -> DataFrame:
     """Duration and order score of dated deliveries by category, slowest first."""
     lines = scope.lines(with_category=True).where("category_english IS NOT NULL")
@@ -79,6 +90,13 @@ def category_experience(scope: Scope) -> DataFrame:
     return ranked(totals, "avg_delivery_days", "category_english")
 
 
+def category_reviews(scope: Scope) -> DataFrame:
+    """The mean score and number of reviewed dated deliveries by category, worst first."""
+    reviewed = category_experience(scope).where("reviewed_orders > 0")
+    scores = reviewed.selectExpr("category_english", "avg_review_score", "reviewed_orders AS orders")
+    return scores.orderBy(F.asc_nulls_last("avg_review_score"), "category_english")
+
+
 def review_scores(scope: Scope) -> DataFrame:
     """Review records by score."""
     reviews = scope.restrict(scope.model.fact_reviews.where("review_score IS NOT NULL"))

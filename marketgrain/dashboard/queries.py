@@ -82,3 +82,13 @@ def scoped_category_experience(spark: SparkSession, source_dir: str) -> DataFram
 def scoped_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review records by score in the largest states."""
     return panels.review_scores(Scope(Model.from_folder(spark, source_dir), LARGEST_STATES))
+
+
+def scoped_category_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories from the worst reviewed to the best in the largest states."""
+    return panels.category_reviews(Scope(Model.from_folder(spark, source_dir), LARGEST_STATES))
+
+
+def scoped_delivery_review_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviewed deliveries in the largest states by whole days taken, score and lateness."""
+    return panels.delivery_review_grid(Scope(Model.from_folder(spark, source_dir), LARGEST_STATES))

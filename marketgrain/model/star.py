@@ -43,6 +43,11 @@ class Model(Tables):
         model = cls(sources.spark, lambda name: _BUILDERS[name](sources, model))
         return model
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, read_table: Callable[[str], DataFrame]) -> Model:
+        """A model whose twelve tables exist already."""
+        return cls(spark, with_plain_views(read_table))
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: SourceFolder | str, checked: Iterable[str] = ()) -> Model:
         """The model of the sources in a folder, after proving the lookup keys of the ``checked`` sources."""
@@ -51,6 +56,16 @@ class Model(Tables):
         return cls.derive(sources)
 
 
+def with_plain_views(read_table: Callable[[str], DataFrame]) -> Callable[[str], DataFrame]:
+    """Extend a reader of the model's tables to the plain views."""
+
+    def read(name: str) -> DataFrame:
+        table, looked_up = PLAIN_VIEWS.get(name, (name, []))
+        return read_table(table).drop(*looked_up)
+
+    return read
+
+
 def require_lookup_keys(sources: Sources, names: Iterable[str] = LOOKUP_KEYS) -> None:
     """Fail if a lookup key repeats in one of the named sources, even a key that nothing refers to."""
     keys = {f"{name}.{LOOKUP_KEYS[name]}": sources[name].select(LOOKUP_KEYS[name]) for name in names}

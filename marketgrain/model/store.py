@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketgrain.errors import MissingInputError
 from marketgrain.model.schemas import MODEL_SCHEMAS
-from marketgrain.model.star import PLAIN_VIEWS, Model
+from marketgrain.model.star import Model, with_plain_views
 from marketgrain.session import concurrently
 from marketgrain.sources.files import read_manifest, write_manifest
 from marketgrain.sources.inputs import Sources
@@ -27,7 +27,7 @@ class StoredModel(Model):
         if not self.schemas:
             raise MissingInputError(f"No finished model is stored in {folder}")
         self.names = (*Model.names, *self.schemas)
-        super().__init__(spark, self._read)
+        super().__init__(spark, with_plain_views(self._read))
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
@@ -40,9 +40,6 @@ class StoredModel(Model):
             self[name].createOrReplaceTempView(name)
 
     def _read(self, name: str) -> DataFrame:
-        if name in PLAIN_VIEWS:
-            table, looked_up = PLAIN_VIEWS[name]
-            return self[table].drop(*looked_up)
         if name not in self.schemas:
             raise MissingInputError(f"The model in {self.folder} was stored without {name}")
         return self.spark.read.schema(ddl(self.schemas[name])).parquet(f"{_tables_folder(self.folder)}/{name}")

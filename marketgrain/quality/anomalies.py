@@ -5,12 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgrain.functions.geo import great_circle_km
 from marketgrain.functions.numbers import or_zero
 from marketgrain.functions.times import elapsed_days
-from marketgrain.operators.aggregates import stack
+from marketgrain.model.dimensions import PREFIX, with_coordinates
+from marketgrain.model.facts import DELIVERED
+from marketgrain.operators.aggregates import stack, summarize
 from marketgrain.operators.joins import join_at_grain
 from marketgrain.sources.inputs import Sources
 
+TIMELINE_RULES = {
+    "approved_before_purchase": "order_approved_at < order_purchase_timestamp",
+    "handed_over_before_purchase": "order_delivered_carrier_date < order_purchase_timestamp",
+    "arrived_before_purchase": "order_delivered_customer_date < order_purchase_timestamp",
+    "arrived_before_handover": "order_delivered_customer_date < order_delivered_carrier_date",
+    "arrived_but_not_delivered": f"order_delivered_customer_date IS NOT NULL AND NOT order_status <=> '{DELIVERED}'",
+    "delivered_without_arrival": f"order_status = '{DELIVERED}' AND order_delivered_customer_date IS NULL",
+    "delivered_without_estimate": f"order_status = '{DELIVERED}' AND order_estimated_delivery_date IS NULL",
+    "no_purchase_time": "order_purchase_timestamp IS NULL",
+}
+
+
+def order_timeline_flags(sources: Sources) -> DataFrame:
+    """One row per order and broken timeline rule: the orders that distort delivery figures or drop out of them."""
+    findings = F.array(*[F.when(F.expr(rule), name) for name, rule in TIMELINE_RULES.items()])
+    suspects = sources.orders.where(" OR ".join(f"({rule})" for rule in TIMELINE_RULES.values()))
+    return suspects.select("order_id", "order_status", F.explode(findings).alias("finding")).dropna(subset="finding")
+
+
+def geolocation_outliers(points: DataFrame, geolocation: DataFrame, beyond_km: float = 100) -> DataFrame:
+    """The postal prefixes with observations far from their median point, such as flipped signs, and how many."""
+    observations = with_coordinates(geolocation, points, PREFIX)
+    distance = great_circle_km("geolocation_lat", "geolocation_lng", "latitude", "longitude")
+    prefixes = summarize(
+        observations.select(PREFIX, distance.alias("km")),
+        PREFIX,
+        located_observations=F.count("km"),
+        outliers=F.count_if(F.col("km") > beyond_km),
+        farthest_km=F.floor(F.max("km")),
+    )
+    return prefixes.where("outliers > 0")
+
 
 def shipping_limit_flags(sources: Sources) -> DataFrame:
     """Item lines whose shipping limit lies after the last purchase of all, with the days by which it does."""

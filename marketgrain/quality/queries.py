@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketgrain.model.star import Model
 from marketgrain.quality import anomalies, findings, grain, relationships
 from marketgrain.sources.inputs import Sources
 from marketgrain.sources.scratch import scratch_folder
@@ -47,3 +48,14 @@ def shipping_limit_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose payments differ from what was charged."""
     return anomalies.payment_reconciliation(Sources.from_folder(spark, source_dir))
+
+
+def order_timeline_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose times are missing, out of sequence or at odds with their status."""
+    return anomalies.order_timeline_flags(Sources.from_folder(spark, source_dir))
+
+
+def geolocation_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postal prefixes with observations more than 100 km from their median point."""
+    sources = Sources.from_folder(spark, source_dir)
+    return anomalies.geolocation_outliers(Model.derive(sources).dim_geolocation, sources.geolocation)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketgrain.functions.geo import great_circle_km
 from marketgrain.functions.numbers import round_half_away, share_of
+from marketgrain.functions.times import elapsed_days
 from marketgrain.model.dimensions import with_coordinates
 from marketgrain.model.facts import is_dated_delivery
 from marketgrain.model.star import Model
@@ -42,6 +43,25 @@ def delivery_by_lateness(model: Model) -> DataFrame:
     return summarize(deliveries, "delivery_late", avg_delivery_days=F.avg("delivery_days"), orders=F.count("*"))
 
 
+def delivery_stages(model: Model) -> DataFrame:
+    """Where the days of late and of punctual deliveries go, by purchase month: approval, the seller, or the carrier.
+
+    Only deliveries with all four times count, so the three stages add up to the whole.
+    """
+    approval, handover = "order_approved_at", "order_delivered_carrier_date"
+    stages = summarize(
+        model.orders.where(is_dated_delivery()).dropna(subset=[approval, handover]),
+        F.col("purchase_month").alias("month"),
+        "delivery_late",
+        orders=F.count("*"),
+        avg_approval_days=F.avg(elapsed_days("order_purchase_timestamp", approval)),
+        avg_handling_days=F.avg(elapsed_days(approval, handover)),
+        avg_transit_days=F.avg(elapsed_days(handover, "order_delivered_customer_date")),
+        avg_delivery_days=F.avg("delivery_days"),
+    )
+    return stages.orderBy("month", "delivery_late")
+
+
 def delivery_review(model: Model) -> DataFrame:
     """All orders by delivery result, with the mean score of those that were reviewed."""
     late = F.col("delivery_late")

@@ -83,6 +83,11 @@ def delivery_by_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.delivery_by_lateness(Model.from_folder(spark, source_dir))
 
 
+def delivery_stages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days of approval, handling and transit for late and punctual deliveries, by month."""
+    return delivery.delivery_stages(Model.from_folder(spark, source_dir))
+
+
 def delivery_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review scores of late, punctual and undelivered orders."""
     return delivery.delivery_review(Model.from_folder(spark, source_dir))

@@ -58,12 +58,14 @@ class LateDeliveryComplaints(StreamJob):
             F.explode(F.lit(list(range(self.salts)))).alias("copy"),
         )
         poor = reviews.where(F.col("review_score") <= self.worst_score).where("review_answer_timestamp IS NOT NULL")
-        poor = poor.select(
+        # The task id needs a step of its own. In the last step it would hold the join's not-null filters above it,
+        # which Spark drops while a feed is idle; a restart at such a time would then reject the state's schema.
+        poor = poor.withColumn("task", F.spark_partition_id()).select(
             "order_id",
             "review_id",
             "review_score",
             _instant("review_answer_timestamp").alias("answered_at"),
-            F.pmod(F.hash("review_id", F.spark_partition_id()), F.lit(self.salts)).alias("salt"),
+            F.pmod(F.hash("review_id", "task"), F.lit(self.salts)).alias("salt"),
         )
         if self.max_disorder:
             late = late.withWatermark("delivered_at", self.max_disorder)

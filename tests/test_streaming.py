@@ -70,9 +70,10 @@ def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, awkward_dir, tmp
         assert_matches_sql(job.late_updates(), late, awkward_dir)
 
 
-def test_either_side_of_a_complaint_may_arrive_first(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("max_disorder", [None, "1000 days"])
+def test_either_side_of_a_complaint_may_arrive_first(spark, awkward_dir, tmp_path, max_disorder):
     orders, reviews = Feed(spark, tmp_path, "orders"), Feed(spark, tmp_path, "reviews")
-    job = LateDeliveryComplaints(spark, str(tmp_path / "job"), state_partitions=2)
+    job = LateDeliveryComplaints(spark, str(tmp_path / "job"), state_partitions=2, max_disorder=max_disorder)
     for feed, rows in ((reviews, reviews.thirds[0]), (orders, ROWS["orders"]), (reviews, sum(reviews.thirds[1:], []))):
         feed.deliver(rows)
         job.start(orders.stream, reviews.stream).awaitTermination()

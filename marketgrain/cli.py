@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketgrain.dashboard.interactive import dashboard
@@ -62,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             else:
                 print(name)
                 rows.show(args.rows, truncate=False)
-    except (InputError, ValueError) as error:
+    except (InputError, AnalysisException, ValueError) as error:
         print(f"marketgrain: {error}", file=sys.stderr)
         return 1
     return 0

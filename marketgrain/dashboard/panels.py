@@ -99,18 +99,26 @@ def category_reviews(scope: Scope) -> DataFrame:
 
 def review_scores(scope: Scope) -> DataFrame:
     """Review records by score."""
-    reviews = scope.restrict(scope.model.fact_reviews.where("review_score IS NOT NULL"))
-    return summarize(reviews, F.col("review_score").alias("score"), reviews=F.count("*")).orderBy("score")
+    per_order = scope.record_totals(scope.model.fact_reviews, "review_score", records=F.count("*"))
+    return summarize(per_order, F.col("review_score").alias("score"), reviews=F.sum("records")).orderBy("score")
 
 
 def payments(scope: Scope) -> DataFrame:
     """Payments by method. A payment counts in full even when a category filter keeps only part of its order."""
+    per_order = scope.record_totals(
+        scope.model.fact_payments,
+        "payment_type",
+        value=F.sum("payment_value"),
+        records=F.count("*"),
+        installments=F.sum("payment_installments"),
+        plans=F.count("payment_installments"),
+    )
     return summarize(
-        scope.restrict(scope.model.fact_payments.where("payment_type IS NOT NULL")),
+        per_order,
         "payment_type",
-        recorded_value=or_zero(money_total("payment_value")),
-        payment_records=F.count("*"),
-        avg_installments=F.avg("payment_installments"),
+        recorded_value=or_zero(money_total("value")),
+        payment_records=F.sum("records"),
+        avg_installments=ratio(F.sum("installments"), F.sum("plans")),
     )
 
 

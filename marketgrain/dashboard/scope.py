@@ -43,6 +43,10 @@ class Filters:
     states: Sequence[str] = ()
     categories: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        if any(isinstance(values, str) for values in (self.statuses, self.states, self.categories)):
+            raise TypeError("Statuses, states and categories are lists of values, not single texts")
+
 
 class Scope:
     """What a choice of filters leaves of a model. An order in scope always has a purchase time and a customer row.
@@ -75,13 +79,14 @@ class Scope:
 
     def item_totals(self, by: str) -> DataFrame:
         """The ``revenue`` and ``lines`` in scope per order and non-null value of an item column."""
-        lines = self.lines(with_category=by == "category_english").dropna(subset=[by])
+        lines = self.lines(with_category=by == "category_english").where(F.col(by).isNotNull())
         totals = summarize(lines, "order_id", by, revenue=F.sum("price"), lines=F.count("*"))
         return totals.join(self._candidates, "order_id", "left_semi")
 
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows of any table with an ``order_id`` that belong to orders in scope."""
-        return rows.join(self.orders, "order_id", "left_semi")
+    def record_totals(self, records: DataFrame, by: str, **totals: Column) -> DataFrame:
+        """The ``totals`` of payments or reviews per order in scope and non-null value of one of their columns."""
+        per_order = summarize(records.where(F.col(by).isNotNull()), "order_id", by, **totals)
+        return per_order.join(self.orders, "order_id", "left_semi")
 
     def pinned(self) -> Scope:
         """The same scope with its orders computed once, for callers that draw several results from it."""

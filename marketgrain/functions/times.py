@@ -23,7 +23,10 @@ def wall_clock(moment: str | dt.date) -> Column:
 
 def month_span(month: str) -> tuple[dt.date, dt.date]:
     """The first day of a month written ``YYYY-MM``, and the first day after it."""
-    start = dt.date.fromisoformat(f"{month}-01")
+    try:
+        start = dt.date.fromisoformat(f"{month}-01")
+    except ValueError:
+        raise ValueError(f"A month is written YYYY-MM, not {month!r}") from None
     return start, (start + dt.timedelta(days=31)).replace(day=1)
 
 

@@ -30,6 +30,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, table_key: str | None =
     return matched.drop("_key")
 
 
+def narrow_for_lookup(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Cut a large table down to about the part that a :func:`lookup` by a few ``rows`` will need.
+
+    An outer join cannot broadcast its outer side, but this semi join can, so the large table is not shuffled. It
+    compares hashes, which are smaller to send, and leaves the lookup a shuffle of its own in which to split hot keys.
+    """
+    hashes = rows.select(F.xxhash64(key).alias("_hash")).distinct()
+    return table.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
+
+
 def checked_join(
     left: DataFrame,
     right: DataFrame,

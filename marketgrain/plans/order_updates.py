@@ -14,6 +14,7 @@ from marketgrain.model.schemas import MODEL_SCHEMAS
 from marketgrain.model.star import Model
 from marketgrain.model.versions import latest_versions, newer_versions
 from marketgrain.operators.aggregates import stack
+from marketgrain.operators.joins import narrow_for_lookup
 from marketgrain.reports.published import PublishedReports
 from marketgrain.reports.sales import sales_by_month
 from marketgrain.sources.csv_files import write_csv
@@ -45,9 +46,7 @@ class CurrentOrders:
         # Any update beats an original row, so only rows that were updated before need to be compared.
         known = self.read().where("last_update_id IS NOT NULL")
         known = known.selectExpr("order_id", "last_changed_at AS changed_at", "last_update_id AS update_id")
-        # A small batch can be broadcast into this semi join, though not into the outer join that finds the buyers.
-        concerned = customers.join(updates.select("customer_id").distinct(), "customer_id", "left_semi")
-        winners = fact_orders(newer_versions(updates, known), concerned)
+        winners = fact_orders(newer_versions(updates, known), narrow_for_lookup(customers, updates, "customer_id"))
         versioned = winners.withColumnsRenamed({"changed_at": "last_changed_at", "update_id": "last_update_id"})
         self.table.upsert(versioned, self.table.next_batch())
 
@@ -88,7 +87,8 @@ def refresh_monthly_sales(
 
     if is_committed(spark, f"{report_dir}/{MONTHLY_SALES}"):
         changed = received_since(updates, since).select("order_id").distinct()
-        history = stack([model.orders, versions]).join(changed, "order_id", "left_semi")
+        later_months = versions.select("order_id", "purchase_month").distinct()
+        history = stack([model.orders, later_months]).join(changed, "order_id", "left_semi")
         touched = materialize(history.selectExpr("purchase_month AS touched").distinct(), "touched-months")
         kept = _published(spark, report_dir).join(touched, F.expr("month <=> touched"), "left_anti")
         affected = current.join(touched, F.expr("purchase_month <=> touched"), "left_semi")

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 MANIFEST = "_manifest.json"
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder, and not a file, is there."""
+    file_system, location = locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

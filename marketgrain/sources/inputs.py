@@ -85,6 +85,7 @@ class SourceFolder:
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """One input with its declared schema."""
+        self.require(spark, [name])
         if self.format == "csv":
             return read_csv(spark, self.location(name), INPUT_SCHEMAS[name])
         return spark.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(self.location(name))

@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketgrain.errors import MissingInputError
+from marketgrain.sources.files import is_folder
 from marketgrain.sources.inputs import SourceFolder
 from marketgrain.sources.schemas import INPUT_SCHEMAS, ddl
 from marketgrain.sources.scratch import scratch_folder
@@ -13,6 +15,8 @@ from marketgrain.sources.scratch import scratch_folder
 
 def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that land in ``folder`` as a stream with the declared schema of the input ``name``."""
+    if not is_folder(spark, folder):
+        raise MissingInputError(f"The feed of {name} must be a folder that files land in: {folder}")
     reader = spark.readStream.schema(ddl(INPUT_SCHEMAS[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

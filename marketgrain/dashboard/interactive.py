@@ -71,7 +71,7 @@ def _cards(row: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return row.select(F.lit("kpi").alias("panel"), one_row_each(values, "label", "value"))
 
 
-def _series(table: DataFrame, label: str, **columns: str) -> DataFrame:
+def _series(table: DataFrame, label: str, /, **columns: str) -> DataFrame:
     """One panel per keyword, each showing a column of ``table`` against ``label``."""
     values = {panel: F.col(column).cast("double") for panel, column in columns.items()}
     points = table.select(F.col(label).cast("string").alias("label"), one_row_each(values, "panel", "value"))

@@ -83,7 +83,7 @@ class Scope:
         totals = summarize(lines, "order_id", by, revenue=F.sum("price"), lines=F.count("*"))
         return totals.join(self._candidates, "order_id", "left_semi")
 
-    def record_totals(self, records: DataFrame, by: str, **totals: Column) -> DataFrame:
+    def record_totals(self, records: DataFrame, by: str, /, **totals: Column) -> DataFrame:
         """The ``totals`` of payments or reviews per order in scope and non-null value of one of their columns."""
         per_order = summarize(records.where(F.col(by).isNotNull()), "order_id", by, **totals)
         return per_order.join(self.orders, "order_id", "left_semi")

@@ -14,7 +14,7 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def summarize(frame: DataFrame, *keys: Column | str, **aggregates: Column) -> DataFrame:
+def summarize(frame: DataFrame, /, *keys: Column | str, **aggregates: Column) -> DataFrame:
     """Group by ``keys``, or over everything without any, with the aggregates given by name."""
     return frame.groupBy(*keys).agg(*named(aggregates))
 

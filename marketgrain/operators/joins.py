@@ -72,7 +72,7 @@ def join_cardinality(left_key: DataFrame, right_key: DataFrame, cardinality: Car
     )
 
 
-def join_at_grain(parent: DataFrame, child: DataFrame, key: str, how: str = "left", **totals: Column) -> DataFrame:
+def join_at_grain(parent: DataFrame, child: DataFrame, key: str, /, how: str = "left", **totals: Column) -> DataFrame:
     """Reduce ``child`` to one row of ``totals`` per key, then join it to ``parent``.
 
     No parent row is repeated, and the children of a hot key are added up in the tasks that read them.
@@ -80,7 +80,7 @@ def join_at_grain(parent: DataFrame, child: DataFrame, key: str, how: str = "lef
     return parent.join(summarize(child, key, **totals), key, how)
 
 
-def with_group_totals(rows: DataFrame, group: str, spread_by: str, **totals: Column) -> DataFrame:
+def with_group_totals(rows: DataFrame, group: str, spread_by: str, /, **totals: Column) -> DataFrame:
     """Give every row aggregates of its whole group, as a window would, but without gathering a group in one task.
 
     Rows are salted by ``spread_by``, a column that varies within a group. A group's totals are copied only to the

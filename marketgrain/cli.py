@@ -19,8 +19,9 @@ from marketgrain.errors import InputError
 from marketgrain.measures.conditions import Between, Condition
 from marketgrain.measures.definitions import MEASURES
 from marketgrain.measures.evaluation import evaluate
+from marketgrain.model.star import Model
 from marketgrain.model.store import StoredModel
-from marketgrain.model.warehouse import save_to_catalog
+from marketgrain.model.warehouse import read_from_catalog, save_to_catalog
 from marketgrain.plans.build import build_model, row_counts
 from marketgrain.plans.order_updates import CurrentOrders, received_since, refresh_monthly_sales
 from marketgrain.plans.refresh import STAGES, OutputFolder, full_refresh
@@ -102,12 +103,12 @@ def _load_records(spark: SparkSession, args: argparse.Namespace) -> Results:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Publish the standard reports of a stored model."""
-    return {"reports": publish_reports(StoredModel(spark, args.model), args.reports).control_totals()}
+    return {"reports": publish_reports(_model(spark, args), args.reports).control_totals()}
 
 
 def _export_json(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Export the KPIs and the published reports for the offline dashboard."""
-    export_json(StoredModel(spark, args.model), args.reports, args.target)
+    export_json(_model(spark, args), args.reports, args.target)
     return {}
 
 
@@ -124,7 +125,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Results:
 
 def _measures(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Evaluate named measures by attributes under filters."""
-    return {"measures": evaluate(StoredModel(spark, args.model), args.measures, args.by, dict(args.where))}
+    return {"measures": evaluate(_model(spark, args), args.measures, args.by, dict(args.where))}
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> Results:
@@ -176,6 +177,11 @@ def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _model(spark: SparkSession, args: argparse.Namespace) -> Model:
+    model = read_from_catalog(spark, args.model) if args.catalog else StoredModel(spark, args.model)
+    return CurrentOrders(spark, args.current_orders).applied_to(model) if args.current_orders else model
+
+
 def _source(args: argparse.Namespace) -> SourceFolder:
     return SourceFolder(args.source, args.format, dict(args.file))
 
@@ -211,6 +217,9 @@ def _parser() -> argparse.ArgumentParser:
         if "source" in locations:
             sub.add_argument("--format", choices=FORMATS, default="parquet", help="format of the sources")
             sub.add_argument("--file", type=_assignment, action="append", default=[], metavar="SOURCE=FILE_NAME")
+        if command in (_publish, _export_json, _measures):
+            sub.add_argument("--catalog", action="store_true", help="the model is the catalog database of that name")
+            sub.add_argument("--current-orders", metavar="FOLDER", help="use the orders that merge-updates keeps there")
         sub.add_argument("--master", help="Spark master, unless spark-submit supplies it")
         sub.add_argument("--output", metavar="FOLDER", help="write results as CSV under this folder")
         sub.add_argument("--rows", type=int, default=100, help="rows to print per result")

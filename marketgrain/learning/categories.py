@@ -1,7 +1,7 @@
 """Suggesting product categories from weight and size, by Gaussian naive Bayes on their logarithms.
 
 A category's model is just counts, sums and sums of squares. So a product's own contribution can be subtracted
-exactly, and every product is judged by a model of all other products, at the price of a single aggregation.
+exactly, and every product is scored by a model of all other products, at the price of a single aggregation.
 """
 
 from __future__ import annotations

@@ -23,7 +23,7 @@ class StoredModel(Model):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.schemas: dict[str, Schema] = read_manifest(spark, _tables_folder(folder)).get("tables", {})
+        self.schemas: dict[str, Schema] = read_manifest(spark, folder).get("tables", {})
         if not self.schemas:
             raise MissingInputError(f"No finished model is stored in {folder}")
         self.names = (*Model.names, *self.schemas)
@@ -32,7 +32,7 @@ class StoredModel(Model):
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
         """Whether a finished model is stored in a folder."""
-        return bool(read_manifest(spark, _tables_folder(folder)))
+        return "tables" in read_manifest(spark, folder)
 
     def register_views(self) -> None:
         """Expose the stored tables to this session's SQL under their names."""
@@ -42,7 +42,7 @@ class StoredModel(Model):
     def _read(self, name: str) -> DataFrame:
         if name not in self.schemas:
             raise MissingInputError(f"The model in {self.folder} was stored without {name}")
-        return self.spark.read.schema(ddl(self.schemas[name])).parquet(f"{_tables_folder(self.folder)}/{name}")
+        return self.spark.read.schema(ddl(self.schemas[name])).parquet(_table_path(self.folder, name))
 
 
 class ModelWriter:
@@ -52,11 +52,11 @@ class ModelWriter:
         self.spark = spark
         self.folder = folder
         self.written: dict[str, DataFrame] = {}
-        write_manifest(spark, _tables_folder(folder), {})
+        write_manifest(spark, folder, {})
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Store one table and return its stored form."""
-        path = f"{_tables_folder(self.folder)}/{name}"
+        path = _table_path(self.folder, name)
         table.write.mode("overwrite").parquet(path)
         self.written[name] = self.spark.read.schema(table.schema).parquet(path)
         return self.written[name]
@@ -78,7 +78,7 @@ class ModelWriter:
     def finish(self) -> StoredModel:
         """Declare the written tables to be the model."""
         schemas = {name: dict(self.written[name].dtypes) for name in sorted(self.written)}
-        write_manifest(self.spark, _tables_folder(self.folder), {"tables": schemas})
+        write_manifest(self.spark, self.folder, {"tables": schemas})
         return StoredModel(self.spark, self.folder)
 
 
@@ -95,5 +95,5 @@ def store_tables(sources: Sources, folder: str, tables: Iterable[str], *, coordi
     return writer.finish()
 
 
-def _tables_folder(folder: str) -> str:
-    return f"{folder}/tables"
+def _table_path(folder: str, name: str) -> str:
+    return f"{folder}/tables/{name}"

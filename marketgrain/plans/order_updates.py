@@ -8,8 +8,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketgrain.errors import MissingInputError
 from marketgrain.functions.times import wall_clock
-from marketgrain.model.facts import fact_orders, with_timing
+from marketgrain.model.dimensions import dim_date
+from marketgrain.model.facts import fact_order_category, fact_orders, with_timing
 from marketgrain.model.schemas import MODEL_SCHEMAS
 from marketgrain.model.star import Model
 from marketgrain.model.versions import latest_versions, newer_versions
@@ -43,6 +45,7 @@ class CurrentOrders:
 
         An update wins by its version alone. So batches may overlap, come in any order, or be replayed after a stop.
         """
+        self._require_initialized()
         # Any update beats an original row, so only rows that were updated before need to be compared.
         known = self.read().where("last_update_id IS NOT NULL")
         known = known.selectExpr("order_id", "last_changed_at AS changed_at", "last_update_id AS update_id")
@@ -54,6 +57,23 @@ class CurrentOrders:
         """Every order in its current version."""
         return self.table.read()
 
+    def applied_to(self, model: Model) -> Model:
+        """A model with these orders in place of its own, so that any report can be drawn from current versions."""
+        self._require_initialized()
+        orders = self.read().drop(*_VERSION_COLUMNS)
+        changed = {
+            "fact_orders": lambda: orders,
+            "dim_date": lambda: dim_date(orders),
+            "fact_order_category": lambda: fact_order_category(
+                model.fact_order_items, orders, model.fact_reviews_by_order
+            ),
+        }
+        return Model.from_tables(model.spark, lambda name: changed[name]() if name in changed else model[name])
+
+    def _require_initialized(self) -> None:
+        if not self.table.next_batch():
+            raise MissingInputError(f"No orders are stored in {self.table.path}")
+
 
 def received_since(updates: DataFrame, since: str | dt.datetime | None) -> DataFrame:
     """The updates that arrived at or after a time, or all of them without one."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -11,11 +12,13 @@ from marketgrain.dashboard.offline import export_json
 from marketgrain.model.store import StoredModel
 from marketgrain.plans.build import build_model
 from marketgrain.reports.published import publish_reports
-from marketgrain.sources.files import read_manifest, write_manifest
+from marketgrain.sources.files import read_manifest, update_manifest
 from marketgrain.sources.inputs import SourceFolder
 
 STAGES = ("model", "reports", "dashboard")
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -57,12 +60,11 @@ def full_refresh(
     ran: list[str] = []
     for stage in STAGES[: STAGES.index(through) + 1]:
         folder = getattr(output, stage)
-        manifest = read_manifest(spark, folder)
-        if force or manifest.get("made_from") != basis:
-            write_manifest(spark, folder, {})
+        if force or read_manifest(spark, folder).get("made_from") != basis:
+            logger.info("Refreshing the %s in %s", stage, folder)
+            update_manifest(spark, folder, made_from=None)
             work[stage]()
-            manifest = {"made_from": basis, "run": uuid.uuid4().hex}
-            write_manifest(spark, folder, manifest)
+            update_manifest(spark, folder, made_from=basis, run=uuid.uuid4().hex)
             ran.append(stage)
-        basis = manifest["run"]
+        basis = read_manifest(spark, folder)["run"]
     return ran

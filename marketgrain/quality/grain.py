@@ -44,13 +44,13 @@ def key_profile(sources: Sources) -> DataFrame:
 
 def join_cardinality_check(sources: Sources) -> DataFrame:
     """Whether each declared join holds, and the number of rows that it would give."""
-    verdicts = {
+    joins = {
         f"{_source_of(left)}_{_source_of(right)}": join_cardinality(
             _key_columns(sources, left), _key_columns(sources, right), cardinality
         )
         for left, right, cardinality in DECLARED_JOINS
     }
-    return stack_labelled(verdicts, "join_name")
+    return stack_labelled(joins, "join_name")
 
 
 def _source_of(key_name: str) -> str:

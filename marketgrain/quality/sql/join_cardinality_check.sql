@@ -24,8 +24,8 @@ FROM (VALUES
         'products_translation',
         (SELECT count(*) FROM (SELECT product_category_name AS k FROM products GROUP BY k HAVING count(*) > 1)
             WHERE k IS NOT NULL),
-        (SELECT count(*) FROM (SELECT product_category_name AS k FROM category_translation GROUP BY k HAVING count(*) > 1)
-            WHERE k IS NOT NULL),
+        (SELECT count(*) FROM (SELECT product_category_name AS k FROM category_translation
+            GROUP BY k HAVING count(*) > 1) WHERE k IS NOT NULL),
         (SELECT count(*) FROM products),
         (SELECT count(*) FROM products LEFT JOIN category_translation USING (product_category_name))
     ),
@@ -45,8 +45,8 @@ FROM (VALUES
     ),
     (
         'customers_geolocation',
-        (SELECT count(*) FROM (SELECT customer_zip_code_prefix AS k FROM market_customers GROUP BY k HAVING count(*) > 1)
-            WHERE k IS NOT NULL),
+        (SELECT count(*) FROM (SELECT customer_zip_code_prefix AS k FROM market_customers
+            GROUP BY k HAVING count(*) > 1) WHERE k IS NOT NULL),
         (SELECT count(*) FROM (SELECT geolocation_zip_code_prefix AS k FROM geolocation GROUP BY k HAVING count(*) > 1)
             WHERE k IS NOT NULL),
         (SELECT count(*) FROM market_customers),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketgrain.errors import MissingInputError
 from marketgrain.functions.parsing import parse_field, plain_notation, split_record, unquote
@@ -51,11 +53,13 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, max_bytes_per_task:
     markers and unreadable numbers, times or flags become null. A record with too many fields fails the read, as its
     values may have slipped. Files of more than ``max_bytes_per_task`` are shared among tasks.
     """
-    header = spark.read.options(**_READING).csv(path).columns
+    first_line = "".join(row.value for row in spark.read.text(path, lineSep="\n").take(1))
+    header = next(csv.reader([first_line]))
     if absent := [name for name in schema if name not in header]:
         raise MissingInputError(f"{path} lacks the columns: {', '.join(absent)}")
 
-    if not has_file_over(spark, path, max_bytes_per_task):
+    # Spark's multi-line reader cannot share a file, and where lines end in CRLF it also turns quoted CRLF into LF.
+    if not first_line.endswith("\r") and not has_file_over(spark, path, max_bytes_per_task):
         fields = _read_fields(spark, path, header, multi_line=True)
     elif not has_unbalanced_line(spark, path):
         fields = _read_fields(spark, path, header, multi_line=False)
@@ -73,11 +77,11 @@ def read_exact_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 
 def _read_fields(spark: SparkSession, path: str, header: list[str], multi_line: bool) -> DataFrame:
-    reader = spark.read.schema(ddl(dict.fromkeys([*header, _IRREGULAR_RECORD], "string")))
+    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in (*header, _IRREGULAR_RECORD)]))
     fields = reader.options(**_READING, columnPruning="false").csv(path, multiLine=multi_line)
     # Spark refuses a scan of nothing but the irregular record's column, so the first field is mentioned as well.
     fits = F.isnull(_IRREGULAR_RECORD) | (F.size(split_record(_IRREGULAR_RECORD)) <= len(header))
-    return fields.where(F.when(fits, True).otherwise(_too_many_fields(path, fields[0])))
+    return fields.where(F.when(fits, True).otherwise(_too_many_fields(path, F.col(f"`{header[0]}`"))))
 
 
 def _split_fields(records: DataFrame, path: str, header: list[str]) -> DataFrame:

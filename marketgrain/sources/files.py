@@ -67,6 +67,11 @@ def write_manifest(spark: SparkSession, folder: str, content: dict[str, Any]) ->
         stream.close()
 
 
+def update_manifest(spark: SparkSession, folder: str, **entries: Any) -> None:
+    """Set some entries of a folder's manifest and keep the others."""
+    write_manifest(spark, folder, read_manifest(spark, folder) | entries)
+
+
 def read_manifest(spark: SparkSession, folder: str) -> dict[str, Any]:
     """A folder's manifest, empty if it is absent or was cut short by a stop."""
     file_system, location = locate(spark, f"{folder}/{MANIFEST}")

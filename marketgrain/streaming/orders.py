@@ -86,7 +86,7 @@ class DailyOrderChanges(StreamJob):
     """Keeps the number of changes per day and status, counting a resent update once.
 
     An update that took more than ``late_after_days`` to arrive is counted apart and kept in a side table. That is
-    judged from its own two times and not from a watermark, so the verdict doesn't depend on the batches.
+    decided from its own two times and not from a watermark, so it doesn't depend on the batches.
     """
 
     late_after_days: int = 7

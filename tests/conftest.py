@@ -14,7 +14,13 @@ from tests.builders import awkward_marketplace, write_sources
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = create_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny plans each run once, so the optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    session = create_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

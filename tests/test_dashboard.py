@@ -49,7 +49,13 @@ def test_orders_in_scope(shop, filters, expected):
 def test_every_status_is_the_default_when_nothing_is_delivered(spark):
     model = model_of(spark, orders=[order("o1", "shipped"), order("o2", None)], customers=[customer()])
     assert_rows(Scope(model).orders.select("order_id"), [("o1",)])
-    assert_rows(filter_options(model), [("month", "2024-01", True), ("state", "KV", False), ("status", "shipped", True)])
+    options = [("month", "2024-01", True), ("state", "KV", False), ("status", "shipped", True)]
+    assert_rows(filter_options(model), options)
+
+
+def test_a_single_text_is_not_taken_for_a_list_of_letters():
+    with pytest.raises(TypeError):
+        Filters(states="KV")
 
 
 def test_an_empty_scope_shows_zeros(shop):

@@ -147,7 +147,8 @@ def test_the_dashboard_falls_back_on_published_reports(spark, output, tmp_path,
 def test_every_missing_report_is_named(spark, tmp_path):
     publish_reports(model_of(spark, orders=[order("o1")], items=[item("o1", 1)]), str(tmp_path), ["monthly_sales"])
     (tmp_path / "top_products").mkdir()
-    with pytest.raises(MissingInputError, match="dashboard_metrics, category_sales, top_products, .*, category_delivery"):
+    missing = "dashboard_metrics, category_sales, top_products, .*, category_delivery"
+    with pytest.raises(MissingInputError, match=missing):
         leaderboards(spark, str(tmp_path))
 
 

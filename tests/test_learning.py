@@ -60,7 +60,8 @@ def test_predictions_never_see_the_outcome_of_a_scored_order(spark, predict):
 @pytest.mark.parametrize("deliveries", [0, 1, 3])
 def test_a_history_with_nothing_to_learn_still_gives_predictions(spark, deliveries):
     history = [order(f"past{n}", arrived="2024-01-15", promised="2024-01-20") for n in range(deliveries)]
-    model = model_of(spark, orders=[*history, order("a", bought=CUTOFF, promised="2024-05-09"), order("b", bought=CUTOFF)])
+    new = [order("promised", bought=CUTOFF, promised="2024-05-09"), order("open", bought=CUTOFF)]
+    model = model_of(spark, orders=history + new)
     assert [0 <= row[2] <= 1 for row in predict_late_delivery(model, CUTOFF).collect()] == [True, True]
     assert [0 <= row[2] <= 9 for row in predict_delivery_days(model, CUTOFF).collect()] == [True, True]
 
@@ -97,15 +98,15 @@ def suggestions(spark, products, **options):
     return {row[0]: row[2] for row in suggest_product_category(frame(spark, "products", products), **options).collect()}
 
 
-def test_a_product_is_judged_as_if_it_had_no_category(spark):
+def test_a_product_is_scored_as_if_it_had_no_category(spark):
     rng = random.Random(6)
     sizes = (None, 0, *range(1, 9))
     products = [product(f"p{n}", rng.choice("abcde"), rng.choices(sizes, k=4)) for n in range(24)]
-    judged = suggestions(spark, products)
-    assert suggestions(spark, products, max_per_pass=2) == judged
+    suggested = suggestions(spark, products)
+    assert suggestions(spark, products, max_per_pass=2) == suggested
     for n in range(4):
         hidden = [*products[:n], products[n] | {"product_category_name": None}, *products[n + 1 :]]
-        assert suggestions(spark, hidden)[f"p{n}"] == judged[f"p{n}"]
+        assert suggestions(spark, hidden)[f"p{n}"] == suggested[f"p{n}"]
 
 
 def test_only_other_products_can_lend_a_category(spark):

@@ -50,7 +50,8 @@ def test_every_attribute_can_group_and_filter(shop):
         ({"customer_state": [None]}, {"product_revenue": 100, "orders": 0}),
         ({"latitude": Between(1, 2)}, {"product_revenue": 12, "average_order_review": 1.5}),
         ({"date": Between("2024-01-10", "2024-01-10")}, {"orders": 1, "payment_value": 12}),
-        ({"seller_state": ["ZR"], "payment_type": ["voucher"]}, {"product_revenue": 2, "payment_value": 4, "orders": 2}),
+        ({"seller_state": ["ZR"]}, {"product_revenue": 2, "payment_value": 66, "orders": 2}),
+        ({"seller_state": ["ZR"], "payment_type": ["voucher"]}, {"product_revenue": 2, "payment_value": 4}),
         ({"product_weight_g": Between(699.5)}, {"product_revenue": 10, "category_review_score": 8 / 3}),
         ({"avg_review_score": Between(high=3)}, {"average_order_review": 1.5, "category_review_score": 8 / 3}),
     ],

@@ -10,13 +10,25 @@ from marketgrain.model import queries
 from marketgrain.model.schemas import MODEL_SCHEMAS
 from marketgrain.model.star import PLAIN_VIEWS
 from marketgrain.model.store import ModelWriter, store_tables
-from tests.builders import customer, item, model_of, order, point, product, review, sources_of, translation, write_sources
+from tests.builders import (
+    customer,
+    item,
+    model_of,
+    order,
+    point,
+    product,
+    review,
+    sources_of,
+    translation,
+    write_sources,
+)
 from tests.compare import assert_rows
 
 
 def test_builders_give_the_declared_schemas(spark):
     model = model_of(spark)
-    assert {name: model[name].dtypes for name in MODEL_SCHEMAS} == {n: list(s.items()) for n, s in MODEL_SCHEMAS.items()}
+    for name, schema in MODEL_SCHEMAS.items():
+        assert model[name].dtypes == list(schema.items())
 
 
 def test_the_late_flag_has_three_values(spark):
@@ -68,8 +80,8 @@ def test_copies_of_a_coordinate_count_towards_its_median(spark):
 
 
 def test_the_calendar_has_no_gaps(spark):
-    orders = [order("o1", bought="2020-01-31 23:00"), order("o2", "canceled", "2020-03-01 01:00"), order("o3", bought=None)]
-    days = model_of(spark, orders=orders).dim_date.orderBy("date").collect()
+    orders = [order("o1", bought="2020-01-31 23:00"), order("o2", "canceled", "2020-03-01 01:00")]
+    days = model_of(spark, orders=[*orders, order("o3", bought=None)]).dim_date.orderBy("date").collect()
     assert len(days) == 31
     assert days[29] == (dt.date(2020, 2, 29), 2020, "Q1", 2, "February", "2020-02", 202002)
 

@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from marketgrain import publish_reports
+from marketgrain import MissingInputError, publish_reports
 from marketgrain.plans.order_updates import CurrentOrders, arrival_batches, refresh_monthly_sales
+from marketgrain.reports.sales import monthly_sales
 from marketgrain.sources.csv_files import write_csv
 from tests.builders import customer, frame, item, model_of, order, update
 from tests.compare import assert_rows
@@ -57,6 +58,15 @@ def test_a_merge_writes_only_the_orders_it_changes(spark, shop, tmp_path):
     assert [spark.read.parquet(str(folder)).count() for folder in sorted(Path(tmp_path).iterdir())] == [4, 1, 0]
 
 
+def test_reports_can_be_drawn_from_the_current_orders(spark, shop, tmp_path):
+    orders = CurrentOrders(spark, str(tmp_path))
+    with pytest.raises(MissingInputError):
+        orders.applied_to(shop)
+    orders.initialize(shop.fact_orders)
+    orders.merge(frame(spark, "order_updates", UPDATES), shop.customers)
+    assert_rows(monthly_sales(orders.applied_to(shop)), REFRESHED)
+
+
 def test_arrival_batches_hold_every_update_once(spark):
     def cut(rows):
         batches = arrival_batches(frame(spark, "order_updates", rows), 3)

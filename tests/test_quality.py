@@ -80,8 +80,8 @@ def test_payments_are_reconciled_to_the_cent(spark):
     sources = sources_of(
         spark,
         orders=[order(name) for name in ("even", "over", "under", "unpaid", "empty", "untouched")],
-        items=[item("even", "0.10", freight="0.20"), item("over", 5), item("under", None, freight=5), item("unpaid", 5)],
-        payments=[payment("even", "0.30"), payment("over", "5.01"), payment("under"), payment("empty", 2), payment("x", 9)],
+        items=[item("even", 0.1, freight=0.2), item("over", 5), item("under", None, freight=5), item("unpaid", 5)],
+        payments=[payment("even", 0.3), payment("over", 5.01), payment("under"), payment("empty", 2), payment("x", 9)],
     )
     assert_rows(
         payment_reconciliation(sources),

@@ -1,7 +1,6 @@
 """CSV files and records, source folders, scratch space and keyed tables. All broken text in here is made up."""
 
 import csv
-import datetime as dt
 import random
 from decimal import Decimal
 from pathlib import Path
@@ -46,7 +45,8 @@ def test_files_are_plain_csv_and_replace_earlier_ones(spark, tmp_path):
     write_csv(spark.range(9), str(tmp_path), "table")
     row = spark.sql("""SELECT ' a"b' t, TIMESTAMP_NTZ '2024-03-10 02:30:00' at, 13221498.11d sum, int(NULL) n""")
     path = Path(write_csv(row, str(tmp_path), "table"))
-    assert [file.read_text() for file in path.glob("*.csv")] == ['t,at,sum,n\n" a""b",2024-03-10 02:30:00,13221498.11,\n']
+    contents = [file.read_text() for file in path.glob("*.csv")]
+    assert contents == ['t,at,sum,n\n" a""b",2024-03-10 02:30:00,13221498.11,\n']
 
 
 @WHOLE_AND_SPLIT
@@ -61,6 +61,14 @@ def test_columns_are_bound_by_header(spark, tmp_path, max_bytes, city):
         read_csv(spark, str(path), TEXTS, max_bytes)
 
 
+@WHOLE_AND_SPLIT
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_exports_with_an_unnamed_index_column_keep_their_line_breaks(spark, tmp_path, max_bytes, line_end):
+    row = ("1", "x\r\ny", "x\ny")
+    path = write_file(tmp_path / "export.csv", [["", *TEXTS, "no. of rows"], ["0", *row, "1"]], line_end)
+    assert_rows(read_csv(spark, path, TEXTS, max_bytes), [row])
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
     rows = [*noisy_rows(1500), ("spans blocks", "line,\n\n" * 3000, "x"), ("id", "a", "b")]
@@ -129,7 +137,8 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
 
 def test_a_cluster_must_name_its_checkpoint_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert checkpoint_root(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(MissingInputError, match="spark.checkpoint.dir"):

@@ -37,6 +37,22 @@ class Model(Tables):
 
     names = (*MODEL_SCHEMAS, *PLAIN_VIEWS)
 
+    dim_date: DataFrame
+    dim_geolocation: DataFrame
+    dim_customers: DataFrame
+    dim_products: DataFrame
+    dim_category: DataFrame
+    dim_sellers: DataFrame
+    fact_orders: DataFrame
+    fact_order_items: DataFrame
+    fact_payments: DataFrame
+    fact_reviews: DataFrame
+    fact_reviews_by_order: DataFrame
+    fact_order_category: DataFrame
+    orders: DataFrame
+    items: DataFrame
+    customers: DataFrame
+
     @classmethod
     def derive(cls, sources: Sources) -> Model:
         """The model as plans over its sources. Their lookup keys are trusted; see :func:`require_lookup_keys`."""

@@ -62,13 +62,15 @@ def split_record(record: ColumnOrName) -> Column:
 
     Unlike ``from_csv``, this tells how many fields there are and passes every character through unchanged.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    record = as_column(record)
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:
     """The content of a CSV field: outer quotes removed and doubled quotes made single."""
     content = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), content).otherwise(field)
+    return F.when(field.startswith('"') & field.endswith('"'), content).otherwise(field)
 
 
 def plain_notation(number: ColumnOrName) -> Column:

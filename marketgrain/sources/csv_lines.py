@@ -7,6 +7,9 @@ the blocks tells each how it starts, and the lines of a record are then put back
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +37,7 @@ def assemble_records(spark: SparkSession, path: str) -> DataFrame | None:
         F.col("value").alias("text"),
         _unbalanced("value").alias("unbalanced"),
     )
-    # Spark may cut a file differently each time it plans a scan, so the blocks are fixed by writing them down.
-    lines = materialize(_with_quote_count(materialize(lines, "csv-lines")), "csv-counted-lines")
+    lines = _with_quote_count(lines)
 
     leaves_open, unbalanced = F.col("unbalanced_so_far") % 2 == 1, F.col("unbalanced") == 1
     if not lines.where(leaves_open & unbalanced & ~F.col("text").rlike(_OPENS_FIELD)).isEmpty():
@@ -49,19 +51,29 @@ def assemble_records(spark: SparkSession, path: str) -> DataFrame | None:
         is_header=F.bool_or("is_header"),
     )
     records = stack([lines.where(~leaves_open & ~unbalanced), joined])
-    return records.select(F.regexp_replace("text", r"\r\z", "").alias("text"), "is_header").where("text <> ''")
+    return records.select(F.rtrim("text", F.lit("\r")).alias("text"), "is_header").where("text <> ''")
 
 
 def _with_quote_count(lines: DataFrame) -> DataFrame:
-    """Append the number of unbalanced lines in the file up to and including each line. No window exceeds a block."""
-    blocks = summarize(lines, "file", "block", own=F.sum("unbalanced"))
-    earlier = F.sum("own").over(Window.partitionBy("file").orderBy("block")) - F.col("own")
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    return lines.join(blocks.select("file", "block", earlier.alias("earlier")), ["file", "block"]).withColumns(
-        {
-            "unbalanced_so_far": F.col("earlier") + F.sum("unbalanced").over(in_block),
-            "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
-        }
+    """Append ``is_header`` and ``unbalanced_so_far``, the unbalanced lines in the file up to and including this one.
+
+    The tasks that scan the lines count along, where a window would have to shuffle all the text.
+    """
+
+    @F.pandas_udf("bigint")
+    def running_sum(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        total = 0
+        for flags in batches:
+            yield flags.astype("int64").cumsum() + total
+            total += int(flags.sum())
+
+    # Spark may cut a file differently each time it plans a scan, so the blocks are fixed by writing them down.
+    lines = materialize(lines.withColumn("in_task", running_sum.asNondeterministic()("unbalanced")), "csv-lines")
+    blocks = summarize(lines, "file", "block", own=F.sum("unbalanced"), counted=F.max("in_task"), first=F.min("line"))
+    in_file = F.sum("own").over(Window.partitionBy("file").orderBy("block"))
+    blocks = materialize(blocks.withColumn("shift", in_file - F.col("counted")), "csv-blocks")
+    return lines.join(blocks, ["file", "block"]).selectExpr(
+        *lines.columns, "in_task + shift AS unbalanced_so_far", "block = 0 AND line = first AS is_header"
     )
 
 

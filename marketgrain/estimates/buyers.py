@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgrain.model.star import Model
-from marketgrain.operators.aggregates import grain_name, summarize
+from marketgrain.operators.aggregates import grain_name, named, summarize
 from marketgrain.sources.schemas import ddl
 
 SKETCH_SCHEMA = {"state": "string", "month": "string", "orders": "bigint", "buyers": "binary"}
@@ -35,8 +35,7 @@ def read_buyer_sketches(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_buyers(sketches: DataFrame) -> DataFrame:
     """Exact orders and estimated buyers by state and month, by each alone, and in total, for any choice of sketches."""
-    return sketches.cube("state", "month").agg(
-        grain_name({name: F.grouping(name) == 0 for name in ("state", "month")}).alias("grain"),
-        F.sum("orders").alias("orders"),
-        F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"),
-    ).select("grain", "state", "month", "orders", "approx_buyers")
+    dimensions = ("state", "month")
+    figures = {"orders": F.sum("orders"), "approx_buyers": F.hll_sketch_estimate(F.hll_union_agg("buyers"))}
+    groups = sketches.cube(*dimensions).agg(grain_name(dimensions).alias("grain"), *named(figures))
+    return groups.select("grain", *dimensions, *figures)

@@ -50,9 +50,9 @@ def label_rows(spark: SparkSession, labels: Iterable[str], column: str) -> DataF
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(column))
 
 
-def grain_name(dimensions: Mapping[str, Column]) -> Column:
-    """The name of a subtotal's grain: the dimensions whose condition holds, joined by ``+``, or ``total``."""
-    joined = F.concat_ws("+", *[F.when(is_grouped, name) for name, is_grouped in dimensions.items()])
+def grain_name(dimensions: Sequence[str]) -> Column:
+    """In a cube: the dimensions that a row is grouped by, joined by ``+``, or ``total``."""
+    joined = F.concat_ws("+", *[F.when(F.grouping(name) == 0, name) for name in dimensions])
     return F.when(joined == "", "total").otherwise(joined)
 
 

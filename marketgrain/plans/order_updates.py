@@ -110,6 +110,8 @@ def refresh_monthly_sales(
         later_months = versions.select("order_id", "purchase_month").distinct()
         history = stack([model.orders, later_months]).join(changed, "order_id", "left_semi")
         touched = materialize(history.selectExpr("purchase_month AS touched").distinct(), "touched-months")
+        if touched.isEmpty():
+            return _published(spark, report_dir)
         kept = _published(spark, report_dir).join(touched, F.expr("month <=> touched"), "left_anti")
         affected = current.join(touched, F.expr("purchase_month <=> touched"), "left_semi")
         # The new rows are complete on disk before the files that they were read from are replaced.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketgrain.model.star import Model
-from marketgrain.reports import buyers, delivery, headlines, orders, payments, reviews, sales, sellers
+from marketgrain.reports import buyers, cube, delivery, headlines, orders, payments, reviews, sales, sellers
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def state_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered sales for every combination of month, state and category, with subtotals."""
-    return sales.sales_cube(Model.from_folder(spark, source_dir))
+    return cube.sales_cube(Model.from_folder(spark, source_dir))
 
 
 def customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:

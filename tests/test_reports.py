@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketgrain.reports import buyers, delivery, headlines, orders, payments, reviews, sales, sellers
+from marketgrain.reports import buyers, cube, delivery, headlines, orders, payments, reviews, sales, sellers
 from marketgrain.reports.catalog import REPORTS
 from tests.builders import customer, item, model_of, order, payment, point, product, review, seller
 from tests.compare import assert_rows
@@ -43,7 +43,7 @@ def test_payments_and_reviews_do_not_multiply_revenue(shop):
 def test_an_order_counts_once_in_each_category_and_once_in_their_total(shop):
     assert sales.category_sales(shop).collect() == [("A", 25.0, 1, 2), ("B", 5.0, 1, 1)]
     assert_rows(delivery.category_delivery(shop), [("A", 4.0, 1.5, 1), ("B", 4.0, 1.5, 1)])
-    assert_rows(sales.sales_cube(shop).where("grain = 'total'"), [("total", None, None, None, 30.0, 3, 1, 1)])
+    assert_rows(cube.sales_cube(shop).where("grain = 'total'"), [("total", None, None, None, 30.0, 3, 1, 1)])
 
 
 def test_summary_and_dashboard_keep_their_own_denominators(shop):

@@ -51,14 +51,7 @@ def read_dataset(spark: SparkSession, json_dir: str, name: str) -> DataFrame:
 
 def field_totals(spark: SparkSession, json_dir: str) -> DataFrame:
     """Per dataset and field of an export: its records, its nulls, and the sum of its numbers or text lengths."""
-    cells = {}
-    for name, schema in DATASETS.items():
-        amounts = [
-            f"'{field}', double({f'length(`{field}`)' if data_type == 'string' else f'`{field}`'})"
-            for field, data_type in schema.items()
-        ]
-        unpivoted = f"stack({len(amounts)}, {', '.join(amounts)}) AS (field, amount)"
-        cells[name] = read_dataset(spark, json_dir, name).selectExpr(unpivoted, "1 AS record")
+    cells = {name: _field_amounts(read_dataset(spark, json_dir, name)) for name in DATASETS}
     fields = ", ".join(f"('{name}', '{field}')" for name, schema in DATASETS.items() for field in schema)
     return summarize(
         stack([stack_labelled(cells, "dataset"), spark.sql(f"VALUES {fields} AS fields(dataset, field)")]),
@@ -68,3 +61,9 @@ def field_totals(spark: SparkSession, json_dir: str) -> DataFrame:
         null_values=F.count("record") - F.count("amount"),
         total=F.sum("amount"),
     )
+
+
+def _field_amounts(records: DataFrame) -> DataFrame:
+    """One row per record and field, with the field's number or the length of its text."""
+    lengths = {name: F.length(name) for name, data_type in records.dtypes if data_type == "string"}
+    return records.withColumns(lengths).unpivot([F.lit(1).alias("record")], records.columns, "field", "amount")

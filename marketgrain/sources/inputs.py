@@ -78,10 +78,13 @@ class SourceFolder:
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
             raise ValueError(f"Unknown source format {self.format!r}; choose from {', '.join(FORMATS)}")
+        if unknown := sorted(set(self.file_names) - set(INPUT_SCHEMAS)):
+            raise ValueError(f"Unknown inputs: {', '.join(unknown)}. Choose from: {', '.join(INPUT_SCHEMAS)}")
 
     def location(self, name: str) -> str:
         """The path of one input."""
-        return f"{self.path}/{self.file_names.get(name) or f'{FILE_STEMS[name]}.{self.format}'}"
+        file_name = self.file_names.get(name, f"{FILE_STEMS[name]}.{self.format}")
+        return f"{self.path}/{file_name}"
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """One input with its declared schema."""

@@ -180,6 +180,29 @@ def test_scripts_are_split_outside_quotes_and_comments():
         split_script("-- name: a\nSELECT 1;\n-- name: a\nSELECT 2")
 
 
+@pytest.mark.parametrize(
+    ("commands", "printed"),
+    [
+        (["audit {parquet} {tmp}"], "items_without_order"),
+        (["load-records {parquet} {tmp} items"], "field_count"),
+        (["leaderboards {reports}"], "slowest_categories"),
+        (["dashboard {model} {reports} --statuses --first-month 2024-01"], "|orders   |0.0"),
+        (["sql {model} VALUES(upper(?)) bound"], "BOUND"),
+        (["query delivery_kpis {parquet}"], "late_pct"),
+        (["stream {model}/tables {tmp} reviews_by_order --file reviews=fact_reviews"], "review_records"),
+        (["merge-updates {parquet} {model} {tmp}", "measures {model} --current-orders {tmp}"], "|{n} "),
+    ],
+    ids=lambda value: value[0].split()[0] if isinstance(value, list) else "",
+)
+@pytest.mark.usefixtures("spark")
+def test_commands_run_their_jobs(output, awkward_dir, tmp_path, capsys, commands, printed):
+    for command in commands:
+        line = command.format(parquet=awkward_dir, model=output.model, reports=output.reports, tmp=tmp_path)
+        assert main(line.split()) == 0
+    current_orders = len({row["order_id"] for row in ROWS["orders"] + ROWS["order_updates"]})
+    assert printed.format(n=current_orders) in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_writes_results_and_explains_failures(output, tmp_path, capsys):
     arguments = ["--measures", "orders", "--by", "order_id", "--where", "order_id=o0,o1", "--where", "year=2024.."]

@@ -2,9 +2,22 @@
 
 import pytest
 
+from marketgrain import Model, Sources
 from marketgrain.reports import buyers, cube, delivery, headlines, orders, payments, reviews, sales, sellers
 from marketgrain.reports.catalog import REPORTS
-from tests.builders import customer, item, model_of, order, payment, point, product, review, seller
+from tests.builders import (
+    awkward_marketplace,
+    customer,
+    frame,
+    item,
+    model_of,
+    order,
+    payment,
+    point,
+    product,
+    review,
+    seller,
+)
 from tests.compare import assert_rows
 
 
@@ -74,6 +87,19 @@ def test_an_order_is_one_shipment_per_seller(shop):
     assert_rows(delivery.delivery_by_distance(shop), [(500, 1, 4.0, 1.0), (None, 1, 4.0, 1.0)])
 
 
+def test_sales_add_up_and_ignore_partitioning_payments_and_reviews(spark):
+    rows = awkward_marketplace()
+    model = model_of(spark, **rows)
+    more = rows | {"payments": rows["payments"] * 2, "reviews": rows["reviews"] * 3}
+    reshuffled = Model.derive(Sources(spark, lambda name: frame(spark, name, more[name][::-1]).repartition(5)))
+    for report in (sales.monthly_sales, sales.category_sales, sales.state_sales, delivery.category_delivery):
+        assert report(reshuffled).collect() == report(model).collect()
+
+    revenue = sum(row.product_revenue or 0 for row in sales.monthly_sales(model).collect())
+    per_grain = cube.sales_cube(model).groupBy("grain").sum("product_revenue").collect()
+    assert [total for _, total in per_grain] == pytest.approx([revenue] * 8, abs=0.001)
+
+
 def test_a_tie_at_the_limit_goes_to_the_lower_id(spark):
     prices = {"b": 10, "a": 10, "unpriced": None, "unknown": 50}
     model = model_of(

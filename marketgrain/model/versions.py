@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgrain.operators.aggregates import latest_per_key
-from marketgrain.operators.joins import lookup
+from marketgrain.operators.joins import lookup, narrow_for_lookup
 
 VERSION_ORDER = ("changed_at", "update_id")
 
@@ -22,6 +22,6 @@ def newer_versions(updates: DataFrame, known: DataFrame) -> DataFrame:
     ``replaced`` is null for an order without a known version. Resent and older updates give no row.
     """
     previous = known.select("order_id", F.struct(*known.drop("order_id").columns).alias("replaced"))
-    candidates = lookup(latest_versions(updates), previous, "order_id")
+    candidates = lookup(latest_versions(updates), narrow_for_lookup(previous, updates, "order_id"), "order_id")
     is_newer = F.struct(*VERSION_ORDER) > F.struct(*[f"replaced.{name}" for name in VERSION_ORDER])
     return candidates.where(F.col("replaced").isNull() | is_newer)

@@ -49,12 +49,15 @@ def file_listing(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths).drop("content")
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
     """Whether a file, or any file in a folder, has more than ``size`` bytes."""
-    file_system, location = locate(spark, path)
-    if file_system.getContentSummary(location).getLength() <= size:
-        return False
-    return not file_listing(spark, [path]).where(f"length > {size}").isEmpty()
+    return total_bytes(spark, path) > size and not file_listing(spark, [path]).where(f"length > {size}").isEmpty()
 
 
 def write_manifest(spark: SparkSession, folder: str, content: dict[str, Any]) -> None:

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgrain.operators.aggregates import latest_per_key, stack
-from marketgrain.sources.files import child_names, is_committed
+from marketgrain.sources.files import child_names, is_committed, total_bytes
 from marketgrain.sources.schemas import Schema, ddl, empty_table
 
-_FOLDER_NAME = re.compile(r"(\d{10})-(changes|snapshot)")
+# The table is rewritten only once its changes have grown to this share of its size.
+REWRITE_SHARE = 0.25
+
+_FOLDER_NAME = re.compile(r"\d{10}-(changes|merged|snapshot)")
 
 
 @dataclass(frozen=True)
@@ -21,8 +24,8 @@ class KeyedTable:
 
     Each batch goes into a numbered folder of its own and counts once Spark has marked it complete. Complete folders
     are never touched again, so readers see whole batches only, a stop loses nothing, and a batch that is delivered
-    again under its number is skipped. After ``max_pending`` batches of changes the next one is folded, with them,
-    into a new snapshot, which bounds the work of reading. One job writes to a table at a time.
+    again under its number is skipped. More than ``max_pending`` batches are merged into one, or into a new snapshot,
+    which bounds the work of reading. One job writes to a table at a time.
     """
 
     spark: SparkSession
@@ -36,13 +39,11 @@ class KeyedTable:
         folders = self._live_folders(before)
         if not folders:
             return empty_table(self.spark, self.schema)
-        snapshot, *batches = [self.spark.read.schema(ddl(self.schema)).parquet(f"{self.path}/{f}") for f in folders]
+        snapshot, *batches = folders
         if not batches:
-            return snapshot
-        changes = stack(batch.withColumn("_batch", F.lit(age)) for age, batch in enumerate(batches))
-        newest = latest_per_key(changes, self.key, ["_batch"]) if len(batches) > 1 else changes
-        untouched = snapshot.join(changes, self.key, "left_anti")
-        return untouched.unionByName(newest.drop("_batch")).select(*self.schema)
+            return self._read(snapshot)
+        untouched = self._read(snapshot).join(stack(map(self._read, batches)), self.key, "left_anti")
+        return untouched.unionByName(self._merged(batches)).select(*self.schema)
 
     def next_batch(self) -> int:
         """The first batch number that the table has not taken yet."""
@@ -62,12 +63,30 @@ class KeyedTable:
         elif batch > _batch_of(folders[-1]):
             self._write(rows, batch, "changes")
             if len(folders) > self.max_pending:
-                self._write(self.read(), batch, "snapshot")
+                self._fold(batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither readers nor a repeated last batch need, for a retention policy to remove."""
-        needed = self._live_folders(before=self.next_batch() - 1)
-        return [f"{self.path}/{name}" for name in self._folders() if needed and name < needed[0]]
+        last = self.next_batch() - 1
+        needed = self._live_folders(before=last)
+        return [f"{self.path}/{name}" for name in self._folders() if _batch_of(name) < last and name not in needed]
+
+    def _fold(self, batch: int) -> None:
+        folders = self._live_folders()
+        snapshot_size, *batch_sizes = [total_bytes(self.spark, f"{self.path}/{name}") for name in folders]
+        if sum(batch_sizes) < REWRITE_SHARE * snapshot_size:
+            self._write(self._merged(folders[1:]), batch, "merged")
+        else:
+            self._write(self.read(), batch, "snapshot")
+
+    def _merged(self, batches: list[str]) -> DataFrame:
+        if len(batches) == 1:
+            return self._read(batches[0])
+        changes = stack(self._read(name).withColumn("_batch", F.lit(_batch_of(name))) for name in batches)
+        return latest_per_key(changes, self.key, ["_batch"]).drop("_batch")
+
+    def _read(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(ddl(self.schema)).parquet(f"{self.path}/{folder}")
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
         rows.select(*self.schema).write.mode("overwrite").parquet(f"{self.path}/{batch:010d}-{kind}")
@@ -76,10 +95,12 @@ class KeyedTable:
         return sorted(name for name in child_names(self.spark, self.path) if _FOLDER_NAME.fullmatch(name))
 
     def _live_folders(self, before: int | None = None) -> list[str]:
-        """The newest complete snapshot followed by the complete batches after it."""
+        """The newest complete snapshot, followed by the complete batches after it that no merged one covers."""
         live: list[str] = []
         for name in reversed(self._folders()):
-            if (before is None or _batch_of(name) < before) and is_committed(self.spark, f"{self.path}/{name}"):
+            too_new = before is not None and _batch_of(name) >= before
+            covered = bool(live) and live[0].endswith("merged") and not name.endswith("snapshot")
+            if not too_new and not covered and is_committed(self.spark, f"{self.path}/{name}"):
                 live.insert(0, name)
                 if name.endswith("snapshot"):
                     break

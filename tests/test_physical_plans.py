@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from marketgrain import Filters, Model, Scope, Sources, evaluate
 from marketgrain.dashboard import panels
 from marketgrain.measures import queries as measures
+from marketgrain.model.versions import newer_versions
 from marketgrain.model.warehouse import read_from_catalog, save_to_catalog
 from marketgrain.quality import queries as quality
 from marketgrain.reports import queries as reports
 from marketgrain.reports.sales import category_sales, monthly_sales
 from marketgrain.session import temporary_options
-from tests.builders import frame
+from tests.builders import frame, order, update
 from tests.compare import assert_rows, sample_dir
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -94,6 +95,13 @@ def test_the_lines_of_a_hot_product_are_split_among_tasks(spark):
         assert "skew=true" in plan(fact)
 
 
+def test_a_small_batch_of_updates_shuffles_none_of_the_history_it_does_not_touch(spark):
+    known = spark.range(10**9).selectExpr("string(id) AS order_id", "localtimestamp() AS changed_at", "id AS update_id")
+    updates = frame(spark, "order_updates", [update(1, "2024-01-01", order("7"))])
+    above_history = plan(newer_versions(updates, known)).partition("Range (")[0]
+    assert re.search(r"BroadcastHashJoin.*LeftSemi", above_history.rpartition("Exchange")[2])
+
+
 def test_bucketed_facts_join_without_a_shuffle_unless_an_order_is_huge(spark, model, awkward_dir, tmp_path):
     tables = ["dim_products", "fact_orders", "fact_order_items"]
     spark.sql(f"CREATE DATABASE marketplace LOCATION '{tmp_path}'")

@@ -179,6 +179,17 @@ def test_keyed_table_upserts_folds_and_skips_repeats(spark, tmp_path):
     assert superseded == ["-snapshot", "1-changes", "2-changes", "3-changes"]
 
 
+def test_small_changes_never_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint", "value": "string"}, "id", max_pending=2)
+    table.upsert(spark.range(20_000).selectExpr("id", "md5(string(id)) AS value"), 0)
+    for batch in range(1, 7):
+        table.upsert(spark.range(batch, batch + 2).selectExpr("id", f"'{batch}' AS value"), batch)
+    assert [len(list(tmp_path.glob(f"*-{kind}"))) for kind in ("snapshot", "merged")] == [1, 2]
+    assert_rows(table.read().where("length(value) = 1"), [(n, str(min(n, 6))) for n in range(1, 8)])
+    assert table.read().count() == 20_000
+    assert len(table.superseded_folders()) == 6
+
+
 def test_keyed_table_ignores_a_batch_that_was_cut_short(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, "id")
     table.upsert(spark.range(2), 0)

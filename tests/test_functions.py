@@ -1,4 +1,4 @@
-"""Column expressions, on values with known answers."""
+"""Column expressions, on values with known answers. All broken text in here is made up."""
 
 import csv
 import datetime as dt

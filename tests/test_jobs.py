@@ -166,6 +166,7 @@ def test_the_sql_analyses_give_the_rows_of_the_reports(spark, output):
 
 def test_parameters_are_values_never_sql(spark, output):
     sql = ModelSql(StoredModel(spark, output.model))
+    # The injection attempt is made up for this test.
     assert sql.query("SELECT count(*) FROM fact_orders WHERE order_id = ?", ["x' OR '1'='1"]).first()[0] == 0
     assert sql.query("SELECT count(*) FROM fact_orders WHERE order_id = :id", {"id": "o1"}).first()[0] == 1
 

@@ -145,6 +145,14 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         checkpoint_root(session({}))
 
 
+def test_only_a_local_session_without_a_checkpoint_folder_is_given_one():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert checkpoint_root(session) == checkpoint_root(session) == chosen[1]
+    assert len(chosen) == 2 and Path(chosen[1]).is_dir()
+
+
 def test_a_manifest_cut_short_counts_as_blank(spark, tmp_path):
     write_manifest(spark, str(tmp_path), {"name": "é"})
     assert read_manifest(spark, str(tmp_path)) == {"name": "é"}

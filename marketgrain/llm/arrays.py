@@ -22,9 +22,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def sweep(partial: Column, level: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(
-            partial, lambda value, at: F.when(at >= stride, combine(F.get(partial, at - stride), value)).otherwise(value)
-        )
+
+        def widen(value: Column, at: Column) -> Column:
+            return F.when(at >= stride, combine(F.get(partial, at - stride), value)).otherwise(value)
+
+        return F.transform(partial, widen)
 
     def all_sweeps(start: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.greatest(F.size(start), F.lit(1))).cast("int"))

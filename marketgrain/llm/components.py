@@ -46,7 +46,7 @@ def connected_components(links: DataFrame, links_per_batch: int = LINKS_PER_BATC
         remaining = renamed.where("merged != other_merged").select("merged", "other_merged")
         links = materialize(remaining.toDF("node", "other"), "links")
 
-    components = links.select("node", F.struct(F.lit(0).alias("step"), F.col("other").alias("merged")).alias("component"))
+    components = links.selectExpr("node", "struct(0 AS step, other AS merged) AS component")
     for step, merge in reversed(list(enumerate(merges))):
         ends_here = F.struct(F.lit(step).alias("step"), "merged")
         followed = lookup(merge, components, "merged", "node")

@@ -37,6 +37,7 @@ class Rule(NamedTuple):
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
 _NAMED_SECRET = rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}"
 _VALUE = "[A-Za-z0-9+/_.=-]"
+_ACCOUNT_NAMES = "user(?:_?name)?|login|uid|(?:account|app|client|key)_?s?id"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*+(?::[0-9]++)?"
 _SERVICES = r"amqps?|jdbc:[a-z]{2,12}|ldaps?|mongodb(?:\+srv)?|mysql|postgres(?:ql)?|rediss?|s3|s?ftp|smtps?|ssh"
 
@@ -56,7 +57,7 @@ RULES = (
     Rule(Detector("login", r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)", needs="://"), SECRET, is_strong=True),
     Rule(Detector("key", rf"(?i)(?:pwd|pass|passphrase|credentials?|key(?<!api_?key)){_IS}[^\s\"',;]{{6,}}+"), SECRET),
     Rule(Detector("opaque", "[A-Za-z0-9+/_-]{32,}+={0,2}", _looks_random), SECRET),
-    Rule(Detector("account", rf"(?i)(?:user(?:_?name)?|login|uid|(?:account|app|client|key)_?s?id){_IS}[\w.@-]{{3,}}+"), IDENTIFIER),
+    Rule(Detector("account", rf"(?i)(?:{_ACCOUNT_NAMES}){_IS}[\w.@-]{{3,}}+"), IDENTIFIER),
     Rule(Detector("session", "ASIA[A-Z0-9]{16,}+", needs="ASIA"), IDENTIFIER),
     Rule(Detector("host", rf"(?i)(?:host(?:_?name)?|server|endpoint|url){_IS}(?:[a-z]++://)?{_HOST}"), ENDPOINT),
     Rule(Detector("service", rf"(?:(?:{_SERVICES})://(?:[^\s/@]++@)?|https?://api\.){_HOST}", needs="://"), ENDPOINT),

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from marketgrain.llm.arrays import let
 from marketgrain.llm.spans import Detector
 
+_MAILBOX = "[A-Za-z0-9._%+-]"
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -38,7 +40,7 @@ def _is_phone(value: Column) -> Column:
 
 
 IDENTIFIERS = (
-    Detector("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", needs="@"),
+    Detector("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", needs="@"),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
     Detector("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
     Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, needs="+"),

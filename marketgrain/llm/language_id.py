@@ -67,7 +67,7 @@ def fit_languages(
     ``texts_per_language`` texts of each language, one language to a task.
     """
     supply_library(labelled.sparkSession)
-    rows = labelled.where(F.col("lang").isNotNull()).select("lang", "text", uniform(F.lit(seed), "doc_id").alias("draw"))
+    rows = labelled.where("lang IS NOT NULL").select("lang", "text", uniform(F.lit(seed), "doc_id").alias("draw"))
     most_languages = MAX_CENTROIDS // centroids_per_language
     sizes = dict(rows.groupBy("lang").count().take(most_languages + 1))
     if len(sizes) > most_languages:

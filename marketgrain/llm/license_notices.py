@@ -35,9 +35,13 @@ NOTICES = (
     Template("epl", "made available under the terms of the [Eclipse Public License]"),
     Template("gfdl", "under the terms of the [GNU Free Documentation License]"),
     Template("gpl-2.0", "licensed under the [GNU General Public License], [version 2]"),
-    Template("gpl-2.0", "[GNU General Public License] as published by the Free Software Foundation; either [version 2]"),
+    Template(
+        "gpl-2.0", "[GNU General Public License] as published by the Free Software Foundation; either [version 2]"
+    ),
     Template("gpl-3.0", "licensed under the [GNU General Public License], [version 3]"),
-    Template("gpl-3.0", "[GNU General Public License] as published by the Free Software Foundation, either [version 3]"),
+    Template(
+        "gpl-3.0", "[GNU General Public License] as published by the Free Software Foundation, either [version 3]"
+    ),
     Template(
         "isc",
         "[Permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee] "

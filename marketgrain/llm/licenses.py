@@ -94,7 +94,9 @@ def _postings(words: list[str], phrases: list[range], anchor: int, idf: Mapping[
             {"offset": at.start - anchor, "slack": 0 if anchor in at else slack, "words": words[at.start : at.stop]}
             for at in phrases
         ],
-        "postings": [{"offset": at - anchor, "word": word, "weight": idf[word] / total} for at, word in enumerate(words)],
+        "postings": [
+            {"offset": at - anchor, "word": word, "weight": idf[word] / total} for at, word in enumerate(words)
+        ],
     }
 
 

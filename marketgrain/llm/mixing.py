@@ -66,7 +66,7 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     at, so null, empty and long ones are treated like all others. Rows with the same ``doc_id`` and source, null
     included, draw the same number of copies. A source that ``rates`` lacks is dropped.
     """
-    prepare(documents.sparkSession)
+    spark = prepare(documents.sparkSession)
     tables = materialize(_distributions(rates), "distributions")
     rows = carry(documents, doc_id=F.col("doc_id"), origin=F.col("source"))
     drawn = rows.join(tables, F.col("origin").eqNullSafe(F.col("source")))
@@ -80,7 +80,7 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     batches = counted.withColumn("first", F.explode(firsts))
     if not rates.where(F.col("rate") > COPIES_PER_BATCH).isEmpty():
         # A tiny source with a large weight would otherwise be multiplied by the few tasks that read it.
-        batches = batches.repartition(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id", "first")
+        batches = batches.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id", "first")
     last = F.least(F.col("first") + COPIES_PER_BATCH, F.col("copies")) - 1
     copies = batches.select("row", "doc_id", F.explode(F.sequence("first", last)).alias("copy"))
     shuffle_key = F.xxhash64(F.lit(seed), F.lit("order"), "doc_id", "copy")

@@ -99,9 +99,10 @@ def _distinct_texts(exposed: DataFrame) -> DataFrame:
     """Each text once: its number of ``copies``, its ``entities``, and the ``rest`` with those blanked out."""
     texts = summarize(exposed, "text_key", copies=F.count("*"), text=F.first("text"), found=F.first("found"))
     # One number may be written with different spacing, and one address in different case.
-    entities = F.transform("found", lambda span: F.concat(span["kind"], F.translate(F.lower(span["value"]), " ()-", "")))
+    names = F.transform("found", lambda span: F.concat(span["kind"], F.translate(F.lower(span["value"]), " ()-", "")))
     rest = rewrite(F.col("text"), F.col("found"), lambda _, length: F.repeat(F.lit(" "), length))
-    return materialize(texts.select("text_key", "copies", F.array_distinct(entities).alias("entities"), rest.alias("rest")), "texts")
+    described = texts.select("text_key", "copies", F.array_distinct(names).alias("entities"), rest.alias("rest"))
+    return materialize(described, "texts")
 
 
 def _revealing_terms(
@@ -110,7 +111,8 @@ def _revealing_terms(
     """The ``(text_key, term)`` pairs in which the term discloses too much of one of the text's entities."""
     mentions = _supported_mentions(texts, min_support)
     their_texts = texts.join(mentions, "text_key", "left_semi")
-    uses = materialize(their_texts.select("text_key", "copies", F.explode(_terms(F.col("rest"), broader)).alias("term")), "uses")
+    each_term = F.explode(_terms(F.col("rest"), broader)).alias("term")
+    uses = materialize(their_texts.select("text_key", "copies", each_term), "uses")
     pairs = mentions.join(uses, "text_key")
     together = summarize(pairs, "footprint", "with_entity", "term", with_both=F.sum("copies"), support=F.count("*"))
     together = materialize(together.where(F.col("support") >= min_support), "co-occurrences")
@@ -133,9 +135,8 @@ def _supported_mentions(texts: DataFrame, min_support: int) -> DataFrame:
     one, so a long address list that was copied a few times does not pair every address with every term.
     """
     mentions = texts.select("text_key", "copies", F.explode("entities").alias("entity"))
-    entities = summarize(
-        mentions, "entity", with_entity=F.sum("copies"), support=F.count("*"), footprint=F.bit_xor(F.xxhash64("text_key"))
-    )
+    footprint = F.bit_xor(F.xxhash64("text_key"))
+    entities = summarize(mentions, "entity", with_entity=F.sum("copies"), support=F.count("*"), footprint=footprint)
     supported = materialize(entities.where(F.col("support") >= min_support), "entities")
     distinct = mentions.join(supported, "entity").select("text_key", "footprint", "with_entity").distinct()
     return materialize(distinct, "mentions")
@@ -150,4 +151,5 @@ def _term_spans(texts: DataFrame, revealing: DataFrame, broader: Mapping[str, st
     unsafe = revealing.select("text_key", F.col("term").alias("wider"), F.lit(True).alias("is_unsafe"))
     judged = hits.withColumn("wider", _broader_term(F.col("term"), broader)).join(unsafe, ["text_key", "wider"], "left")
     replacement = F.coalesce(F.when(F.col("is_unsafe").isNull(), F.col("wider")), F.lit(REMOVED))
-    return materialize(summarize(judged, "text_key", term_spans=F.collect_list(_span(F.col("word"), replacement))), "term-spans")
+    spans = summarize(judged, "text_key", term_spans=F.collect_list(_span(F.col("word"), replacement)))
+    return materialize(spans, "term-spans")

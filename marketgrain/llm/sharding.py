@@ -59,8 +59,8 @@ def _interleave(rows: DataFrame, shards: int, seed: int, key: Sequence[str]) ->
     ordered = _rank(ranked.select("row", "stratum", fraction.alias("at")), [], "stratum", blocks)
 
     shard = _quotient(F.col("rank") * shards, total)
-    first_of_shard = _quotient(shard * total + (shards - 1), shards)
-    return ordered.select("row", "block", shard.cast("int").alias("shard"), (F.col("rank") - first_of_shard).alias("slot"))
+    slot = F.col("rank") - _quotient(shard * total + (shards - 1), shards)
+    return ordered.select("row", "block", shard.cast("int").alias("shard"), slot.alias("slot"))
 
 
 def _rank(rows: DataFrame, group: list[str], tie_break: str, blocks: int) -> DataFrame:

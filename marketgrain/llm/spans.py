@@ -63,7 +63,8 @@ def rewrite(text: Column, spans: Column, replacement: Callable[[Column, Column],
 
 def describe(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")
 
 
 def _matches(text: Column, detector: Detector, order: int) -> Column:

@@ -21,7 +21,8 @@ def carry(frame: DataFrame, /, **inputs: Column) -> DataFrame:
 def release(carried: DataFrame, /, **results: Column) -> DataFrame:
     """Undo :func:`carry` and append ``results``, which replace any columns of the same names."""
     kept = [name for name in carried.schema["row"].dataType.names if name.lower() not in results]
-    return carried.select(*[F.col("row")[name].alias(name) for name in kept], *named(results))
+    # Within one projection, a lambda in a result would see an unpacked column before an input of the same name.
+    return carried.select("row", *named(results)).select(*[F.col("row")[name].alias(name) for name in kept], *results)
 
 
 def smallest_id_first() -> list[Column]:

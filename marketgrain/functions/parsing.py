@@ -18,6 +18,10 @@ _DATE_OR_TIME = r"^\s*(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)?\s*
 
 # A comma, then any quoted stretches (a doubled quote ends one and starts the next), then text up to the next comma.
 _FIELD = r',((?:"[^"]*+")*+[^,]*+)'
+_WHOLLY_QUOTED = r'\A(?:"[^"]*+")++\z'
+
+# Java reads "5d" and "5f" as 5, but in a delivery such a letter is a unit.
+_ENDS_IN_TYPE_LETTER = r"[\d.][dDfF]\s*$"
 
 
 def blank_missing(text: ColumnOrName) -> Column:
@@ -37,7 +41,9 @@ def parse_number(text: ColumnOrName, data_type: str) -> Column:
     if data_type in ("int", "bigint"):
         return F.regexp_replace(text, r"\.0+$", "").try_cast(data_type)
     number = as_column(text).try_cast(data_type)
-    return F.when(~F.isnan(number), number) if data_type == "double" else number
+    if data_type == "double":
+        return F.when(~as_column(text).rlike(_ENDS_IN_TYPE_LETTER), F.nanvl(number, F.lit(None)))
+    return number
 
 
 def parse_flag(text: ColumnOrName) -> Column:
@@ -68,9 +74,12 @@ def split_record(record: ColumnOrName) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The content of a CSV field: outer quotes removed and doubled quotes made single."""
+    """The content of a CSV field: outer quotes removed and doubled quotes made single.
+
+    A field that is not quoted as a whole, such as ``"x" and "y"``, is its own content.
+    """
     content = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), content).otherwise(field)
+    return F.when(field.startswith('"') & field.rlike(_WHOLLY_QUOTED), content).otherwise(field)
 
 
 def plain_notation(number: ColumnOrName) -> Column:

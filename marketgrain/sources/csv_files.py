@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 import csv
-import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from marketgrain.errors import MissingInputError
-from marketgrain.functions.parsing import parse_field, plain_notation, split_record, unquote
-from marketgrain.sources.csv_lines import assemble_records, has_unbalanced_line
+from marketgrain.functions.parsing import parse_field, plain_notation, unquote
+from marketgrain.sources.csv_lines import read_records
 from marketgrain.sources.csv_records import field_texts, with_fields
-from marketgrain.sources.files import has_file_over
 from marketgrain.sources.schemas import Schema, ddl
 
-MAX_BYTES_PER_TASK = 256 << 20
+MAX_RECORD_BYTES = 16 << 20
 
 _DIALECT = {
     "header": "true",
@@ -29,10 +26,6 @@ _READING = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
 
 # With a null token that no field holds, the reader tells a quoted empty text from an absent value.
 _UNUSED_NULL_TOKEN = "\ufffe"
-# Spark fills a column of this name with the text of a record that has too few or too many fields.
-_IRREGULAR_RECORD = "_corrupt_record"
-
-logger = logging.getLogger(__name__)
 
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:
@@ -46,28 +39,18 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, max_bytes_per_task: int = MAX_BYTES_PER_TASK) -> DataFrame:
-    """Read CSV from anywhere: a file, or a folder of files that share a header.
+def read_csv(spark: SparkSession, path: str, schema: Schema, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """Read CSV from anywhere: a file, or a folder of files that share a header. Large files are shared among tasks.
 
-    Columns are found by their header, in any order, and others are ignored. Absent and empty fields, missing-value
-    markers and unreadable numbers, times or flags become null. A record with too many fields fails the read, as its
-    values may have slipped. Files of more than ``max_bytes_per_task`` are shared among tasks.
+    Columns are found by their header, in any order, and others are ignored. Blank lines are skipped. Absent and empty
+    fields, missing-value markers and unreadable numbers, times or flags become null. The read fails on a record with
+    too many fields, as its values may have slipped, and on a quote that is not closed within ``max_record_bytes``.
     """
-    first_line = "".join(row.value for row in spark.read.text(path, lineSep="\n").take(1))
-    header = next(csv.reader([first_line]))
+    header_line = "".join(row.value for row in spark.read.text(path, lineSep="\n").take(1))
+    header = next(csv.reader([header_line]))
     if absent := [name for name in schema if name not in header]:
         raise MissingInputError(f"{path} lacks the columns: {', '.join(absent)}")
-
-    # Spark's multi-line reader cannot share a file, and where lines end in CRLF it also turns quoted CRLF into LF.
-    if not first_line.endswith("\r") and not has_file_over(spark, path, max_bytes_per_task):
-        fields = _read_fields(spark, path, header, multi_line=True)
-    elif not has_unbalanced_line(spark, path):
-        fields = _read_fields(spark, path, header, multi_line=False)
-    elif (records := assemble_records(spark, path)) is not None:
-        fields = _split_fields(records, path, header)
-    else:
-        logger.warning("%s has quotes inside unquoted fields, so each of its files is read by one task", path)
-        fields = _read_fields(spark, path, header, multi_line=True)
+    fields = _split_fields(read_records(spark, path, header_line, max_record_bytes), path, header)
     return fields.select([parse_field(name, data_type).alias(name) for name, data_type in schema.items()])
 
 
@@ -76,14 +59,6 @@ def read_exact_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).options(**_READING, nullValue=_UNUSED_NULL_TOKEN).csv(path)
 
 
-def _read_fields(spark: SparkSession, path: str, header: list[str], multi_line: bool) -> DataFrame:
-    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in (*header, _IRREGULAR_RECORD)]))
-    fields = reader.options(**_READING, columnPruning="false").csv(path, multiLine=multi_line)
-    # Spark refuses a scan of nothing but the irregular record's column, so the first field is mentioned as well.
-    fits = F.isnull(_IRREGULAR_RECORD) | (F.size(split_record(_IRREGULAR_RECORD)) <= len(header))
-    return fields.where(F.when(fits, True).otherwise(_too_many_fields(path, F.col(f"`{header[0]}`"))))
-
-
 def _split_fields(records: DataFrame, path: str, header: list[str]) -> DataFrame:
     is_header, same_header = F.col("is_header"), F.transform("fields", unquote) == F.lit(header)
     is_data = (

@@ -1,8 +1,10 @@
-"""Finding the records of a large CSV file in parallel, although quoted fields may hold line breaks.
+"""Finding the records of CSV files in parallel, although quoted fields may hold line breaks.
 
-Spark reads such a file in one task, because a line alone doesn't show whether it lies inside quotes. The number of
-quotes before it does: it is odd exactly then. So each block of the file counts its own quotes, a running sum over
-the blocks tells each how it starts, and the lines of a record are then put back together.
+A record ends at a line feed outside quotes, with or without a carriage return before it. A quote opens only at the
+start of a field; anywhere else it is ordinary text, and so is a lone carriage return.
+
+A line alone doesn't show whether it starts inside quotes. So each block of a file follows its lines under both
+assumptions, a pass over the blocks' summaries tells which one holds, and the lines of a record are then put together.
 """
 
 from __future__ import annotations
@@ -13,69 +15,128 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketgrain.errors import InputError
 from marketgrain.operators.aggregates import stack, summarize
 from marketgrain.sources.scratch import materialize
 
 # Whole fields, then a quote that opens a field and is not closed on this line.
-_OPENS_FIELD = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
-
+_LEAVES_OPEN = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
+# For a line that starts inside quotes: they close, but the field goes on.
+_CLOSES_MID_FIELD = r'\A[^"]*+"(?:"[^"]*+")*+(?![",]|\r?\z)'
 
-def has_unbalanced_line(spark: SparkSession, path: str) -> bool:
-    """Whether any line has an odd number of quotes. If none has, every line is a record."""
-    return not spark.read.text(path).where(_unbalanced("value") == 1).isEmpty()
+# In place of a record's first line: the record began in an earlier block.
+_BEGAN_EARLIER = -1
 
 
-def assemble_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The ``text`` of every record and whether it ``is_header``.
+def read_records(spark: SparkSession, path: str, header_line: str, max_record_bytes: int) -> DataFrame:
+    """The ``text`` of every record that is not blank, and whether it ``is_header``: the first of its file.
 
-    Returns ``None`` if a quote stands inside an unquoted field, since counting quotes then proves nothing.
+    Fails naming the record if a quote is never closed, or holds lines together that are evidently not one record:
+    more than ``max_record_bytes`` of them, or up to a quote in the middle of a later field.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
-        _unbalanced("value").alias("unbalanced"),
     )
-    lines = _with_quote_count(lines)
-
-    leaves_open, unbalanced = F.col("unbalanced_so_far") % 2 == 1, F.col("unbalanced") == 1
-    if not lines.where(leaves_open & unbalanced & ~F.col("text").rlike(_OPENS_FIELD)).isEmpty():
-        return None
-
-    joined = summarize(
-        lines.where(leaves_open | unbalanced),
+    text = F.col("text")
+    if _lines_are_records(lines, header_line):
+        records = lines.withColumn("is_header", text == header_line)
+    else:
+        records = _join_lines(_with_records(lines), max_record_bytes)
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.where(F.ltrim(text, F.lit(" \t\r")) != "").select(without_return.alias("text"), "is_header")
+
+
+def _ends_inside(starts_inside: bool) -> Column:
+    text = F.col("text")
+    from_outside = F.concat(F.lit('"'), text) if starts_inside else text
+    return F.when(text.contains('"'), from_outside.rlike(_LEAVES_OPEN)).otherwise(starts_inside)
+
+
+def _lines_are_records(lines: DataFrame, header_line: str) -> bool:
+    """Whether there is nothing to join, and the first lines of the files are just those that equal the header."""
+    is_header = F.col("text") == header_line
+    files = summarize(
+        lines,
         "file",
-        F.ceil(F.col("unbalanced_so_far") / 2).alias("record"),
-        text=F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "\n"),
-        is_header=F.bool_or("is_header"),
+        opens=F.bool_or(_ends_inside(False)),
+        headers=F.count_if(is_header),
+        is_headed=F.min_by(is_header, F.when(F.col("block") == 0, F.col("line"))),
+    )
+    return files.where("opens OR headers <> 1 OR NOT is_headed").isEmpty()
+
+
+def _with_records(lines: DataFrame) -> DataFrame:
+    """Give each line its ``record``, named after that record's first line, and whether it ``ends_inside`` quotes."""
+
+    @F.pandas_udf("record_0 long, inside_0 boolean, record_1 long, inside_1 boolean")
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A line's record and state if its block starts outside quotes (0), and if it starts inside (1)."""
+        current = None
+        for batch in batches:
+            rows = []
+            for block, line, *ends_inside in batch.itertuples(index=False, name=None):
+                if block != current:
+                    current, record_0, inside_0, record_1, inside_1 = block, line, False, _BEGAN_EARLIER, True
+                record_0, inside_0 = record_0 if inside_0 else line, ends_inside[inside_0]
+                record_1, inside_1 = record_1 if inside_1 else line, ends_inside[inside_1]
+                rows.append((record_0, inside_0, record_1, inside_1))
+            yield pd.DataFrame(rows)
+
+    steps = F.struct(F.xxhash64("file", "block"), "line", _ends_inside(False), _ends_inside(True))
+    # Spark may cut a file differently each time it plans a scan, so the blocks are fixed by writing them down.
+    lines = materialize(lines.withColumn("assumed", follow.asNondeterministic()(steps)), "csv-lines")
+    return lines.join(materialize(_block_starts(lines), "csv-blocks"), ["file", "block"]).select(
+        "file",
+        "block",
+        "line",
+        "text",
+        F.coalesce(_record_begun_here(), "open_record").alias("record"),
+        _actual("inside").alias("ends_inside"),
+        F.expr("block = 0 AND line = first_line").alias("is_header"),
     )
-    records = stack([lines.where(~leaves_open & ~unbalanced), joined])
-    return records.select(F.rtrim("text", F.lit("\r")).alias("text"), "is_header").where("text <> ''")
 
 
-def _with_quote_count(lines: DataFrame) -> DataFrame:
-    """Append ``is_header`` and ``unbalanced_so_far``, the unbalanced lines in the file up to and including this one.
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per block: whether it ``starts_inside`` quotes, and the ``open_record`` that it then continues."""
+    blocks = summarize(lines, "file", "block", first_line=F.min("line"), assumed=F.max_by("assumed", "line"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # A block keeps the state, flips it, or ends the same way however it starts, which settles all before it.
+    inside_0, inside_1 = F.col("assumed.inside_0"), F.col("assumed.inside_1")
+    blocks = blocks.withColumn("flips", F.count_if(inside_0 & ~inside_1).over(earlier))
+    settled = F.last(F.when(inside_0 == inside_1, inside_0.cast("int") + F.col("flips")), True).over(earlier)
+    blocks = blocks.withColumn("starts_inside", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 1)
+    return blocks.withColumn("open_record", F.last(_record_begun_here(), True).over(earlier)).drop("assumed")
 
-    The tasks that scan the lines count along, where a window would have to shuffle all the text.
-    """
 
-    @F.pandas_udf("bigint")
-    def running_sum(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        total = 0
-        for flags in batches:
-            yield flags.astype("int64").cumsum() + total
-            total += int(flags.sum())
+def _actual(field: str) -> Column:
+    return F.when(F.col("starts_inside"), F.col(f"assumed.{field}_1")).otherwise(F.col(f"assumed.{field}_0"))
+
+
+def _record_begun_here() -> Column:
+    return F.when(_actual("record") != _BEGAN_EARLIER, _actual("record"))
 
-    # Spark may cut a file differently each time it plans a scan, so the blocks are fixed by writing them down.
-    lines = materialize(lines.withColumn("in_task", running_sum.asNondeterministic()("unbalanced")), "csv-lines")
-    blocks = summarize(lines, "file", "block", own=F.sum("unbalanced"), counted=F.max("in_task"), first=F.min("line"))
-    in_file = F.sum("own").over(Window.partitionBy("file").orderBy("block"))
-    blocks = materialize(blocks.withColumn("shift", in_file - F.col("counted")), "csv-blocks")
-    return lines.join(blocks, ["file", "block"]).selectExpr(
-        *lines.columns, "in_task + shift AS unbalanced_so_far", "block = 0 AND line = first AS is_header"
-    )
 
+def _join_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    continues = F.col("record") != F.col("line")
+    is_part = continues | F.col("ends_inside")
+    checked = summarize(
+        lines.where(is_part),
+        "record",
+        is_broken=F.bool_and("ends_inside")
+        | F.bool_or(continues & F.col("text").rlike(_CLOSES_MID_FIELD))
+        | (F.sum(F.octet_length("text") + 1) > max_record_bytes),
+    )
+    if (broken := checked.where("is_broken").agg(F.min("record")).first()[0]) is not None:
+        file, start = lines.where(F.col("line") == broken).select("file", F.substring("text", 1, 80)).first()
+        raise InputError(f"{file} has an unclosed quote in the record starting {start!r}")
 
-def _unbalanced(line: str) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+    joined = summarize(
+        lines.where(is_part),
+        "record",
+        text=F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "\n"),
+        is_header=F.bool_or("is_header"),
+    )
+    return stack([lines.where(~is_part), joined])

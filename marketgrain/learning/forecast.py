@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +15,14 @@ from marketgrain.sources.scratch import materialize
 
 # With this many orders in its history, a state's own trend counts as much as the whole market's.
 CREDIBLE_ORDERS = 5_000
-MAX_GROWTH = 3.0
 
 
-def forecast_state_revenue(model: Model, month: str, history_days: int = 365) -> DataFrame:
+def forecast_state_revenue(model: Model, month: str, half_life_days: float = 180) -> DataFrame:
     """For each state with earlier sales, the revenue of ``month`` (``YYYY-MM``) as it was and as it was foreseen.
 
-    The forecast is the state's mean daily revenue over the preceding days, days without sales included, carried
-    forward along a least-squares line. A small state's line is mostly noise, so it leans on the market's.
+    The forecast carries the state's daily revenue forward along a weighted least-squares line. Every day since the
+    market's first sale takes part, with or without sales, and its weight halves every ``half_life_days``. A small
+    state's line is mostly noise, so it leans on the market's.
     """
     start, end = month_span(month)
     month_days = (end - start).days
@@ -29,35 +30,32 @@ def forecast_state_revenue(model: Model, month: str, history_days: int = 365) ->
     sales = delivered_sales(orders, model.items).join(model.customers.dropna(subset="customer_state"), "customer_id")
 
     age = F.datediff(F.lit(start), "purchase_date")
-    recent = F.when(age.between(1, history_days), F.col("revenue"))
+    weighted = F.when(age > 0, F.col("revenue") * F.pow(F.lit(0.5), age / half_life_days))
     states = summarize(
         sales,
         F.col("customer_state").alias("state"),
         actual_revenue=or_zero(money_total(F.when(age <= 0, F.col("revenue")))),
         oldest=F.max(age),
-        orders=F.count(recent),
-        total=or_zero(money_total(recent)),
-        aged_total=or_zero(money_total(recent * age)),
+        orders=F.count(weighted),
+        total=or_zero(F.sum(weighted)),
+        aged_total=or_zero(F.sum(weighted * age)),
     )
     states = materialize(states.where("oldest > 0"), "state-history")
-    market = summarize(states, oldest=F.max("oldest"), total=F.sum("total"), aged_total=F.sum("aged_total"))
+    market = summarize(states, oldest=F.max("oldest"), age=ratio(F.sum("aged_total"), F.sum("total"))).first()
 
-    days = F.least("market.oldest", F.lit(history_days)).cast("double")
-    own_growth = _growth(ratio("aged_total", "total"), days, month_days)
-    market_growth = _growth(ratio("market.aged_total", "market.total"), days, month_days)
-    credibility = F.col("orders") / (F.col("orders") + CREDIBLE_ORDERS)
-    growth = credibility * own_growth + (1 - credibility) * market_growth
-    forecast = F.greatest(F.col("total") / days * growth * month_days, F.lit(0.0))
-    with_market = states.withColumn("market", market.select(F.struct("*")).scalar())
-    return with_market.select("state", "actual_revenue", forecast.alias("forecast_revenue"))
+    ages = np.arange(1, (market.oldest or 1) + 1)
+    weights = 0.5 ** (ages / half_life_days)
+    mean_age = float(np.average(ages, weights=weights))
+    variance = float(np.average((ages - mean_age) ** 2, weights=weights))
 
+    def growth(revenue_age: Column) -> Column:
+        """The line in the middle of the coming month, as a multiple of the mean.
 
-def _growth(mean_age: Column, days: Column, month_days: int) -> Column:
-    """A daily series' least-squares line in the middle of the coming month, as a multiple of the series' mean.
+        Its slope depends only on how much younger the revenue is than the days, so days without sales need no rows.
+        """
+        return 1 + or_zero(ratio(mean_age - revenue_age, F.lit(variance))) * (mean_age + (month_days - 1) / 2)
 
-    The line's slope depends only on how much younger the revenue is on average than the days themselves, so days
-    without sales need no rows.
-    """
-    relative_slope = ratio((days + 1) / 2 - mean_age, (days * days - 1) / 12)
-    growth = 1 + or_zero(relative_slope) * (days + month_days) / 2
-    return F.least(F.greatest(growth, F.lit(0.0)), F.lit(MAX_GROWTH))
+    credibility = F.col("orders") / (F.col("orders") + CREDIBLE_ORDERS)
+    blended = credibility * growth(ratio("aged_total", "total")) + (1 - credibility) * growth(F.lit(market.age))
+    forecast = F.greatest(F.col("total") / float(weights.sum()) * blended * month_days, F.lit(0.0))
+    return states.select("state", "actual_revenue", forecast.alias("forecast_revenue"))

@@ -31,21 +31,13 @@ def exact_medians(
     """
     doubles = [F.nanvl(F.col(name).cast("double"), F.lit(None)) for name in columns.values()]
     rows = frame.where(F.col(key).isNotNull()).select(F.col(key).alias("group"), F.array(*doubles).alias("values"))
-
-    if frame.count() <= max_candidates:
-        middles = _middle_bucket(_one_value_per_row(rows.repartition("group")), F.col("value"))
-    else:
-        middles = _close_in(_one_value_per_row(rows), max_candidates)
+    middles = _close_in(rows.select("group", F.posexplode("values").alias("axis", "value")), max_candidates)
 
     median = (F.col("low") + F.col("high")) / 2
     medians = {name: F.max(F.when(F.col("axis") == axis, median)) for axis, name in enumerate(columns)}
     return summarize(middles, "group", **medians).withColumnRenamed("group", key)
 
 
-def _one_value_per_row(rows: DataFrame) -> DataFrame:
-    return rows.select("group", F.posexplode("values").alias("axis", "value"))
-
-
 def _close_in(values: DataFrame, max_candidates: int) -> DataFrame:
     """Narrow every series down to its middle values, with one scan of ``values`` per step."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")

@@ -17,9 +17,13 @@ from marketgrain.sources.inputs import Sources
 TIMELINE_RULES = {
     "approved_before_purchase": "order_approved_at < order_purchase_timestamp",
     "handed_over_before_purchase": "order_delivered_carrier_date < order_purchase_timestamp",
+    "handed_over_before_approval": "order_delivered_carrier_date < order_approved_at",
+    "arrived_before_approval": "order_delivered_customer_date < order_approved_at",
     "arrived_before_purchase": "order_delivered_customer_date < order_purchase_timestamp",
     "arrived_before_handover": "order_delivered_customer_date < order_delivered_carrier_date",
     "arrived_but_not_delivered": f"order_delivered_customer_date IS NOT NULL AND NOT order_status <=> '{DELIVERED}'",
+    "delivered_without_approval": f"order_status = '{DELIVERED}' AND order_approved_at IS NULL",
+    "delivered_without_handover": f"order_status = '{DELIVERED}' AND order_delivered_carrier_date IS NULL",
     "delivered_without_arrival": f"order_status = '{DELIVERED}' AND order_delivered_customer_date IS NULL",
     "delivered_without_estimate": f"order_status = '{DELIVERED}' AND order_estimated_delivery_date IS NULL",
     "no_purchase_time": "order_purchase_timestamp IS NULL",

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgrain.operators.aggregates import stack_labelled, summarize
+from marketgrain.operators.joins import lookup
+from marketgrain.operators.keys import rows_per_key
+from marketgrain.session import concurrently
+from marketgrain.sources.scratch import materialize
 
 AUDIT_SCHEMA = {
     "table_name": "string",
@@ -23,21 +27,34 @@ NO_TIME = "NaT"
 
 
 def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named table, from a single scan of each.
+    """One row per named table, from two scans of each.
 
-    Equal rows are collapsed with a count, which the duplicates need anyway; all other figures are weighted by it.
+    The first shuffles only a hash per row. The second takes all figures as it reads, and compares whole rows just
+    where a hash repeats, so the count of duplicates is exact.
     """
-    return stack_labelled({name: _audit_table(table) for name, table in tables.items()}, "table_name")
+    spark = next(iter(tables.values())).sparkSession
+    return stack_labelled(concurrently(spark, lambda name: _audit_table(tables[name]), tables), "table_name")
 
 
 def _audit_table(table: DataFrame) -> DataFrame:
-    missing = {name: f"sum(if({_is_missing(name, data_type)}, _copies, 0))" for name, data_type in table.dtypes}
+    hashed = table.withColumn("_hash", F.xxhash64(*table.columns))
+    repeated = materialize(rows_per_key(hashed.select("_hash")).where("rows > 1").drop("rows"), "repeated-hashes")
+    flagged = lookup(hashed, repeated.withColumn("_may_repeat", F.lit(True)), "_hash")
+
     times = [name for name, data_type in table.dtypes if data_type.startswith("timestamp")]
+    groups = summarize(
+        flagged,
+        F.when(F.col("_may_repeat"), F.struct(*table.columns)).alias("suspect"),
+        rows=F.count("*"),
+        **{f"missing {name}": F.expr(f"count_if({_is_missing(name, data_type)})") for name, data_type in table.dtypes},
+        **{f"{extreme} {name}": F.expr(f"{extreme}(`{name}`)") for name in times for extreme in ("min", "max")},
+    )
+    missing = {name: f"sum(`missing {name}`)" for name in table.columns}
     return summarize(
-        summarize(table, *table.columns, _copies=F.count("*")),
-        row_count=F.expr("coalesce(sum(_copies), 0)"),
+        groups,
+        row_count=F.expr("coalesce(sum(rows), 0)"),
         column_count=F.lit(len(table.columns)),
-        duplicate_full_rows=F.expr("coalesce(sum(_copies - 1), 0)"),
+        duplicate_full_rows=F.expr("coalesce(sum(if(suspect IS NULL, 0, rows - 1)), 0)"),
         missing_cells=F.expr(f"coalesce({' + '.join(missing.values())}, 0)"),
         missing_by_column=_listing([f"'{name}=' || nullif({count}, 0)" for name, count in missing.items()]),
         date_ranges=_listing([f"'{name}: ' || {_end('min', name)} || ' to ' || {_end('max', name)}" for name in times]),
@@ -49,7 +66,7 @@ def _is_missing(name: str, data_type: str) -> str:
 
 
 def _end(extreme: str, name: str) -> str:
-    return f"coalesce(substring_index(string({extreme}(`{name}`)), '.', 1), '{NO_TIME}')"
+    return f"coalesce(substring_index(string({extreme}(`{extreme} {name}`)), '.', 1), '{NO_TIME}')"
 
 
 def _listing(entries: list[str]) -> Column:

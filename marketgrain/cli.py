@@ -3,36 +3,43 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from marketgrain.dashboard.interactive import dashboard
+from marketgrain.dashboard.interactive import dashboard, experience_panels, published_dashboard
 from marketgrain.dashboard.offline import export_json
-from marketgrain.dashboard.scope import Filters
+from marketgrain.dashboard.scope import Filters, Scope
 from marketgrain.errors import InputError
 from marketgrain.measures.conditions import Between, Condition
 from marketgrain.measures.definitions import MEASURES
 from marketgrain.measures.evaluation import evaluate
+from marketgrain.measures.publishing import Slicers, publish_pages
 from marketgrain.model.star import Model
 from marketgrain.model.store import StoredModel
 from marketgrain.model.warehouse import read_from_catalog, save_to_catalog
 from marketgrain.plans.build import build_model, row_counts
-from marketgrain.plans.order_updates import CurrentOrders, received_since, refresh_monthly_sales
+from marketgrain.plans.order_updates import CurrentOrders, received_since
 from marketgrain.plans.refresh import STAGES, OutputFolder, full_refresh
+from marketgrain.plans.report_updates import refresh_monthly_sales, refresh_sales_reports
 from marketgrain.plans.statements import ModelSql
+from marketgrain.plans.status_history import StatusHistory
 from marketgrain.quality.findings import AUDIT, CHECKS, write_audit, write_checks
 from marketgrain.reports.published import PublishedReports, leaderboards, publish_reports
 from marketgrain.session import create_session
 from marketgrain.sources.csv_files import write_csv
 from marketgrain.sources.csv_records import load_records
-from marketgrain.sources.inputs import FORMATS, SourceFolder
-from marketgrain.sources.schemas import SOURCE_SCHEMAS
+from marketgrain.sources.deliveries import LOAD_REPORT, ingest_delivery
+from marketgrain.sources.inputs import FORMATS, SourceFolder, Sources
+from marketgrain.sources.schemas import RECORD_FEEDS, SOURCE_SCHEMAS
+from marketgrain.sources.table_sets import TableSet
 from marketgrain.streaming.feeds import read_feed
 from marketgrain.streaming.orders import DailyOrderChanges, LiveOrderStatus
 from marketgrain.streaming.reviews import LateDeliveryComplaints, LiveReviewsByOrder
@@ -98,7 +105,21 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> Results:
 
 def _load_records(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Parse one source's raw CSV records into a typed table, and list the rejected ones."""
-    return {"rejected": load_records(_source(args).read(spark, "csv_records"), args.name, args.target).rejected}
+    records = _source(args).read(spark, RECORD_FEEDS[args.name])
+    return {"rejected": load_records(records, args.name, args.target).rejected}
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Load the raw CSV records of all nine sources, and account for every value."""
+    return {LOAD_REPORT: ingest_delivery(Sources.from_folder(spark, _source(args)), args.target)}
+
+
+def _locate(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Print where the current version of each table of a model, report, page or delivery folder lies."""
+    tables = TableSet(spark, args.folder)
+    for name in sorted(tables.entries):
+        print(f"{name}\t{tables.path(name)}")
+    return {}
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> Results:
@@ -119,8 +140,23 @@ def _leaderboards(spark: SparkSession, args: argparse.Namespace) -> Results:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Compute the dashboard's panels for a choice of filters."""
-    filters = Filters(args.first_month, args.last_month, args.statuses, args.states, args.categories)
-    return {"panels": dashboard(spark, args.model, args.reports, filters)}
+    return {"panels": dashboard(spark, args.model, args.reports, _filters(args))}
+
+
+def _experience(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Compute the dashboard's delivery, review and top-product panels for a choice of filters."""
+    return {"panels": experience_panels(Scope(_model(spark, args), _filters(args)))}
+
+
+def _published_dashboard(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Show every panel of the hosted dashboard from the published reports."""
+    return {"panels": published_dashboard(spark, args.reports)}
+
+
+def _pages(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Write the four pages of the management report for a choice of slicers."""
+    slicers = Slicers(**{field.name: getattr(args, field.name) for field in fields(Slicers)})
+    return publish_pages(_model(spark, args), args.target, slicers)
 
 
 def _measures(spark: SparkSession, args: argparse.Namespace) -> Results:
@@ -153,6 +189,21 @@ def _refresh_months(spark: SparkSession, args: argparse.Namespace) -> Results:
     return {"monthly_sales": refresh_monthly_sales(StoredModel(spark, args.model), updates, args.reports, args.since)}
 
 
+def _refresh_sales(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Recompute the published category, state and product sales for the groups that order updates touch."""
+    updates = _source(args).read(spark, "order_updates")
+    reports = refresh_sales_reports(StoredModel(spark, args.model), updates, args.reports, args.since)
+    return {"reports": reports.control_totals()}
+
+
+def _status_history(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Merge order updates into the history of status periods, and show it, or the statuses at one time."""
+    source, history = _source(args), StatusHistory(spark, args.target)
+    history.initialize(source.read(spark, "orders"))
+    history.merge(received_since(source.read(spark, "order_updates"), args.since))
+    return {"periods": history.as_of(args.as_of) if args.as_of else history.read()}
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Keep a live table current from the Parquet files that land in the folders of its inputs."""
     kind, followed, at_rest = STREAMS[args.name]
@@ -182,6 +233,10 @@ def _model(spark: SparkSession, args: argparse.Namespace) -> Model:
     return CurrentOrders(spark, args.current_orders).applied_to(model) if args.current_orders else model
 
 
+def _filters(args: argparse.Namespace) -> Filters:
+    return Filters(args.first_month, args.last_month, args.statuses, args.states, args.categories)
+
+
 def _source(args: argparse.Namespace) -> SourceFolder:
     return SourceFolder(args.source, args.format, dict(args.file))
 
@@ -217,7 +272,7 @@ def _parser() -> argparse.ArgumentParser:
         if "source" in locations:
             sub.add_argument("--format", choices=FORMATS, default="parquet", help="format of the sources")
             sub.add_argument("--file", type=_assignment, action="append", default=[], metavar="SOURCE=FILE_NAME")
-        if command in (_publish, _export_json, _measures):
+        if command in (_publish, _export_json, _measures, _experience, _pages):
             sub.add_argument("--catalog", action="store_true", help="the model is the catalog database of that name")
             sub.add_argument("--current-orders", metavar="FOLDER", help="use the orders that merge-updates keeps there")
         sub.add_argument("--master", help="Spark master, unless spark-submit supplies it")
@@ -238,16 +293,27 @@ def _parser() -> argparse.ArgumentParser:
 
     add("audit", _audit, "source", "target")
     add("load-records", _load_records, "source", "target").add_argument("name", choices=SOURCE_SCHEMAS)
+    add("ingest", _ingest, "source", "target")
+    add("locate", _locate).add_argument("folder")
     add("publish", _publish, "model", "reports")
     add("export-json", _export_json, "model", "reports", "target")
     add("leaderboards", _leaderboards, "reports")
-
-    sub = add("dashboard", _dashboard, "model", "reports")
-    sub.add_argument("--first-month", metavar="YYYY-MM")
-    sub.add_argument("--last-month", metavar="YYYY-MM")
-    sub.add_argument("--statuses", nargs="*")
-    sub.add_argument("--states", nargs="*", default=())
-    sub.add_argument("--categories", nargs="*", default=())
+    add("published-dashboard", _published_dashboard, "reports")
+
+    for sub in (add("dashboard", _dashboard, "model", "reports"), add("experience", _experience, "model")):
+        sub.add_argument("--first-month", metavar="YYYY-MM")
+        sub.add_argument("--last-month", metavar="YYYY-MM")
+        sub.add_argument("--statuses", nargs="*")
+        sub.add_argument("--states", nargs="*", default=())
+        sub.add_argument("--categories", nargs="*", default=())
+
+    sub = add("pages", _pages, "model", "target")
+    for option in ("--first-day", "--last-day"):
+        sub.add_argument(option, type=dt.date.fromisoformat, metavar="YYYY-MM-DD")
+    for option in ("--statuses", "--states", "--categories"):
+        sub.add_argument(option, nargs="+", default=())
+    for option in ("--lowest-score", "--highest-score"):
+        sub.add_argument(option, type=float, metavar="SCORE")
 
     sub = add("measures", _measures, "model")
     sub.add_argument("--measures", nargs="+", choices=MEASURES, default=MEASURES, metavar="MEASURE")
@@ -263,8 +329,11 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (
         add("merge-updates", _merge_updates, "source", "model", "target"),
         add("refresh-months", _refresh_months, "source", "model", "reports"),
+        add("refresh-sales", _refresh_sales, "source", "model", "reports"),
+        history := add("status-history", _status_history, "source", "target"),
     ):
         sub.add_argument("--since", metavar="TIME", help="updates received before this were applied already")
+    history.add_argument("--as-of", metavar="TIME", help="show only the period that each order was in at this time")
 
     sub = add("stream", _stream, "source", "target")
     sub.add_argument("name", choices=STREAMS)

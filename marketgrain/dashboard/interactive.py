@@ -1,4 +1,4 @@
-"""The whole interactive dashboard in one table of ``panel``, ``label`` and ``value``."""
+"""Whole dashboards, each in one table with a row per ``panel`` and ``label``."""
 
 from __future__ import annotations
 
@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 
 from marketgrain.dashboard import panels
 from marketgrain.dashboard.scope import Filters, Scope
+from marketgrain.functions.numbers import round_half_away
 from marketgrain.model.store import StoredModel
-from marketgrain.operators.aggregates import one_row_each, stack
+from marketgrain.operators.aggregates import one_row_each, stack, stack_labelled, summarize
+from marketgrain.operators.ranking import ranked
 from marketgrain.reports.published import DASHBOARD_REPORTS, PublishedReports
 
-DASHBOARD_TABLES = ("dim_customers", "fact_orders", "fact_order_items", "fact_payments", "fact_reviews")
+EXPERIENCE_TABLES = ("dim_customers", "fact_orders", "fact_order_items", "fact_reviews")
+DASHBOARD_TABLES = (*EXPERIENCE_TABLES, "fact_payments")
 """The model tables that the dashboard reads."""
 
+_EXPERIENCE_FIGURES = "revenue lines orders reviewed_orders avg_delivery_days late_rate avg_review_score".split()
+
 logger = logging.getLogger(__name__)
 
 
@@ -44,26 +49,70 @@ def filtered_panels(scope: Scope) -> DataFrame:
     )
 
 
+def experience_panels(scope: Scope, top_products: int = 15) -> DataFrame:
+    """The delivery, review and top-product panels of one scope. A column that a panel does not show is null."""
+    scope = scope.pinned()
+    deliveries = panels.delivery_reviews(scope).selectExpr(
+        "order_id AS label",
+        "delivery_days AS avg_delivery_days",
+        "double(delivery_late) AS late_rate",
+        "avg_review_score",
+    )
+    tables = {
+        "kpi": panels.experience_kpis(scope).withColumn("label", F.lit("all")),
+        "top_products": panels.top_products(scope, top_products).withColumnRenamed("product_id", "label"),
+        "categories": panels.category_experience(scope).withColumnRenamed("category_english", "label"),
+        "deliveries": deliveries,
+    }
+    return stack_labelled(tables, "panel").select("panel", "label", *_EXPERIENCE_FIGURES)
+
+
 def published_panels(reports: PublishedReports) -> DataFrame:
-    """The same panels from published reports. They know no buyer total, and count scores per order."""
+    """The panels of :func:`filtered_panels` from published reports, and the two on deliveries that those offer.
+
+    The reports know no buyer total, so that card is null, and they count scores per order.
+    """
     cards = {
         "revenue": "product_revenue",
         "orders": "delivered_orders",
+        "customers": "customers",
         "aov": "average_order_value",
         "review": "average_order_review",
         "delivery_days": "average_delivery_days",
         "late_rate": "late_delivery_rate",
     }
-    return stack(
-        [
-            _cards(reports.dashboard_metrics, cards),
-            _series(reports.monthly_sales, "month", monthly_revenue="product_revenue", monthly_orders="orders"),
-            _series(reports.category_sales, "category", category_revenue="product_revenue"),
-            _series(reports.state_sales, "state", state_revenue="product_revenue"),
-            _series(reports.review_distribution, "review_score", review_scores="orders"),
-            _series(reports.payment_methods, "payment_type", payments="recorded_payment_value"),
-        ]
-    )
+    metrics = reports.dashboard_metrics.fillna(0, subset=["product_revenue", "average_order_value"])
+    charts = _published_charts(reports).where("panel <> 'top_products'").drop("orders").dropna()
+    return stack([_cards(metrics.withColumn("customers", F.lit(None)), cards), charts])
+
+
+def published_dashboard(spark: SparkSession, report_dir: str, longest_ranking: int = 15) -> DataFrame:
+    """Every panel of the hosted dashboard from the published reports alone. Null labels and values keep their rows."""
+    reports = PublishedReports(spark, report_dir, DASHBOARD_REPORTS)
+    cards = _cards(reports.dashboard_metrics, {name: name for name in reports.dashboard_metrics.columns})
+    return stack([cards, _published_charts(reports, longest_ranking)])
+
+
+def _published_charts(reports: PublishedReports, longest_ranking: int | None = None) -> DataFrame:
+    def chart(report: DataFrame, value: str, *more: str) -> DataFrame:
+        return report.select(F.col(report.columns[0]).alias("label"), F.col(value).cast("double").alias("value"), *more)
+
+    score = F.regexp_replace(round_half_away("review_score").cast("string"), r"\.0$", "")
+    scores = summarize(reports.review_distribution, score.alias("score"), orders=F.sum("orders"))
+    charts = {
+        "monthly_revenue": chart(reports.monthly_sales, "product_revenue"),
+        "monthly_orders": chart(reports.monthly_sales, "orders"),
+        "category_revenue": chart(reports.category_sales, "product_revenue", "orders"),
+        "state_revenue": chart(reports.state_sales, "product_revenue"),
+        "top_products": chart(reports.top_products, "product_revenue", "orders"),
+        "payments": chart(reports.payment_methods, "recorded_payment_value"),
+        "review_scores": chart(scores, "orders"),
+        "delivery_review": chart(reports.delivery_review, "avg_review_score", "orders"),
+        "category_delivery": chart(reports.category_delivery, "avg_delivery_days", "orders"),
+    }
+    for ranking in ("state_revenue", "top_products"):
+        charts[ranking] = ranked(charts[ranking], "value", "label", longest_ranking)
+    return stack_labelled(charts, "panel")
 
 
 def _cards(row: DataFrame, columns: Mapping[str, str]) -> DataFrame:

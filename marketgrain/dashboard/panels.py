@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from marketgrain.dashboard.scope import Scope
 from marketgrain.functions.numbers import money_total, or_zero, ratio
-from marketgrain.model.facts import is_dated_delivery
+from marketgrain.model.facts import fact_reviews_by_order, is_dated_delivery
 from marketgrain.operators.aggregates import summarize
-from marketgrain.operators.joins import join_at_grain
+from marketgrain.operators.joins import join_at_grain, lookup
 from marketgrain.operators.ranking import ranked
-from marketgrain.reports.delivery import category_deliveries, delivery_figures
+from marketgrain.reports.delivery import delivery_figures
 
 
 def kpis(scope: Scope) -> DataFrame:
@@ -52,7 +52,7 @@ def state_sales(scope: Scope, limit: int | None = None) -> DataFrame:
 def experience_kpis(scope: Scope) -> DataFrame:
     """One row: mean score, mean delivery time and late share. Here every review record weighs the same."""
     scores = {"score_total": F.sum("review_score"), "scores": F.count("review_score")}
-    orders = join_at_grain(scope.orders, scope.model.fact_reviews, "order_id", **scores)
+    orders = join_at_grain(scope.orders, scope.narrow(scope.model.fact_reviews), "order_id", **scores)
     dated = {name: F.when(is_dated_delivery(), F.col(name)) for name in ("delivery_days", "delivery_late")}
     return summarize(
         orders.withColumns(dated), avg_review_score=ratio(F.sum("score_total"), F.sum("scores")), **delivery_figures()
@@ -61,14 +61,17 @@ def experience_kpis(scope: Scope) -> DataFrame:
 
 def delivery_reviews(scope: Scope) -> DataFrame:
     """One point per reviewed dated delivery: its duration, late flag and mean score."""
-    reviewed = scope.orders.where(is_dated_delivery()).join(scope.model.fact_reviews_by_order, "order_id")
+    reviewed = scope.orders.where(is_dated_delivery()).join(_order_scores(scope), "order_id")
     return reviewed.select("order_id", "delivery_days", "delivery_late", "avg_review_score")
 
 
 def delivery_review_grid(scope: Scope) -> DataFrame:
-    """The points of :func:`delivery_reviews` counted per whole day and score, so that any number can be drawn."""
+    """The points of :func:`delivery_reviews` counted per whole day and score, so that any number can be drawn.
+
+    Deliveries whose reviews give no score are counted under a null score.
+    """
     return summarize(
-        delivery_reviews(scope).where("avg_review_score IS NOT NULL"),
+        delivery_reviews(scope),
         F.floor("delivery_days").cast("int").alias("delivery_day"),
         F.round("avg_review_score").cast("int").alias("score"),
         "delivery_late",
@@ -78,9 +81,9 @@ def delivery_review_grid(scope: Scope) -> DataFrame:
 
 def category_experience(scope: Scope) -> DataFrame:
     """Duration and order score of dated deliveries by category, slowest first."""
-    lines = scope.lines(with_category=True).where("category_english IS NOT NULL")
+    deliveries = lookup(scope.orders.where(is_dated_delivery()), _order_scores(scope), "order_id")
     totals = summarize(
-        category_deliveries(scope.model, scope.orders, lines),
+        scope.item_totals("category_english").join(deliveries, "order_id"),
         "category_english",
         avg_delivery_days=F.avg("delivery_days"),
         orders=F.count("*"),
@@ -122,6 +125,10 @@ def payments(scope: Scope) -> DataFrame:
     )
 
 
+def _order_scores(scope: Scope) -> DataFrame:
+    return fact_reviews_by_order(scope.narrow(scope.model.fact_reviews))
+
+
 def _revenue() -> Column:
     return or_zero(money_total("revenue"))
 

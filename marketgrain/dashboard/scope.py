@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketgrain.functions.numbers import or_zero
 from marketgrain.functions.times import month_span, wall_clock
 from marketgrain.model.facts import DELIVERED, is_delivered
+from marketgrain.model.grains import item_totals
 from marketgrain.model.star import Model
 from marketgrain.operators.aggregates import stack_labelled, summarize
 from marketgrain.operators.joins import join_at_grain
@@ -52,11 +53,15 @@ class Scope:
     """What a choice of filters leaves of a model. An order in scope always has a purchase time and a customer row.
 
     Categories narrow both ways: only their item lines stay, and only the orders that have such a line.
+
+    Items, payments and reviews are cut down to the filtered orders before anything else is done with them. Spark
+    broadcasts a small scope, so the other rows are never shuffled, and splits the join where one order is huge.
     """
 
     def __init__(self, model: Model, filters: Filters = Filters()) -> None:
-        self.model = model
+        self._whole_model = model
         self.filters = filters
+        self.model = model.for_months(lambda month: month.between(filters.first_month or "", filters.last_month or "~"))
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -72,31 +77,41 @@ class Scope:
         return joined.fillna(0, subset=["item_lines"])
 
     def lines(self, with_category: bool = False) -> DataFrame:
-        """The item rows that pass the category filter, of whatever order."""
+        """The item rows in scope."""
+        items = self.model.fact_order_items if with_category or self.filters.categories else self.model.items
         if self.filters.categories:
-            return self.model.fact_order_items.where(F.col("category_english").isin(*self.filters.categories))
-        return self.model.fact_order_items if with_category else self.model.items
+            items = items.where(F.col("category_english").isin(*self.filters.categories))
+        return self.narrow(items)
+
+    def narrow(self, records: DataFrame) -> DataFrame:
+        """The rows of a fact whose order passes every filter but the one on categories."""
+        return records.join(self._candidates, "order_id", "left_semi")
 
     def item_totals(self, by: str) -> DataFrame:
         """The ``revenue`` and ``lines`` in scope per order and non-null value of an item column."""
         lines = self.lines(with_category=by == "category_english").where(F.col(by).isNotNull())
-        totals = summarize(lines, "order_id", by, revenue=F.sum("price"), lines=F.count("*"))
-        return totals.join(self._candidates, "order_id", "left_semi")
+        return summarize(lines, "order_id", by, **item_totals())
 
     def record_totals(self, records: DataFrame, by: str, /, **totals: Column) -> DataFrame:
-        """The ``totals`` of payments or reviews per order in scope and non-null value of one of their columns."""
-        per_order = summarize(records.where(F.col(by).isNotNull()), "order_id", by, **totals)
-        return per_order.join(self.orders, "order_id", "left_semi")
+        """The ``totals`` of payments or reviews in scope, in one or more rows per non-null value of a column."""
+        records = self.narrow(records.where(F.col(by).isNotNull()))
+        if not self.filters.categories:
+            return summarize(records, by, **totals)
+        return summarize(records, "order_id", by, **totals).join(self.orders, "order_id", "left_semi")
 
     def pinned(self) -> Scope:
         """The same scope with its orders computed once, for callers that draw several results from it."""
-        scope = Scope(self.model, self.filters)
+        scope = Scope(self._whole_model, self.filters)
         scope.order_totals = materialize(self.order_totals, "scope")
         scope.orders = scope._candidates = scope.order_totals.select(*_ORDER_COLUMNS)
         return scope
 
     @cached_property
     def _candidates(self) -> DataFrame:
+        """Written down, since Spark shuffles both sides of a join unless it knows beforehand that one is small."""
+        return materialize(self.filtered_orders(), "scope")
+
+    def filtered_orders(self) -> DataFrame:
         """The orders that pass every filter but the one on categories."""
         customers = self.model.customers
         if self.filters.states:
@@ -117,7 +132,7 @@ class Scope:
     def _in_statuses(self) -> Column:
         if self.filters.statuses is not None:
             return F.col("order_status").isin(*self.filters.statuses)
-        return is_delivered() if _has_deliveries(self.model) else F.col("order_status").isNotNull()
+        return is_delivered() if _has_deliveries(self._whole_model) else F.col("order_status").isNotNull()
 
 
 def filter_options(model: Model) -> DataFrame:

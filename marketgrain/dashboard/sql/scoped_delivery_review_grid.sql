@@ -4,5 +4,4 @@ SELECT
     delivery_late,
     count(*) AS orders
 FROM {dashboard/scoped_delivery_reviews}
-WHERE avg_review_score IS NOT NULL
 GROUP BY ALL

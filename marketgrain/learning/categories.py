@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgrain.functions.numbers import or_zero
 from marketgrain.operators.aggregates import summarize
+from marketgrain.operators.joins import block_grid
 from marketgrain.sources.scratch import materialize
 
 CATEGORY = "product_category_name"
@@ -24,14 +25,14 @@ PRIOR_MEAN_PRODUCTS = 0.2
 PRIOR_VARIANCE = 0.2
 PRIOR_VARIANCE_PRODUCTS = 8.0
 
-MAX_CATEGORIES_PER_PASS = 1_000
+CATEGORIES_PER_BLOCK = 256
+PRODUCTS_PER_BLOCK = 20_000
 
 
-def suggest_product_category(products: DataFrame, max_per_pass: int = MAX_CATEGORIES_PER_PASS) -> DataFrame:
+def suggest_product_category(products: DataFrame, categories_per_block: int = CATEGORIES_PER_BLOCK) -> DataFrame:
     """Each product with the category that fits it best. Sizes that are null or not positive are left out of the fit.
 
-    The tasks are sent the totals of at most ``max_per_pass`` categories. If there are more, they are tried in several
-    passes, each of which keeps the best so far.
+    A task scores a block of products against a block of categories, so there may be any number of either.
     """
     scored = _standardized(products)
     totals = summarize(
@@ -44,14 +45,12 @@ def suggest_product_category(products: DataFrame, max_per_pass: int = MAX_CATEGO
     )
     totals = materialize(totals, "category-totals")
 
-    scored = scored.withColumn("best", F.lit(None).cast("struct<score: double, category: string>"))
-    for offset in range(0, totals.count(), max_per_pass):
-        if offset:
-            scored = materialize(scored, "category-search")
-        candidates = totals.orderBy(CATEGORY).offset(offset).limit(max_per_pass).collect()
-        scored = scored.withColumn("best", F.greatest("best", _best_of(candidates)))
-    suggestion = F.when(F.col("best.score") > -np.inf, F.col("best.category"))
-    return scored.select("product_id", CATEGORY, suggestion.alias("suggested_category"))
+    product_blocks = 1 + products.count() // PRODUCTS_PER_BLOCK
+    category_blocks = 1 + totals.count() // categories_per_block
+    cells = block_grid(scored, "product_id", product_blocks, totals, CATEGORY, category_blocks)
+    best = cells.applyInPandas(_best_in_block, f"product_id string, {CATEGORY} string, score double, category string")
+    fitting = F.when(F.col("score") > -np.inf, F.struct(-F.col("score"), "category"))
+    return summarize(best, "product_id", CATEGORY, suggested_category=F.min(fitting)["category"])
 
 
 def _standardized(products: DataFrame) -> DataFrame:
@@ -62,31 +61,32 @@ def _standardized(products: DataFrame) -> DataFrame:
     return products.select("product_id", CATEGORY, *scaled)
 
 
-def _best_of(candidates: list[Row]) -> Column:
-    """A product's best ``score``, a log posterior, among some categories, with that ``category``."""
-    names, members, counts, sums, squares = zip(*candidates, strict=True)
-    names = pd.Index(names, dtype=object)
-    members, counts, sums, squares = (np.array(totals, dtype=float) for totals in (members, counts, sums, squares))
-
-    def predictive(count: np.ndarray, total: np.ndarray, square: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        belief = count + PRIOR_MEAN_PRODUCTS
-        scatter = PRIOR_VARIANCE * PRIOR_VARIANCE_PRODUCTS + square - total**2 / belief
-        return total / belief, scatter / (count + PRIOR_VARIANCE_PRODUCTS) * (1 + 1 / belief)
-
-    @F.pandas_udf("score double, category string")
-    def best(sizes: pd.DataFrame, category: pd.Series) -> pd.DataFrame:
-        known, x = sizes.notna().to_numpy(float), sizes.fillna(0).to_numpy(float)
-        mean, variance = predictive(counts, sums, squares)
-        misfit = known @ (np.log(variance) + mean**2 / variance).T + x**2 @ (1 / variance).T
-        scores = np.log(members) + x @ (mean / variance).T - misfit / 2
-
-        positions = names.get_indexer(category)
-        rows = np.flatnonzero(positions >= 0)
-        own, known, x = positions[rows], known[rows], x[rows]
-        mean, variance = predictive(counts[own] - known, sums[own] - x, squares[own] - x**2)
-        misfit = (known * (np.log(variance) + (x - mean) ** 2 / variance)).sum(axis=1)
-        with np.errstate(divide="ignore"):
-            scores[rows, own] = np.log(members[own] - 1) - misfit / 2
-        return pd.DataFrame({"score": scores.max(axis=1), "category": names[scores.argmax(axis=1)]})
-
-    return best(F.struct(*SIZES), CATEGORY)
+def _best_in_block(products: pd.DataFrame, categories: pd.DataFrame) -> pd.DataFrame:
+    """Each product's best ``score``, a log posterior, among some categories, with that ``category``."""
+    result = products[["product_id", CATEGORY]]
+    if products.empty or categories.empty:
+        return result.assign(score=-np.inf, category="")
+    categories = categories.sort_values(CATEGORY)
+    names, members = pd.Index(categories[CATEGORY], dtype=object), categories["members"].to_numpy(float)
+    counts, sums, squares = (np.array(categories[name].tolist(), float) for name in ("counts", "sums", "squares"))
+
+    sizes = products[list(SIZES)]
+    known, x = sizes.notna().to_numpy(float), sizes.fillna(0).to_numpy(float)
+    mean, variance = _predictive(counts, sums, squares)
+    misfit = known @ (np.log(variance) + mean**2 / variance).T + x**2 @ (1 / variance).T
+    scores = np.log(members) + x @ (mean / variance).T - misfit / 2
+
+    positions = names.get_indexer(products[CATEGORY])
+    rows = np.flatnonzero(positions >= 0)
+    own, known, x = positions[rows], known[rows], x[rows]
+    mean, variance = _predictive(counts[own] - known, sums[own] - x, squares[own] - x**2)
+    misfit = (known * (np.log(variance) + (x - mean) ** 2 / variance)).sum(axis=1)
+    with np.errstate(divide="ignore"):
+        scores[rows, own] = np.log(members[own] - 1) - misfit / 2
+    return result.assign(score=scores.max(axis=1), category=names[scores.argmax(axis=1)])
+
+
+def _predictive(count: np.ndarray, total: np.ndarray, square: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    belief = count + PRIOR_MEAN_PRODUCTS
+    scatter = PRIOR_VARIANCE * PRIOR_VARIANCE_PRODUCTS + square - total**2 / belief
+    return total / belief, scatter / (count + PRIOR_VARIANCE_PRODUCTS) * (1 + 1 / belief)

@@ -1,7 +1,8 @@
 """Predicting, at the moment of purchase, how long a delivery will take and whether it will be late.
 
 Delays multiply, so durations are modelled on a log scale: a regression on distance, promise and parcel, plus an
-effect for the customer's state and one for the seller. The effects are tables, so any number of sellers fits.
+effect for the customer's state and one for each seller. An order with several sellers takes the mean of their
+distances and of their effects. The effects are tables, so any number of sellers fits.
 Lateness then follows from how much room the promised date leaves over the expected duration.
 """
 
@@ -27,7 +28,6 @@ from marketgrain.reports.delivery import seller_points
 from marketgrain.sources.scratch import materialize
 
 FEATURES = ("log_promise", "log_distance", "log_weight", "log_lines")
-EFFECTS = ("customer_state", "seller_id")
 
 # A state or seller starts out as if it had this many average deliveries, so that a few odd ones don't define it.
 PRIOR_DELIVERIES = 10
@@ -38,14 +38,14 @@ REGULARIZATION = 1e-4
 
 def predict_delivery_days(model: Model, cutoff: str | dt.date) -> DataFrame:
     """Learn from purchases before ``cutoff``, and give each later order its typical and its actual duration."""
-    orders = _with_expected_duration(purchase_features(model, cutoff))
+    orders = _with_expected_duration(purchase_features(model, cutoff), model.items)
     predicted = F.expm1(F.greatest("expected", F.lit(0.0))).alias("predicted_days")
     return orders.where("NOT is_history").select("order_id", "delivery_days", predicted)
 
 
 def predict_late_delivery(model: Model, cutoff: str | dt.date) -> DataFrame:
     """Learn from purchases before ``cutoff``, and give each later order its chance of being late and its flag."""
-    orders = _with_expected_duration(purchase_features(model, cutoff))
+    orders = _with_expected_duration(purchase_features(model, cutoff), model.items)
     orders = orders.withColumn("features", array_to_vector(F.array(F.col("expected") - F.col("log_promise"))))
     history = orders.where("is_history AND has_promise AND delivery_late IS NOT NULL")
     if history.isEmpty():
@@ -64,32 +64,41 @@ def purchase_features(model: Model, cutoff: str | dt.date) -> DataFrame:
 
     ``log_days``, the target, is filled only before the cutoff, so no later outcome can reach a model.
     """
-    weights = model.dim_products.select("product_id", "product_weight_g")
-    orders = join_at_grain(
-        model.orders.where("order_purchase_timestamp IS NOT NULL"),
-        lookup(model.items, weights, "product_id"),
+    weights = model.products.select("product_id", "product_weight_g")
+    lines = lookup(lookup(model.items, weights, "product_id"), seller_points(model), "seller_id")
+    shipments = summarize(
+        lines,
         "order_id",
+        "seller_id",
+        "seller_latitude",
+        "seller_longitude",
         lines=F.count("*"),
         weight=F.sum("product_weight_g"),
-        seller_id=F.min(F.struct(F.isnull("seller_id"), "order_item_id", "seller_id"))["seller_id"],
     )
-    orders = lookup(lookup(orders, model.dim_customers, "customer_id"), seller_points(model), "seller_id")
+    orders = lookup(model.orders.where("order_purchase_timestamp IS NOT NULL"), model.dim_customers, "customer_id")
+    orders = join_at_grain(
+        orders,
+        shipments.join(orders.select("order_id", "latitude", "longitude"), "order_id"),
+        "order_id",
+        lines=F.sum("lines"),
+        weight=F.sum("weight"),
+        distance=F.avg(great_circle_km("seller_latitude", "seller_longitude", "latitude", "longitude")),
+    )
 
     is_history = F.col("order_purchase_timestamp") < wall_clock(cutoff)
     days = F.when(is_dated_delivery(), F.col("delivery_days"))
     promise = elapsed_days("order_purchase_timestamp", "order_estimated_delivery_date")
-    distance = great_circle_km("seller_latitude", "seller_longitude", "latitude", "longitude")
     columns = {
         "is_history": is_history,
         "delivery_days": days,
         "log_days": F.when(is_history, _log_scale(days)),
         "has_promise": promise.isNotNull(),
         "log_promise": _log_scale(promise),
-        "log_distance": _log_scale(distance / LOCAL_KM),
+        "log_distance": _log_scale(F.col("distance") / LOCAL_KM),
         "log_weight": _log_scale("weight"),
         "log_lines": _log_scale("lines"),
     }
-    return materialize(orders.select("order_id", "delivery_late", *EFFECTS, *named(columns)), "purchase-features")
+    return materialize(orders.select("order_id", "delivery_late", "customer_state", *named(columns)), "features")
 
 
 def _log_scale(amount: ColumnOrName) -> Column:
@@ -97,7 +106,7 @@ def _log_scale(amount: ColumnOrName) -> Column:
     return F.when(amount < 0, 0.0).otherwise(F.log1p(amount))
 
 
-def _with_expected_duration(orders: DataFrame) -> DataFrame:
+def _with_expected_duration(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Append ``expected``, the predicted log duration. A missing feature stands at its historical mean."""
     history = orders.where("log_days IS NOT NULL")
     means = summarize(history, deliveries=F.count("*"), **{name: or_zero(F.avg(name)) for name in FEATURES}).first()
@@ -110,9 +119,10 @@ def _with_expected_duration(orders: DataFrame) -> DataFrame:
     fitted = regression.fit(orders.where("log_days IS NOT NULL"))
     terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, fitted.coefficients, strict=True)]
     orders = orders.drop("features").withColumn("expected", sum(terms, F.lit(fitted.intercept)))
-    for key in EFFECTS:
-        orders = _with_effect(orders, key)
-    return orders
+    orders = _with_effect(orders, "customer_state")
+    shipments = items.select("order_id", "seller_id").dropna().distinct().join(orders, "order_id")
+    orders = join_at_grain(orders, _with_effect(shipments, "seller_id"), "order_id", with_sellers=F.avg("expected"))
+    return orders.withColumn("expected", F.coalesce("with_sellers", "expected"))
 
 
 def _with_effect(orders: DataFrame, key: str) -> DataFrame:

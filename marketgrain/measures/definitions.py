@@ -16,12 +16,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from marketgrain.model.facts import DELIVERED
-from marketgrain.model.schemas import COORDINATES, MODEL_SCHEMAS
+from marketgrain.model.schemas import MODEL_SCHEMAS
 from marketgrain.sources.schemas import CUSTOMERS, ITEMS, SELLERS
 
 CALENDAR_ATTRIBUTES = frozenset(MODEL_SCHEMAS["dim_date"])
-# ``known_customer`` is true for orders that have a customer row.
-CUSTOMER_ATTRIBUTES = frozenset({*CUSTOMERS, *COORDINATES, "known_customer"}) - {"customer_id"}
+LOCATION_ATTRIBUTES = frozenset(MODEL_SCHEMAS["dim_geolocation"])
+# ``known_customer`` says whether an order has a customer row.
+CUSTOMER_ATTRIBUTES = frozenset({*CUSTOMERS, *LOCATION_ATTRIBUTES, "known_customer"}) - {"customer_id"}
 ORDER_ATTRIBUTES = frozenset(MODEL_SCHEMAS["fact_orders"]) | CALENDAR_ATTRIBUTES | CUSTOMER_ATTRIBUTES
 """The attributes that reach every fact."""
 
@@ -48,7 +49,7 @@ CHILD_FACTS = {
         {"_price": "price", "_freight": "freight_value", "_lines": "1"},
     ),
     "fact_order_category": Fact(
-        frozenset({"category_english"}),
+        frozenset({"category_english", "category_product_revenue", "category_freight", "item_lines"}),
         {
             "_category_days": f"if(order_status = '{DELIVERED}', delivery_days, NULL)",
             "_dated_categories": f"int(order_status = '{DELIVERED}' AND delivery_days IS NOT NULL)",
@@ -79,6 +80,11 @@ class Aggregate:
     counts: bool = False
     fixes: Mapping[str, frozenset[object]] = field(default_factory=dict)
 
+    @property
+    def amounts(self) -> list[str]:
+        """The amounts of its fact that the measure adds up."""
+        return [name for name in CHILD_FACTS[self.fact].amounts if name in self.sql] if self.fact in CHILD_FACTS else []
+
     def sees(self, attribute: str) -> bool:
         """Whether a filter or grouping on ``attribute`` narrows this measure."""
         return attribute not in self.fixes and reaches(attribute, self.fact)

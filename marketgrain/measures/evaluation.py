@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +50,9 @@ def evaluate(
     """One row per combination of ``by`` that occurs, or one in all, with a column per measure.
 
     An attribute narrows only the measures whose fact it reaches. Any other measure has the same value on all rows
-    that differ only in that attribute. Some fact must be reached by all of ``by``: category and payment type, say,
-    describe no common rows and have to be evaluated apart.
+    that differ only in that attribute. Attributes of different facts, such as category and payment type, combine as
+    they occur under a common order. A group that has no row of some fact, such as a year without items, is kept with
+    null for that fact's attributes.
     """
     by, filters = tuple(by), filters or {}
     _check_names(measures, [*by, *filters])
@@ -63,8 +65,10 @@ def evaluate(
         results[context.keys].append(summarize(rows, *context.keys, **_aggregates(names)))
 
     table = side_by_side(results.pop(by), by) if by in results else _combinations(model, by, filters)
-    for keys, coarser in results.items():
-        table = _repeat_across(table, side_by_side(coarser, keys), keys)
+    for keys in sorted(results, key=len, reverse=True):
+        # A measure that lifts a grouping of orders has groups that the result does not ask for.
+        keeps_its_groups = ORDER_ATTRIBUTES.isdisjoint(set(by) - set(keys))
+        table = _repeat_across(table, side_by_side(results[keys], keys), keys, "full" if keeps_its_groups else "left")
     return table.select(*by, *map(_final_value, measures))
 
 
@@ -76,20 +80,23 @@ def evaluate_sections(
 ) -> DataFrame:
     """Several one-attribute breakdowns from the same scans and joins, as rows of ``section``, ``label`` and measures.
 
-    ``sections`` maps each name to an order, customer or calendar attribute, or to ``None`` for the total, whose row
+    ``sections`` maps each name to an attribute that narrows all the measures, or to ``None`` for the total, whose row
     is there even when the filters leave nothing.
     """
     filters = filters or {}
     by = tuple(dict.fromkeys(attribute for attribute in sections.values() if attribute))
     _check_names(measures, [*by, *filters])
     contexts = _contexts(measures, by, filters)
-    if not set(by) <= ORDER_ATTRIBUTES or any(context.keys != by for context in contexts):
-        raise ValueError("Sections need attributes of orders that narrow every one of the measures")
+    if any(context.keys != by for context in contexts):
+        raise ValueError("Sections need attributes that narrow every one of the measures")
 
     labels = {name: F.col(key).cast("string") if key else F.lit(TOTAL_LABEL) for name, key in sections.items()}
     results = []
     for context, names in contexts.items():
         rows = _rows(model, context, names, filters).select("*", one_row_each(labels, "section", "label"))
+        if not ORDER_ATTRIBUTES.issuperset(by):
+            amounts = {amount: F.sum(amount) for name in names for amount in AGGREGATES[name].amounts}
+            rows = summarize(rows, "section", "label", "order_id", **amounts)
         results.append(summarize(rows, "section", "label", **_aggregates(names)))
     if totals := [name for name, key in sections.items() if key is None]:
         results.append(label_rows(model.spark, totals, "section").withColumn("label", F.lit(TOTAL_LABEL)))
@@ -124,9 +131,12 @@ def _contexts(
 
 
 def _rows(model: Model, context: _Context, names: list[str], filters: Mapping[str, Condition]) -> DataFrame:
+    facts = defaultdict(list)
+    for name in names:
+        facts[AGGREGATES[name].fact] += AGGREGATES[name].amounts
     return measure_rows(
         model,
-        facts={AGGREGATES[name].fact for name in names},
+        facts=facts,
         attributes=[*context.keys, "customer_unique_id"] if "customers" in names else context.keys,
         filters={attribute: filters[attribute] for attribute in context.filtered},
         per_order=any(AGGREGATES[name].counts for name in names),
@@ -150,18 +160,32 @@ def _final_value(measure: str) -> Column:
 
 
 def _combinations(model: Model, by: tuple[str, ...], filters: Mapping[str, Condition]) -> DataFrame:
-    """The rows of a result in which no measure sees all of ``by``."""
+    """The rows of a result in which no measure sees all of ``by``. Each fact gives its distinct values per order."""
     for fact in (ORDER_FACT, *CHILD_FACTS):
         if all(reaches(attribute, fact) for attribute in by):
-            return measure_rows(model, [fact], by, filters, per_order=False).select(*by).distinct()
-    raise ValueError(f"No fact is described by all of {', '.join(by)}; evaluate them apart")
+            return measure_rows(model, {fact: ()}, by, filters, per_order=False).select(*by).distinct()
 
+    inherited = [attribute for attribute in by if attribute in ORDER_ATTRIBUTES]
+    own = defaultdict(list)
+    for attribute in by:
+        if attribute not in inherited:
+            own[next(fact for fact in CHILD_FACTS if reaches(attribute, fact))].append(attribute)
 
-def _repeat_across(table: DataFrame, coarser: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Give each row of ``table`` the values of the row of ``coarser`` that it falls under. Null keys match."""
+    def per_order(fact: str) -> DataFrame:
+        rows = measure_rows(model, {fact: ()}, [*inherited, *own[fact]], filters, per_order=True)
+        return rows.select(*dict.fromkeys(["order_id", *inherited, *own[fact]]))
+
+    keys = tuple(dict.fromkeys(["order_id", *inherited]))
+    joined = reduce(lambda left, right: _repeat_across(left, right, keys, "full"), map(per_order, own))
+    return joined.select(*by).distinct()
+
+
+def _repeat_across(table: DataFrame, coarser: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
+    """Give each row of ``table`` the values of the rows of ``coarser`` that it falls under. Null keys match."""
     if not keys:
         totals = coarser.select(F.struct("*")).scalar()
         return table.withColumn("_totals", totals).select(*table.columns, "_totals.*")
     renamed = {key: f"_key_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return table.join(coarser.withColumnsRenamed(renamed), same_keys, "left").drop(*renamed.values())
+    joined = table.join(coarser.withColumnsRenamed(renamed), same_keys, how)
+    return joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()}).drop(*renamed.values())

@@ -13,6 +13,7 @@ from marketgrain.model.dimensions import with_coordinates
 from marketgrain.model.star import Model
 from marketgrain.operators.aggregates import stack
 from marketgrain.operators.ranking import ranked
+from marketgrain.sources.scratch import materialize
 
 PageFilters = Mapping[str, Condition] | None
 
@@ -43,14 +44,15 @@ def executive_overview(model: Model, filters: PageFilters = None) -> DataFrame:
 
 def sales_overview(model: Model, filters: PageFilters = None, top_products: int = 15) -> DataFrame:
     """The item measures by category, month and state, and for the best-selling products."""
-    products = _section(model, SALES_MEASURES, "product", "product_id", filters)
-    return stack(
-        [
-            _section(model, SALES_MEASURES, "category", "category_english", filters),
-            ranked(products, "product_revenue", "label", top_products),
-            evaluate_sections(model, SALES_MEASURES, {"month": "purchase_month", "state": "customer_state"}, filters),
-        ]
-    )
+    sections = {
+        "category": "category_english",
+        "product": "product_id",
+        "month": "purchase_month",
+        "state": "customer_state",
+    }
+    rows = materialize(evaluate_sections(model, SALES_MEASURES, sections, filters), "sales-page")
+    is_product = F.col("section") == "product"
+    return stack([rows.where(~is_product), ranked(rows.where(is_product), "product_revenue", "label", top_products)])
 
 
 def customer_geography(model: Model, filters: PageFilters = None) -> DataFrame:

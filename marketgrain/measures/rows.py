@@ -13,13 +13,14 @@ from marketgrain.measures.definitions import (
     CALENDAR_ATTRIBUTES,
     CHILD_FACTS,
     CUSTOMER_ATTRIBUTES,
+    LOCATION_ATTRIBUTES,
     ORDER_ATTRIBUTES,
     ORDER_FACT,
     PLAIN_ITEM_ATTRIBUTES,
     PRODUCT_ATTRIBUTES,
     SELLER_ATTRIBUTES,
 )
-from marketgrain.model.schemas import COORDINATES
+from marketgrain.model.dimensions import PREFIX
 from marketgrain.model.star import Model
 from marketgrain.operators.aggregates import stack, summarize
 from marketgrain.operators.joins import lookup
@@ -27,12 +28,12 @@ from marketgrain.operators.joins import lookup
 
 def measure_rows(
     model: Model,
-    facts: Collection[str],
+    facts: Mapping[str, Collection[str]],
     attributes: Collection[str],
     filters: Mapping[str, Condition],
     per_order: bool,
 ) -> DataFrame:
-    """The amounts of ``facts`` with ``attributes``, all of which must reach all of them.
+    """The named amounts of some ``facts`` with ``attributes``, all of which must reach all of them.
 
     Whenever the orders take part, or with ``per_order``, the other facts are stacked and added up to one row per
     order and own attributes. They then meet the orders in a single join, where nothing can multiply.
@@ -45,10 +46,10 @@ def measure_rows(
         return _order_rows(model, inherited, order_filters)
 
     needs_orders = ORDER_FACT in facts or bool(inherited)
-    rows = stack(_child_rows(model, fact, own, filters) for fact in children)
+    rows = stack(_child_rows(model, fact, facts[fact], own, filters) for fact in children)
     if needs_orders or per_order:
-        amounts = {name: F.sum(name) for fact in children for name in CHILD_FACTS[fact].amounts}
-        rows = summarize(rows, "order_id", *own, **amounts)
+        amounts = {name: F.sum(name) for fact in children for name in facts[fact]}
+        rows = summarize(rows, "order_id", *own, **amounts) if amounts else rows.distinct()
     if not needs_orders:
         return rows
 
@@ -62,20 +63,29 @@ def measure_rows(
 def _order_rows(model: Model, attributes: set[str], filters: Mapping[str, Condition]) -> DataFrame:
     orders = model.orders.withColumn("_order", F.lit(1))
     if attributes & CUSTOMER_ATTRIBUTES:
-        customers = model.dim_customers if attributes & set(COORDINATES) else model.customers
-        known = customers.withColumn("known_customer", F.col("customer_id").isNotNull())
-        orders = lookup(orders, known, "customer_id")
+        known = model.customers.withColumn("known_customer", F.col("customer_id").isNotNull())
+        orders = lookup(orders, known, "customer_id").fillna(False, subset=["known_customer"])
+    if attributes & LOCATION_ATTRIBUTES:
+        points = model.dim_geolocation.withColumn("customer_zip_code_prefix", F.col(PREFIX))
+        orders = lookup(orders, points, "customer_zip_code_prefix")
     if attributes & CALENDAR_ATTRIBUTES:
         orders = orders.withColumns({"date": F.col("purchase_date"), **calendar_parts("purchase_date")})
     return apply_filters(orders, filters)
 
 
-def _child_rows(model: Model, fact: str, own: list[str], filters: Mapping[str, Condition]) -> DataFrame:
+def _child_rows(
+    model: Model, fact: str, amounts: Collection[str], own: list[str], filters: Mapping[str, Condition]
+) -> DataFrame:
     definition = CHILD_FACTS[fact]
     own_filters = {name: condition for name, condition in filters.items() if name in definition.own_attributes}
-    rows = _item_rows(model, {*own, *own_filters}) if fact == "fact_order_items" else model[fact]
-    amounts = [f"{sql} AS {name}" for name, sql in definition.amounts.items()]
-    return apply_filters(rows, own_filters).selectExpr("order_id", *own, *amounts)
+    if fact == "fact_order_items":
+        rows = _item_rows(model, {*own, *own_filters})
+    elif fact == "fact_order_category" and "_category_score" not in amounts:
+        rows = model.order_categories
+    else:
+        rows = model[fact]
+    columns = [f"{definition.amounts[name]} AS {name}" for name in amounts]
+    return apply_filters(rows, own_filters).selectExpr("order_id", *own, *columns)
 
 
 def _item_rows(model: Model, attributes: set[str]) -> DataFrame:

@@ -43,13 +43,13 @@ cells AS (
     GROUP BY 1, 2
 )
 SELECT
-    cells.year,
+    years.year,
     category_english,
     product_revenue,
     freight_value,
     placed AS orders,
     delivered_orders,
-    baskets AS orders_with_selected_items,
+    coalesce(baskets, 0) AS orders_with_selected_items,
     customers,
     product_revenue / placed AS average_order_value,
     product_revenue / baskets AS selected_category_aov,
@@ -62,4 +62,4 @@ SELECT
     score AS category_review_score,
     payment_value
 FROM cells
-JOIN years ON years.year IS NOT DISTINCT FROM cells.year
+RIGHT JOIN years ON years.year IS NOT DISTINCT FROM cells.year

@@ -59,6 +59,12 @@ def fact_reviews_by_order(reviews: DataFrame) -> DataFrame:
 
 def fact_order_category(item_facts: DataFrame, orders: DataFrame, reviews_by_order: DataFrame) -> DataFrame:
     """One row per order and known category, carrying the order's delivery and review results."""
+    scores = reviews_by_order.select("order_id", "avg_review_score")
+    return lookup(order_categories(item_facts, orders), scores, "order_id")
+
+
+def order_categories(item_facts: DataFrame, orders: DataFrame) -> DataFrame:
+    """The same without the review results."""
     pairs = summarize(
         item_facts.where(F.col("category_english").isNotNull()),
         "order_id",
@@ -68,5 +74,4 @@ def fact_order_category(item_facts: DataFrame, orders: DataFrame, reviews_by_ord
         item_lines=F.count("*"),
     )
     outcomes = orders.select("order_id", "order_status", "delivery_days", "delivery_late")
-    scores = reviews_by_order.select("order_id", "avg_review_score")
-    return lookup(lookup(pairs, outcomes, "order_id"), scores, "order_id")
+    return lookup(pairs, outcomes, "order_id")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketgrain.model import dimensions, facts
+from marketgrain.model.grains import OrderGrains
 from marketgrain.model.schemas import MODEL_SCHEMAS
 from marketgrain.operators.keys import require_unique
 from marketgrain.sources.inputs import SourceFolder, Sources, Tables
@@ -24,12 +26,16 @@ PLAIN_VIEWS = {
     "orders": ("fact_orders", ["customer_unique_id"]),
     "items": ("fact_order_items", ["category_english", "item_revenue", "item_total_with_freight"]),
     "customers": ("dim_customers", ["latitude", "longitude"]),
+    "products": ("dim_products", ["product_category_name_english", "category_english"]),
+    "order_categories": ("fact_order_category", ["avg_review_score"]),
 }
 """Each plain view with its table and the columns of that table that it leaves out."""
 
+MonthTest = Callable[[Column], Column]
+
 
 class Model(Tables):
-    """The twelve tables under their names, and the plain views ``orders``, ``items`` and ``customers``.
+    """The twelve tables under their names, and the plain views of five of them.
 
     A plain view is its table without the columns that come from a lookup. Spark cannot drop an unused join, so a
     report that needs no such column reads the view, and runs straight on the sources without paying for the join.
@@ -52,6 +58,21 @@ class Model(Tables):
     orders: DataFrame
     items: DataFrame
     customers: DataFrame
+    products: DataFrame
+    order_categories: DataFrame
+
+    @cached_property
+    def grains(self) -> OrderGrains:
+        """The orders with the totals of their items and reviews."""
+        return OrderGrains(self)
+
+    def replacing(self, **tables: DataFrame) -> Model:
+        """A model with other rows under some names. Nothing under the remaining names is derived anew."""
+        return Model(self.spark, lambda name: tables[name] if name in tables else self[name])
+
+    def for_months(self, wanted: MonthTest) -> Model:
+        """A model for work on the orders of some purchase months. Its facts may lack the rows of any other order."""
+        return self
 
     @classmethod
     def derive(cls, sources: Sources) -> Model:
@@ -93,6 +114,8 @@ _BUILDERS: dict[str, Callable[[Sources, Model], DataFrame]] = {
     "orders": lambda raw, _: facts.with_timing(raw.orders),
     "items": lambda raw, _: raw.items,
     "customers": lambda raw, _: raw.customers,
+    "products": lambda raw, _: raw.products,
+    "order_categories": lambda _, model: facts.order_categories(model.fact_order_items, model.orders),
     "dim_date": lambda raw, _: dimensions.dim_date(raw.orders),
     # Written out, so that joins see a small table of known size instead of an aggregate of the largest source.
     "dim_geolocation": lambda raw, _: materialize(dimensions.dim_geolocation(raw.geolocation), "prefix-points"),

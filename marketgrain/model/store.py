@@ -1,64 +1,88 @@
-"""The stored model: one Parquet table per model table, and a manifest that is filled in once all are there."""
+"""The stored model: one Parquet table per model table, committed as a whole.
+
+Every fact is partitioned by the purchase month of its order, so work on some months reads only their folders. That
+month is a storage key alone: the tables have just their declared columns.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketgrain.errors import MissingInputError
 from marketgrain.model.schemas import MODEL_SCHEMAS
-from marketgrain.model.star import Model, with_plain_views
+from marketgrain.model.star import Model, MonthTest, with_plain_views
+from marketgrain.operators.joins import lookup
 from marketgrain.session import concurrently
-from marketgrain.sources.files import read_manifest, write_manifest
 from marketgrain.sources.inputs import Sources
-from marketgrain.sources.schemas import Schema, ddl, empty_table
+from marketgrain.sources.schemas import Schema, ddl
+from marketgrain.sources.table_sets import TableSet
+
+STORAGE_MONTH = "order_month"
 
 # Tables that are built from other model tables, in the order in which their inputs become available.
 _LATER_WAVES = (("dim_customers", "dim_category", "fact_order_items"), ("fact_order_category",))
 
 
 class StoredModel(Model):
-    """A model read from ``folder``. One whose build has not finished is refused, so no reader mixes two builds."""
+    """The last finished build in ``folder``. It stays readable while the next one runs, and if that one fails."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.schemas: dict[str, Schema] = read_manifest(spark, folder).get("tables", {})
+        self.tables = TableSet(spark, folder)
+        self.schemas: dict[str, Schema] = {name: entry["schema"] for name, entry in self.tables.entries.items()}
         if not self.schemas:
             raise MissingInputError(f"No finished model is stored in {folder}")
         self.names = (*Model.names, *self.schemas)
-        super().__init__(spark, with_plain_views(self._read))
+        self._scans: dict[str, DataFrame] = {}
+        super().__init__(spark, with_plain_views(lambda name: self._scan(name).drop(STORAGE_MONTH)))
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
         """Whether a finished model is stored in a folder."""
-        return "tables" in read_manifest(spark, folder)
+        return bool(TableSet(spark, folder).entries)
+
+    def for_months(self, wanted: MonthTest) -> Model:
+        """The model without the partitions of other months."""
+
+        def read(name: str) -> DataFrame:
+            rows = self._scan(name)
+            return rows.where(wanted(F.col(STORAGE_MONTH))).drop(STORAGE_MONTH) if _is_fact(name) else rows
+
+        return Model.from_tables(self.spark, read)
 
-    def register_views(self) -> None:
-        """Expose the stored tables to this session's SQL under their names."""
-        for name in self.schemas:
-            self[name].createOrReplaceTempView(name)
+    def register_views(self, spark: SparkSession) -> None:
+        """Expose the stored tables to a session's SQL under their names."""
+        for name, schema in self.schemas.items():
+            _scan(spark, self.tables.path(name), name, schema).drop(STORAGE_MONTH).createOrReplaceTempView(name)
 
-    def _read(self, name: str) -> DataFrame:
+    def _scan(self, name: str) -> DataFrame:
         if name not in self.schemas:
             raise MissingInputError(f"The model in {self.folder} was stored without {name}")
-        return self.spark.read.schema(ddl(self.schemas[name])).parquet(_table_path(self.folder, name))
+        if name not in self._scans:
+            self._scans[name] = _scan(self.spark, self.tables.path(name), name, self.schemas[name])
+        return self._scans[name]
 
 
 class ModelWriter:
-    """Replaces the model in ``folder``. From its creation until :meth:`finish`, the folder holds no readable model."""
+    """Writes the next build of the model in ``folder``. Readers see the earlier one until :meth:`finish`."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder
+        self.tables = TableSet(spark, folder)
         self.written: dict[str, DataFrame] = {}
-        write_manifest(spark, folder, {})
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
-        """Store one table and return its stored form."""
-        path = _table_path(self.folder, name)
-        table.write.mode("overwrite").parquet(path)
-        self.written[name] = self.spark.read.schema(table.schema).parquet(path)
+        """Store one table, a fact with its storage month, and return its stored form."""
+        path, schema = self.tables.spare_path(name), dict(table.drop(STORAGE_MONTH).dtypes)
+        writer = table.write
+        if _is_fact(name):
+            # Rebalancing gives a small month one file, and spreads a large one over many tasks.
+            writer = table.hint("rebalance", STORAGE_MONTH).write.partitionBy(STORAGE_MONTH)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        self.written[name] = _scan(self.spark, path, name, schema).drop(STORAGE_MONTH)
         return self.written[name]
 
     def write_model(self, model: Model, tables: Iterable[str] = MODEL_SCHEMAS) -> None:
@@ -68,7 +92,7 @@ class ModelWriter:
         """
 
         def write(name: str) -> None:
-            model[name] = self.write(name, model[name])
+            model[name] = self.write(name, _with_storage_month(model, name) if _is_fact(name) else model[name])
 
         wanted = list(tables)
         first_wave = [name for name in wanted if not any(name in wave for wave in _LATER_WAVES)]
@@ -77,23 +101,34 @@ class ModelWriter:
 
     def finish(self) -> StoredModel:
         """Declare the written tables to be the model."""
-        schemas = {name: dict(self.written[name].dtypes) for name in sorted(self.written)}
-        write_manifest(self.spark, self.folder, {"tables": schemas})
-        return StoredModel(self.spark, self.folder)
+        details = {name: {"schema": dict(table.dtypes)} for name, table in self.written.items()}
+        self.tables.commit(sorted(details), details, keep_others=False)
+        return StoredModel(self.spark, self.tables.folder)
 
 
-def store_tables(sources: Sources, folder: str, tables: Iterable[str], *, coordinates: bool = True) -> StoredModel:
+def store_tables(sources: Sources, folder: str, tables: Iterable[str]) -> StoredModel:
     """Store just the model tables that some reports need.
 
-    Only maps and distances need ``coordinates``. Without them the largest source is not read and they are null.
+    Unless ``dim_geolocation`` is among them, the largest source is not read, and customers have no coordinate columns.
     """
-    model = Model.derive(sources)
-    if not coordinates:
-        model["dim_geolocation"] = empty_table(sources.spark, MODEL_SCHEMAS["dim_geolocation"])
+    model, tables = Model.derive(sources), list(tables)
+    if "dim_customers" in tables and "dim_geolocation" not in tables:
+        model["dim_customers"] = model.customers
     writer = ModelWriter(sources.spark, folder)
     writer.write_model(model, tables)
     return writer.finish()
 
 
-def _table_path(folder: str, name: str) -> str:
-    return f"{folder}/tables/{name}"
+def _is_fact(name: str) -> bool:
+    return name.startswith("fact_")
+
+
+def _with_storage_month(model: Model, fact: str) -> DataFrame:
+    """Rows of unknown or undated orders have a null month."""
+    if fact == "fact_orders":
+        return model[fact].withColumn(STORAGE_MONTH, F.col("purchase_month"))
+    return lookup(model[fact], model.orders.selectExpr("order_id", f"purchase_month AS {STORAGE_MONTH}"), "order_id")
+
+
+def _scan(spark: SparkSession, path: str, name: str, schema: Schema) -> DataFrame:
+    return spark.read.schema(ddl({**schema, STORAGE_MONTH: "string"} if _is_fact(name) else schema)).parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from marketgrain.functions.numbers import or_zero
@@ -91,3 +91,25 @@ def with_group_totals(rows: DataFrame, group: str, spread_by: str, /, **totals:
     groups = summarize(salted, group, _salt=F.collect_set("_salt"), **totals)
     copies = groups.withColumn("_salt", F.explode("_salt"))
     return salted.join(copies, [group, "_salt"]).select(*rows.columns, *totals)
+
+
+def block_grid(
+    left: DataFrame, left_key: str, left_blocks: int, right: DataFrame, right_key: str, right_blocks: int
+) -> PandasCogroupedOps:
+    """Cut two tables into blocks by a hash of their keys, and cogroup every left block with every right one.
+
+    This is for comparing a table with one that may be too large to broadcast, where a task keeps only its best matches.
+    """
+
+    def one_of(key: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+    def each_of(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    cell = ("_left_block", "_right_block")
+    left = left.withColumn(cell[0], one_of(left_key, left_blocks)).withColumn(cell[1], each_of(right_blocks))
+    right = right.withColumn(cell[1], one_of(right_key, right_blocks)).withColumn(cell[0], each_of(left_blocks))
+    # The cells are small in bytes and large in work, so Spark must not merge their partitions.
+    tasks = min(4 * left_blocks * right_blocks, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return left.repartition(tasks, *cell).groupBy(*cell).cogroup(right.repartition(tasks, *cell).groupBy(*cell))

@@ -18,9 +18,29 @@ def top_per_group(frame: DataFrame, group: str, value: str, label: str, limit: i
     return frame.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def leader(value: str, label: str) -> Column:
-    """Aggregate: the label of the first row in ranking order."""
-    return F.min_by(label, F.struct(F.isnull(value), -F.col(value), F.isnull(label), label))
+def leader(value: str, label: str, among: Column | None = None) -> Column:
+    """Aggregate: the label of the first row in ranking order, of all rows or of those ``among`` which it is sought."""
+    place = F.struct(F.isnull(value), -F.col(value), F.isnull(label), label)
+    return F.min_by(label, place if among is None else F.when(among, place))
+
+
+def quantile_grade(frame: DataFrame, value: str, grades: int) -> Column:
+    """For a numeric column without nulls: 1 plus ``grades`` times the share of rows with less, rounded down.
+
+    It is exact. Distinct values are ranked within buckets of equal relative width, whose totals join the ranks up, and
+    only the lowest value of each grade is collected.
+    """
+    number = F.col(value).cast("double")
+    counts = frame.groupBy(value).count().withColumn("bucket", F.floor(F.signum(number) * F.log1p(F.abs(number)) * 256))
+    up_to_bucket = F.sum("size").over(Window.orderBy("bucket"))
+    buckets = counts.groupBy("bucket").agg(F.sum("count").alias("size")).withColumn("through", up_to_bucket)
+    from_here_on = F.sum("count").over(Window.partitionBy("bucket").orderBy(F.desc(value)))
+    graded = counts.join(buckets, "bucket").withColumn("below", F.col("through") - from_here_on)
+    lowest = graded.groupBy(F.expr(f"1 + {grades} * below div {max(frame.count(), 1)}")).agg(F.min(value))
+    grade = F.lit(1)
+    for reached, threshold in sorted(lowest.collect()):
+        grade = F.when(F.col(value) >= threshold, reached).otherwise(grade)
+    return grade
 
 
 def _ranking_order(value: str, label: str) -> list[Column]:

@@ -19,8 +19,9 @@ from marketgrain.sources.inputs import SourceFolder
 def build_model(spark: SparkSession, source: SourceFolder, model_dir: str, *, csv: bool = True) -> StoredModel:
     """Store the twelve model tables, the audit and the relationship checks in place of any earlier build.
 
-    They go to ``model_dir/tables`` as Parquet and, for desktop BI tools, to ``model_dir/csv``. A missing source or a
-    repeated lookup key stops the job before it touches either. After any other stop, running it again is enough.
+    They are stored as Parquet and, for desktop BI tools, exported to ``model_dir/csv``. A missing source or a repeated
+    lookup key stops the job before it writes. After any other stop the earlier model is still there to be read, and
+    running the job again is enough.
     """
     sources = source.load(spark)
     require_lookup_keys(sources)

@@ -5,26 +5,18 @@ from __future__ import annotations
 import datetime as dt
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgrain.errors import MissingInputError
 from marketgrain.functions.times import wall_clock
 from marketgrain.model.dimensions import dim_date
-from marketgrain.model.facts import fact_order_category, fact_orders, with_timing
+from marketgrain.model.facts import fact_order_category, fact_orders
 from marketgrain.model.schemas import MODEL_SCHEMAS
 from marketgrain.model.star import Model
-from marketgrain.model.versions import latest_versions, newer_versions
-from marketgrain.operators.aggregates import stack
+from marketgrain.model.versions import newer_versions
 from marketgrain.operators.joins import narrow_for_lookup
-from marketgrain.reports.published import PublishedReports
-from marketgrain.reports.sales import sales_by_month
-from marketgrain.sources.csv_files import write_csv
-from marketgrain.sources.files import is_committed
 from marketgrain.sources.keyed_table import KeyedTable
-from marketgrain.sources.scratch import materialize
-
-MONTHLY_SALES = "monthly_sales"
 
 _VERSION_COLUMNS = {"last_changed_at": "timestamp_ntz", "last_update_id": "bigint"}
 
@@ -47,7 +39,7 @@ class CurrentOrders:
         """
         self._require_initialized()
         # Any update beats an original row, so only rows that were updated before need to be compared.
-        known = self.read().where("last_update_id IS NOT NULL")
+        known = self.table.read(near=updates.select("order_id")).where("last_update_id IS NOT NULL")
         known = known.selectExpr("order_id", "last_changed_at AS changed_at", "last_update_id AS update_id")
         winners = fact_orders(newer_versions(updates, known), narrow_for_lookup(customers, updates, "customer_id"))
         versioned = winners.withColumnsRenamed({"changed_at": "last_changed_at", "update_id": "last_update_id"})
@@ -75,9 +67,14 @@ class CurrentOrders:
             raise MissingInputError(f"No orders are stored in {self.table.path}")
 
 
+def is_received_since(since: str | dt.datetime | None) -> Column:
+    """An update arrived at or after a time, or no time is given."""
+    return F.lit(True) if since is None else F.col("received_at") >= wall_clock(since)
+
+
 def received_since(updates: DataFrame, since: str | dt.datetime | None) -> DataFrame:
     """The updates that arrived at or after a time, or all of them without one."""
-    return updates if since is None else updates.where(F.col("received_at") >= wall_clock(since))
+    return updates.where(is_received_since(since))
 
 
 def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:
@@ -89,39 +86,3 @@ def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:
     borders = [wall_clock(first + (end - first) * n / count) for n in range(count + 1)]
     received = F.col("received_at")
     return [updates.where((received >= start) & (received < stop)) for start, stop in pairwise(borders)]
-
-
-def refresh_monthly_sales(
-    model: Model, updates: DataFrame, report_dir: str, since: str | dt.datetime | None = None
-) -> DataFrame:
-    """Bring the published monthly sales up to date with ``updates``, the whole feed since the model was built.
-
-    Only the months that an updated order was in, in any of its versions, are computed again; the other rows are
-    carried over as published. Updates received before ``since`` are taken to be in the report already. Months
-    are recomputed rather than adjusted, so repeating a refresh changes nothing. A missing report is made in full.
-    """
-    spark = model.spark
-    versions = with_timing(updates)
-    winners = latest_versions(versions.select("order_id", "changed_at", "update_id", "order_status", "purchase_month"))
-    current = stack([model.orders.join(winners, "order_id", "left_anti"), winners])
-
-    if is_committed(spark, f"{report_dir}/{MONTHLY_SALES}"):
-        changed = received_since(updates, since).select("order_id").distinct()
-        later_months = versions.select("order_id", "purchase_month").distinct()
-        history = stack([model.orders, later_months]).join(changed, "order_id", "left_semi")
-        touched = materialize(history.selectExpr("purchase_month AS touched").distinct(), "touched-months")
-        if touched.isEmpty():
-            return _published(spark, report_dir)
-        kept = _published(spark, report_dir).join(touched, F.expr("month <=> touched"), "left_anti")
-        affected = current.join(touched, F.expr("purchase_month <=> touched"), "left_semi")
-        # The new rows are complete on disk before the files that they were read from are replaced.
-        report = materialize(stack([kept, sales_by_month(affected, model.items)]), "monthly-sales")
-    else:
-        report = sales_by_month(current, model.items)
-
-    write_csv(report.orderBy("month"), report_dir, MONTHLY_SALES)
-    return _published(spark, report_dir)
-
-
-def _published(spark: SparkSession, report_dir: str) -> DataFrame:
-    return PublishedReports(spark, report_dir, [MONTHLY_SALES])[MONTHLY_SALES]

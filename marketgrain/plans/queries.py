@@ -7,11 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from marketgrain.dashboard import interactive, offline
+from marketgrain.dashboard.scope import Filters, Scope
+from marketgrain.measures.publishing import PAGE_TABLES, Slicers, page_cells, publish_pages
 from marketgrain.model.star import Model
 from marketgrain.model.store import StoredModel, store_tables
 from marketgrain.operators.aggregates import stack_labelled
-from marketgrain.plans import build, order_updates
+from marketgrain.plans import build, order_updates, report_updates
 from marketgrain.plans.statements import ANALYSIS_TABLES, ModelSql, analysis_totals
+from marketgrain.plans.status_history import StatusHistory
 from marketgrain.reports import published
 from marketgrain.reports.catalog import REPORT_TABLES
 from marketgrain.sources.csv_files import write_csv
@@ -30,6 +33,22 @@ SALES_OF_STATUS = """
 # The last one would match every order if it were pasted into the text instead of being bound.
 ASKED_STATUSES = ("delivered", "canceled", "x' OR '1'='1")
 
+EXPERIENCE_FILTERS = Filters(
+    first_month="2023-01",
+    last_month="2024-09",
+    statuses=("delivered", "shipped"),
+    states=("KV", "ZR", "TL", "VN"),
+    categories=("Camping Gear", "Board Games", "Unknown"),
+)
+PAGE_SLICERS = Slicers(
+    first_day="2024-01-01",
+    last_day="2024-09-30",
+    statuses=("delivered", "canceled"),
+    states=("KV", "VN", "QD"),
+    categories=("Board Games", "Desk Lamps"),
+    highest_score=4,
+)
+
 UPDATE_BATCHES = 3
 
 
@@ -66,6 +85,25 @@ def filtered_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     return interactive.dashboard(spark, model.folder, scratch_folder(spark, "reports"))
 
 
+def filtered_experience_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's delivery, review and top-product panels from a stored model, under one user's filters."""
+    model = _store(spark, source_dir, interactive.EXPERIENCE_TABLES)
+    return interactive.experience_panels(Scope(model, EXPERIENCE_FILTERS))
+
+
+def published_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the dashboard's reports, and serve every panel of the hosted dashboard from those files alone."""
+    report_dir = scratch_folder(spark, "reports")
+    published.publish_reports(Model.from_folder(spark, source_dir), report_dir, published.DASHBOARD_REPORTS)
+    return interactive.published_dashboard(spark, report_dir)
+
+
+def publish_report_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the four report pages from a stored model under one user's slicers, and list every figure on them."""
+    model = _store(spark, source_dir, PAGE_TABLES)
+    return page_cells(publish_pages(model, scratch_folder(spark, "pages"), PAGE_SLICERS))
+
+
 def business_analysis_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the standard SQL analyses on a stored model, and give the size and control total of each."""
     return analysis_totals(ModelSql(_store(spark, source_dir, ANALYSIS_TABLES)).standard_analyses())
@@ -117,13 +155,35 @@ def refresh_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish monthly sales, then refresh the months that the feed of updates touches."""
     sources = Sources.from_folder(spark, source_dir)
     model, report_dir = Model.derive(sources), scratch_folder(spark, "reports")
-    published.publish_reports(model, report_dir, [order_updates.MONTHLY_SALES])
-    return order_updates.refresh_monthly_sales(model, sources.order_updates, report_dir)
+    published.publish_reports(model, report_dir, [report_updates.MONTHLY_SALES])
+    return report_updates.refresh_monthly_sales(model, sources.order_updates, report_dir)
+
+
+def refresh_sales_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish sales by category, state and product, then refresh the groups that the feed of updates touches."""
+    sources = Sources.from_folder(spark, source_dir)
+    model, report_dir = Model.derive(sources), scratch_folder(spark, "reports")
+    published.publish_reports(model, report_dir, report_updates.SALES_REPORTS)
+    reports = report_updates.refresh_sales_reports(model, sources.order_updates, report_dir)
+    labels = {"category_sales": "category", "state_sales": "state", "product_sales": "product_id"}
+    rows = {name: reports[name].withColumnRenamed(label, "label") for name, label in labels.items()}
+    figures = ("product_revenue", "orders", "item_lines", "customers")
+    return stack_labelled(rows, "report").select("report", "label", *figures)
+
+
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store each order's first status period, merge the feed of updates batch by batch, and return all periods."""
+    sources = Sources.from_folder(spark, source_dir)
+    history = StatusHistory(spark, scratch_folder(spark, "status-history"))
+    history.initialize(sources.orders)
+    for batch in order_updates.arrival_batches(sources.order_updates, UPDATE_BATCHES):
+        history.merge(batch)
+    return history.read()
 
 
 def _store(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> StoredModel:
     sources = Sources.from_folder(spark, source_dir)
-    return store_tables(sources, scratch_folder(spark, "model"), tables, coordinates=False)
+    return store_tables(sources, scratch_folder(spark, "model"), tables)
 
 
 def _export_and_reload(model: Model, name: str) -> DataFrame:

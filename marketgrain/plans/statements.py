@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from marketgrain.model.store import StoredModel
 from marketgrain.reports.catalog import control_totals
+from marketgrain.session import sibling_session
 
 ANALYSIS_TABLES = (
     "dim_customers",
@@ -41,11 +42,11 @@ _NAME = re.compile(r"^\s*--\s*name:\s*(\w+)", re.MULTILINE)
 
 
 class ModelSql:
-    """Runs SQL in which the tables of a stored model stand under their names."""
+    """Runs SQL in which the tables of a stored model stand under their names. No other model or view is seen."""
 
     def __init__(self, model: StoredModel) -> None:
-        self.spark = model.spark
-        model.register_views()
+        self.spark = sibling_session(model.spark)
+        model.register_views(self.spark)
 
     def query(self, text: str, parameters: Sequence[Any] | Mapping[str, Any] = ()) -> DataFrame:
         """One statement, with values bound to its ``?`` or ``:name`` markers. A value is never read as SQL."""

@@ -11,13 +11,16 @@ from marketgrain.model.facts import is_delivered
 from marketgrain.model.star import Model
 from marketgrain.operators.aggregates import summarize
 from marketgrain.operators.joins import join_at_grain
-from marketgrain.operators.ranking import ranked
+from marketgrain.operators.ranking import quantile_grade, ranked
+from marketgrain.sources.scratch import materialize
+
+GRADES = 5
 
 
 def customer_metrics(model: Model) -> DataFrame:
     """Each buyer's orders, delivered revenue and repeat status, best first. Orders without a buyer form one row."""
     buyers = summarize(
-        _with_revenue(model, model.fact_orders),
+        model.grains.buyer_sales,
         "customer_unique_id",
         orders=F.count("*"),
         delivered_orders=F.count_if(is_delivered()),
@@ -73,6 +76,32 @@ def buyer_cohorts(model: Model) -> DataFrame:
     )
 
 
+def buyer_value_scores(model: Model) -> DataFrame:
+    """Each buyer's recency, orders and revenue over dated, delivered orders, each also graded from 1 to 5.
+
+    The frequency score is the number of orders up to 5. The other two go by the exact fifth of buyers who did strictly
+    worse, so equal figures get equal scores. Recency counts back from the last purchase of all.
+    """
+    orders = model.fact_orders.where(is_delivered()).dropna(subset=["customer_unique_id", "purchase_date"])
+    buyers = summarize(
+        _with_revenue(model, orders),
+        "customer_unique_id",
+        last_day=F.unix_date(F.max("purchase_date")),
+        orders=F.count("*"),
+        revenue=or_zero(F.sum("revenue")),
+    )
+    buyers = materialize(buyers, "buyers")
+    return buyers.select(
+        "customer_unique_id",
+        (buyers.agg(F.max("last_day")).scalar() - F.col("last_day")).alias("recency_days"),
+        "orders",
+        F.col("revenue").cast("double").alias("product_revenue"),
+        quantile_grade(buyers, "last_day", GRADES).alias("recency_score"),
+        F.least("orders", F.lit(GRADES)).cast("int").alias("frequency_score"),
+        quantile_grade(buyers, "revenue", GRADES).alias("revenue_score"),
+    )
+
+
 def _with_revenue(model: Model, orders: DataFrame) -> DataFrame:
     return join_at_grain(orders, model.items, "order_id", revenue=F.sum("price"))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,6 +91,9 @@ COPIES = {"region_sales": "state_sales"}
 
 PUBLISHED = {**REPORTS, **{copy: REPORTS[original] for copy, original in COPIES.items()}}
 
+PUBLISHABLE = {**PUBLISHED, "product_sales": replace(REPORTS["top_products"], compute=sales.product_sales)}
+"""The standard set, and the reports that are published only on request."""
+
 REPORT_TABLES = (
     "dim_customers",
     "dim_products",

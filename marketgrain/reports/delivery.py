@@ -66,7 +66,7 @@ def delivery_review(model: Model) -> DataFrame:
     """All orders by delivery result, with the mean score of those that were reviewed."""
     late = F.col("delivery_late")
     results = summarize(
-        lookup(model.orders, model.fact_reviews_by_order, "order_id"),
+        model.grains.scores,
         F.when(late, LATE).when(~late, ON_TIME).otherwise(NO_RESULT).alias("delivery_result"),
         avg_review_score=round_half_away(F.avg("avg_review_score")),
         orders=F.count("*"),
@@ -77,7 +77,7 @@ def delivery_review(model: Model) -> DataFrame:
 def category_delivery(model: Model) -> DataFrame:
     """Duration and score by category, slowest first. A delivery counts once in each of its categories."""
     totals = summarize(
-        category_deliveries(model, model.orders, model.fact_order_items),
+        model.grains.category_scores.where(is_dated_delivery()),
         F.col("category_english").alias("category"),
         avg_delivery_days=round_half_away(F.avg("delivery_days")),
         avg_review_score=round_half_away(F.avg("avg_review_score")),
@@ -86,12 +86,6 @@ def category_delivery(model: Model) -> DataFrame:
     return ranked(totals, "avg_delivery_days", "category")
 
 
-def category_deliveries(model: Model, orders: DataFrame, item_facts: DataFrame) -> DataFrame:
-    """The dated deliveries among ``orders`` with their reviews, once per category that they have in ``item_facts``."""
-    deliveries = lookup(orders.where(is_dated_delivery()), model.fact_reviews_by_order, "order_id")
-    return item_facts.select("order_id", "category_english").distinct().join(deliveries, "order_id")
-
-
 def delivery_by_distance(model: Model, band_km: int = 250) -> DataFrame:
     """Duration and lateness of shipments, one per delivery and seller, by bands of distance to the customer."""
     deliveries = lookup(model.orders.where(is_dated_delivery()), model.dim_customers, "customer_id")

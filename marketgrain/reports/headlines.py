@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from marketgrain.functions.numbers import money_total, or_zero, ratio, round_half_away, share_of
 from marketgrain.model.facts import is_dated_delivery, is_delivered
 from marketgrain.model.star import Model
-from marketgrain.operators.aggregates import side_by_side, summarize
+from marketgrain.operators.aggregates import one_row_each, side_by_side, summarize
+from marketgrain.operators.joins import lookup
 from marketgrain.operators.ranking import leader
 from marketgrain.reports.buyers import repeat_buyers
 from marketgrain.reports.delivery import delivery_figures
-from marketgrain.reports.sales import category_sales, delivered_sales, sales_figures, state_sales
+from marketgrain.reports.sales import is_sale, sales_figures
 
 
 def headline_summary(model: Model) -> DataFrame:
@@ -34,16 +35,7 @@ def headline_summary(model: Model) -> DataFrame:
         reviewed_orders=F.count("*"),
     )
     buyers = repeat_buyers(model)
-    categories = summarize(
-        category_sales(model),
-        product_revenue=or_zero(money_total(F.col("product_revenue").cast("decimal(28,2)"))),
-        top_category=leader("product_revenue", "category"),
-        top_category_revenue=F.max("product_revenue"),
-    )
-    states = summarize(
-        state_sales(model), top_state=leader("product_revenue", "state"), top_state_revenue=F.max("product_revenue")
-    )
-    return side_by_side([deliveries, reviews, buyers, categories, states]).select(
+    return side_by_side([deliveries, reviews, buyers, _revenue_and_leaders(model)]).select(
         "product_revenue",
         "delivered_orders",
         ratio("product_revenue", "delivered_orders").alias("average_order_value"),
@@ -54,7 +46,8 @@ def headline_summary(model: Model) -> DataFrame:
         *buyers.columns,
         "top_category",
         "top_category_revenue",
-        *states.columns,
+        "top_state",
+        "top_state_revenue",
     )
 
 
@@ -84,9 +77,26 @@ def dashboard_metrics(model: Model) -> DataFrame:
     )
 
 
+def _revenue_and_leaders(model: Model) -> DataFrame:
+    """The total and both leaders from one pass over the items. Only orders with a customer row have a state."""
+    customers = model.customers.selectExpr("customer_id", "customer_state", "true AS has_customer")
+    sales = lookup(model.grains.category_sales.where(is_delivered()), customers, "customer_id")
+    labels = {"category": F.col("category_english"), "state": F.col("customer_state")}
+    is_category = F.col("ranking") == "category"
+    entries = sales.select("*", one_row_each(labels, "ranking", "label")).where(is_category | F.col("has_customer"))
+    return summarize(
+        summarize(entries, "ranking", "label", revenue=F.sum("revenue")),
+        product_revenue=or_zero(money_total(F.when(is_category, F.col("revenue")))),
+        top_category=leader("revenue", "label", is_category),
+        top_category_revenue=F.max(F.when(is_category, F.col("revenue"))).cast("double"),
+        top_state=leader("revenue", "label", ~is_category),
+        top_state_revenue=F.max(F.when(~is_category, F.col("revenue"))).cast("double"),
+    )
+
+
 def _dashboard_figures(model: Model) -> list[DataFrame]:
     return [
-        summarize(delivered_sales(model.orders, model.items), **sales_figures()),
+        summarize(model.grains.sales.where(is_sale()), **sales_figures()),
         summarize(model.orders.where(is_dated_delivery()), **delivery_figures()),
         summarize(
             model.fact_reviews_by_order,

@@ -12,11 +12,13 @@ from marketgrain.functions.numbers import or_zero
 from marketgrain.model.star import Model
 from marketgrain.operators.aggregates import stack_labelled
 from marketgrain.operators.ranking import ranked, top_per_group
-from marketgrain.reports.catalog import COPIES, PUBLISHED, REPORTS, control_totals
+from marketgrain.reports.catalog import COPIES, PUBLISHABLE, PUBLISHED, REPORTS, control_totals
 from marketgrain.session import concurrently
 from marketgrain.sources.csv_files import read_exact_csv, write_csv
 from marketgrain.sources.files import is_committed
 from marketgrain.sources.inputs import Tables
+from marketgrain.sources.scratch import scratch_space
+from marketgrain.sources.table_sets import TableSet
 
 CHART_REPORTS = (
     "monthly_sales",
@@ -52,18 +54,19 @@ RECONCILED_FIGURES = {
 
 
 class PublishedReports(Tables):
-    """The reports in a folder, with their declared schemas. A report whose writing was cut short counts as missing."""
+    """The reports that were last committed in a folder, with their declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str, names: Iterable[str] = PUBLISHED) -> None:
         self.names = tuple(names)
-        missing = [name for name in self.names if not is_committed(spark, f"{folder}/{name}")]
+        self.tables = tables = TableSet(spark, folder)
+        missing = [name for name in self.names if name not in tables or not is_committed(spark, tables.path(name))]
         if missing:
             raise MissingInputError(f"Reports are not published in {folder}: {', '.join(missing)}")
-        super().__init__(spark, lambda name: read_exact_csv(spark, f"{folder}/{name}", PUBLISHED[name].schema))
+        super().__init__(spark, lambda name: read_exact_csv(spark, tables.path(name), PUBLISHABLE[name].schema))
 
     def control_totals(self) -> DataFrame:
         """Each report's row count and control total."""
-        columns = {name: self[name].select(PUBLISHED[name].control_column) for name in self.names}
+        columns = {name: self[name].select(PUBLISHABLE[name].control_column) for name in self.names}
         return control_totals(columns, "report")
 
     def reconciliation(self) -> DataFrame:
@@ -72,20 +75,45 @@ class PublishedReports(Tables):
         return control_totals(columns, "figure").select("figure", or_zero("control_total").alias("value"))
 
 
+class Publication:
+    """New versions of some reports in a folder. Readers see none of them until :meth:`commit`, and then all."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.tables = TableSet(spark, folder)
+        self._written: list[str] = []
+
+    def earlier(self, name: str) -> DataFrame:
+        """A report as it stands published."""
+        return read_exact_csv(self.spark, self.tables.path(name), PUBLISHABLE[name].schema)
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a report and its copies as headed CSV in the order of ``rows``, and return what was written."""
+        path = write_csv(rows, self.tables.spare_folder(name), name)
+        self._written.append(name)
+        written = read_exact_csv(self.spark, path, PUBLISHABLE[name].schema)
+        for copy in (copy for copy, original in COPIES.items() if original == name):
+            self.write(copy, ranked(written, PUBLISHABLE[name].control_column, written.columns[0]))
+        return written
+
+    def commit(self) -> PublishedReports:
+        """Put the written reports in place of the earlier ones."""
+        self.tables.commit(self._written)
+        return PublishedReports(self.spark, self.tables.folder, sorted(self._written))
+
+
 def publish_reports(model: Model, folder: str, names: Iterable[str] = REPORTS) -> PublishedReports:
-    """Write reports as headed CSV in their row order, all at the same time, in place of earlier ones."""
-
-    def publish(name: str) -> list[str]:
-        report = REPORTS[name]
-        path = write_csv(report.compute(model), folder, name)
-        copies = [copy for copy, original in COPIES.items() if original == name]
-        for copy in copies:
-            rows = read_exact_csv(model.spark, path, report.schema)
-            write_csv(ranked(rows, report.control_column, rows.columns[0]), folder, copy)
-        return [name, *copies]
-
-    written = concurrently(model.spark, publish, names)
-    return PublishedReports(model.spark, folder, [name for group in written.values() for name in group])
+    """Compute reports side by side and publish them as one set, in place of earlier ones.
+
+    A set with all the charts' reports draws on one shared table of order totals.
+    """
+    names, publication = list(names), Publication(model.spark, folder)
+    with scratch_space(model.spark):
+        model = model.replacing()
+        if set(CHART_REPORTS) <= set(names):
+            model.grains.share()
+        concurrently(model.spark, lambda name: publication.write(name, PUBLISHABLE[name].compute(model)), names)
+    return publication.commit()
 
 
 def leaderboards(spark: SparkSession, folder: str, lengths: Mapping[str, int] = BOARD_LENGTHS) -> DataFrame:

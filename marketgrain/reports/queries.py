@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketgrain.model.star import Model
-from marketgrain.reports import buyers, cube, delivery, headlines, orders, payments, reviews, sales, sellers
+from marketgrain.reports import baskets, buyers, cube, delivery, headlines, orders, payments, reviews, sales, sellers
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,3 +126,13 @@ def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 def dashboard_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The one-row metrics table of the published dashboard."""
     return headlines.dashboard_metrics(Model.from_folder(spark, source_dir))
+
+
+def buyer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every buyer graded on recency, frequency and delivered revenue."""
+    return buyers.buyer_value_scores(Model.from_folder(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product pairs that are repeatedly bought in one order, and how much more often than by chance."""
+    return baskets.products_bought_together(Model.from_folder(spark, source_dir))

@@ -11,35 +11,42 @@ from pyspark.sql import functions as F
 
 from marketgrain.functions.numbers import money_total
 from marketgrain.model.facts import is_delivered
+from marketgrain.model.grains import item_totals
 from marketgrain.model.star import Model
 from marketgrain.operators.aggregates import summarize
 from marketgrain.operators.ranking import ranked
 
+TOP_PRODUCTS = 20
+
+
+def is_sale() -> Column:
+    """An order with item totals is delivered and has items."""
+    return is_delivered() & F.col("lines").isNotNull()
+
 
 def delivered_sales(orders: DataFrame, items: DataFrame, *item_columns: str) -> DataFrame:
     """One row per delivered order and value of ``item_columns``, with its ``revenue`` and ``lines``."""
-    totals = summarize(items, "order_id", *item_columns, revenue=F.sum("price"), lines=F.count("*"))
-    return totals.join(orders.where(is_delivered()), "order_id")
+    return summarize(items, "order_id", *item_columns, **item_totals()).join(orders.where(is_delivered()), "order_id")
 
 
 def sales_figures() -> dict[str, Column]:
-    """Aggregates over rows of :func:`delivered_sales`."""
+    """Aggregates over delivered orders with their item totals."""
     return {"product_revenue": money_total("revenue"), "orders": F.count("*")}
 
 
 def monthly_sales(model: Model) -> DataFrame:
     """Revenue and orders by purchase month. Months without sales are not filled in."""
-    return sales_by_month(model.orders, model.items).orderBy("month")
+    return sales_by_month(model.grains.sales.where(is_sale())).orderBy("month")
 
 
-def sales_by_month(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of :func:`monthly_sales` for any orders, unsorted."""
-    return summarize(delivered_sales(orders, items), F.col("purchase_month").alias("month"), **sales_figures())
+def sales_by_month(sales: DataFrame) -> DataFrame:
+    """The rows of :func:`monthly_sales` for any delivered sales, unsorted."""
+    return summarize(sales, F.col("purchase_month").alias("month"), **sales_figures())
 
 
 def category_sales(model: Model) -> DataFrame:
     """Revenue, orders and lines by category, best first. An order counts once in each of its categories."""
-    sales = delivered_sales(model.orders, model.fact_order_items, "category_english")
+    sales = model.grains.category_sales.where(is_delivered())
     category = F.col("category_english").alias("category")
     totals = summarize(sales, category, **sales_figures(), item_lines=F.sum("lines"))
     return ranked(totals, "product_revenue", "category")
@@ -50,17 +57,22 @@ def top_categories(model: Model, limit: int = 15) -> DataFrame:
     return category_sales(model).limit(limit).drop("item_lines")
 
 
-def top_products(model: Model, limit: int = 20) -> DataFrame:
-    """The known products with the most revenue. Categories are looked up per product, not per item."""
+def product_sales(model: Model) -> DataFrame:
+    """Revenue, orders and lines of known products, best first. Categories are looked up per product, not per item."""
     sales = delivered_sales(model.orders, model.items, "product_id")
     totals = summarize(sales, "product_id", **sales_figures(), item_lines=F.sum("lines"))
     products = model.dim_products.selectExpr("product_id", "category_english AS category")
-    return ranked(products.join(totals, "product_id"), "product_revenue", "product_id", limit)
+    return ranked(products.join(totals, "product_id"), "product_revenue", "product_id")
+
+
+def top_products(model: Model, limit: int = TOP_PRODUCTS) -> DataFrame:
+    """The known products with the most revenue."""
+    return product_sales(model).limit(limit)
 
 
 def state_sales(model: Model) -> DataFrame:
     """Revenue, orders and distinct buyers by customer state, best first."""
-    sales = delivered_sales(model.orders, model.items).join(model.customers, "customer_id")
+    sales = model.grains.sales.where(is_sale()).select("customer_id", "revenue").join(model.customers, "customer_id")
     state = F.col("customer_state").alias("state")
     totals = summarize(sales, state, **sales_figures(), customers=F.count_distinct("customer_unique_id"))
     return ranked(totals, "product_revenue", "state")

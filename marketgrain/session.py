@@ -43,6 +43,14 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same cluster and settings, but temporary views of its own."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def unset_options(spark: SparkSession, options: Mapping[str, str]) -> dict[str, str]:
     """The part of ``options`` for which the session has no explicit value."""
     return {key: value for key, value in options.items() if spark.conf.get(key, None) is None}

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from contextlib import closing, suppress
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
-MANIFEST = "_manifest.json"
+# Written in turns, so that a stop in the middle of one leaves the other.
+MANIFESTS = ("_manifest-0.json", "_manifest-1.json")
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
@@ -55,35 +57,31 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether a file, or any file in a folder, has more than ``size`` bytes."""
-    return total_bytes(spark, path) > size and not file_listing(spark, [path]).where(f"length > {size}").isEmpty()
-
-
-def write_manifest(spark: SparkSession, folder: str, content: dict[str, Any]) -> None:
-    """Record what a folder of several tables holds. Jobs blank it before they write and fill it in last."""
-    file_system, location = locate(spark, f"{folder}/{MANIFEST}")
-    stream = file_system.create(location, True)
-    try:
-        stream.write(json.dumps(content).encode())
-    finally:
-        stream.close()
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small file, and return its path with its file system's scheme."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(location).toString()
 
 
 def update_manifest(spark: SparkSession, folder: str, **entries: Any) -> None:
-    """Set some entries of a folder's manifest and keep the others."""
-    write_manifest(spark, folder, read_manifest(spark, folder) | entries)
+    """Set some entries of the record of what a folder holds, all at once, and keep the others."""
+    latest = _latest_manifest(spark, folder)
+    manifest = {"version": latest["version"] + 1, "entries": latest["entries"] | entries}
+    write_bytes(spark, f"{folder}/{MANIFESTS[manifest['version'] % 2]}", json.dumps(manifest).encode())
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict[str, Any]:
-    """A folder's manifest, empty if it is absent or was cut short by a stop."""
-    file_system, location = locate(spark, f"{folder}/{MANIFEST}")
-    if not file_system.exists(location):
-        return {}
-    stream = file_system.open(location)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    except json.JSONDecodeError:
-        return {}
-    finally:
-        stream.close()
+    """The entries of a folder's manifest as last written in full, none if it never was."""
+    return _latest_manifest(spark, folder)["entries"]
+
+
+def _latest_manifest(spark: SparkSession, folder: str) -> dict[str, Any]:
+    manifests = [{"version": -1, "entries": {}}]
+    for name in MANIFESTS:
+        file_system, location = locate(spark, f"{folder}/{name}")
+        if file_system.exists(location):
+            with closing(file_system.open(location)) as stream, suppress(json.JSONDecodeError):
+                manifests.append(json.loads(bytes(stream.readAllBytes())))
+    return max(manifests, key=lambda manifest: manifest["version"])

@@ -45,7 +45,7 @@ class Tables:
 
 
 class Sources(Tables):
-    """The typed inputs: the nine sources, and the feeds ``order_updates`` and ``csv_records``."""
+    """The typed inputs: the nine sources, the feed ``order_updates``, and the two feeds of raw CSV records."""
 
     names = tuple(INPUT_SCHEMAS)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgrain.operators.aggregates import latest_per_key, stack
+from marketgrain.operators.joins import narrow_for_lookup
 from marketgrain.sources.files import child_names, is_committed, total_bytes
 from marketgrain.sources.schemas import Schema, ddl, empty_table
 
@@ -34,16 +35,20 @@ class KeyedTable:
     key: str
     max_pending: int = 16
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch number."""
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a batch number.
+
+        ``near`` has one column, the key or a part of it. Each folder is then cut down to about the rows with its
+        values before the folders are merged, so no other row is shuffled however large the pending changes are.
+        """
         folders = self._live_folders(before)
         if not folders:
             return empty_table(self.spark, self.schema)
-        snapshot, *batches = folders
+        snapshot, batches = self._read(folders[0], near), folders[1:]
         if not batches:
-            return self._read(snapshot)
-        untouched = self._read(snapshot).join(stack(map(self._read, batches)), self.key, "left_anti")
-        return untouched.unionByName(self._merged(batches)).select(*self.schema)
+            return snapshot
+        untouched = snapshot.join(stack(self._read(name, near) for name in batches), self.key, "left_anti")
+        return untouched.unionByName(self._merged(batches, near)).select(*self.schema)
 
     def next_batch(self) -> int:
         """The first batch number that the table has not taken yet."""
@@ -79,14 +84,15 @@ class KeyedTable:
         else:
             self._write(self.read(), batch, "snapshot")
 
-    def _merged(self, batches: list[str]) -> DataFrame:
+    def _merged(self, batches: list[str], near: DataFrame | None = None) -> DataFrame:
         if len(batches) == 1:
-            return self._read(batches[0])
-        changes = stack(self._read(name).withColumn("_batch", F.lit(_batch_of(name))) for name in batches)
+            return self._read(batches[0], near)
+        changes = stack(self._read(name, near).withColumn("_batch", F.lit(_batch_of(name))) for name in batches)
         return latest_per_key(changes, self.key, ["_batch"]).drop("_batch")
 
-    def _read(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(f"{self.path}/{folder}")
+    def _read(self, folder: str, near: DataFrame | None) -> DataFrame:
+        rows = self.spark.read.schema(ddl(self.schema)).parquet(f"{self.path}/{folder}")
+        return rows if near is None else narrow_for_lookup(rows, near, *near.columns)
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
         rows.select(*self.schema).write.mode("overwrite").parquet(f"{self.path}/{batch:010d}-{kind}")

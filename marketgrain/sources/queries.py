@@ -1,11 +1,13 @@
-"""Loading the raw CSV records of a folder into scratch tables, with one row per record as the outcome."""
+"""Loading the raw CSV records of a folder into scratch tables. A single source gives one row per record."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketgrain.sources.csv_records import load_records
+from marketgrain.sources.deliveries import ingest_delivery
 from marketgrain.sources.inputs import Sources
+from marketgrain.sources.schemas import RECORD_FEEDS
 from marketgrain.sources.scratch import scratch_folder
 
 
@@ -29,6 +31,16 @@ def load_customers_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load(spark, source_dir, "customers")
 
 
+def load_payments_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment records, with exact amounts and unreadable numbers as nulls."""
+    return _load(spark, source_dir, "payments")
+
+
+def ingest_csv_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the records of all nine sources, and account per column for every value loaded, missing or lost."""
+    return ingest_delivery(Sources.from_folder(spark, source_dir), scratch_folder(spark, "delivery"))
+
+
 def _load(spark: SparkSession, source_dir: str, source: str) -> DataFrame:
-    records = Sources.from_folder(spark, source_dir).csv_records
+    records = Sources.from_folder(spark, source_dir)[RECORD_FEEDS[source]]
     return load_records(records, source, scratch_folder(spark, "records")).outcome()

@@ -96,8 +96,19 @@ SOURCE_SCHEMAS: dict[str, Schema] = {
 }
 """The nine sources from which the model is built."""
 
-INPUT_SCHEMAS: dict[str, Schema] = {**SOURCE_SCHEMAS, "order_updates": ORDER_UPDATES, "csv_records": CSV_RECORDS}
-"""The sources and the two optional feeds."""
+INPUT_SCHEMAS: dict[str, Schema] = {
+    **SOURCE_SCHEMAS,
+    "order_updates": ORDER_UPDATES,
+    "csv_records": CSV_RECORDS,
+    "csv_extra_records": CSV_RECORDS,
+}
+"""The sources and the optional feeds."""
+
+RECORD_FEEDS = {
+    **dict.fromkeys(("orders", "customers", "items", "reviews"), "csv_records"),
+    **dict.fromkeys(("payments", "products", "sellers", "geolocation", "translation"), "csv_extra_records"),
+}
+"""The feed in which each source's raw CSV records arrive."""
 
 FILE_STEMS = {
     "customers": "market_customers",
@@ -111,6 +122,7 @@ FILE_STEMS = {
     "translation": "category_translation",
     "order_updates": "order_updates",
     "csv_records": "csv_records",
+    "csv_extra_records": "csv_extra_records",
 }
 """Default file names of the inputs, without their extension."""
 

@@ -9,12 +9,17 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketgrain.errors import MissingInputError
 from marketgrain.sources.files import locate
 
+# Jobs that run side by side inherit their caller's local properties, and so its scratch space.
+_SPACE_PROPERTY = "marketgrain.scratch.space"
+
 _choosing_root = threading.Lock()
 
 
@@ -31,7 +36,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named folder that is removed again when the application ends."""
     folder = f"{checkpoint_root(spark)}/marketgrain-{purpose}-{uuid.uuid4().hex}"
     file_system, location = locate(spark, folder)
@@ -40,6 +45,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that lasts as long as the enclosing :func:`scratch_space`, or else as the application."""
+    space = spark.sparkContext.getLocalProperty(_SPACE_PROPERTY)
+    return f"{space}/{purpose}-{uuid.uuid4().hex}" if space else lasting_folder(spark, purpose)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made in a block when it ends. Write or collect the results inside the block.
+
+    A long-running application, such as a dashboard server, wraps each request in one. Other threads are not affected.
+    """
+    context = spark.sparkContext
+    enclosing, folder = context.getLocalProperty(_SPACE_PROPERTY), lasting_folder(spark, "space")
+    context.setLocalProperty(_SPACE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SPACE_PROPERTY, enclosing)
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame into a scratch table and return that table, which cuts the lineage."""
     spark = frame.sparkSession

@@ -55,7 +55,7 @@ class LiveOrderStatus(StreamJob):
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         current = self._table("current_versions", _VERSIONS)
-        winners = newer_versions(batch, current.read(before=number)).persist()
+        winners = newer_versions(batch, current.read(before=number, near=batch.select("order_id"))).persist()
         try:
             current.upsert(winners, number)
             add_to_totals(self._totals, ["order_status"], _movements(winners), number)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketgrain.functions.times import elapsed_days, elapsed_seconds, wall_clock
 from marketgrain.model.facts import fact_reviews_by_order, with_timing
 from marketgrain.model.schemas import MODEL_SCHEMAS
+from marketgrain.sources.files import read_manifest, update_manifest
 from marketgrain.sources.keyed_table import KeyedTable
 from marketgrain.sources.schemas import ddl
 from marketgrain.streaming.job import StreamJob
@@ -40,22 +42,25 @@ class LateDeliveryComplaints(StreamJob):
 
     Only late deliveries and poor reviews enter the join's state. By default they wait for a partner for ever. Where
     the feeds promise to run at most ``max_disorder`` out of order, such as ``"60 days"``, older state is let go.
-    The reviews of one order are spread over up to ``salts`` tasks, with a copy of the delivery in each.
+
+    The reviews of one order are spread over up to ``salts`` tasks, with a copy of the delivery in each. The default,
+    the square root of the state partitions, balances a hot order's share of a task against the cost of the copies.
+    Like the partitions, the salts are fixed at the first start.
     """
 
     worst_score: int = 2
     window_days: int = 30
     max_disorder: str | None = None
-    salts: int = 8
+    salts: int | None = None
 
     def start(self, orders: DataFrame, reviews: DataFrame) -> StreamingQuery:
         """Follow a stream of orders and a stream of review records."""
-        arrival = "order_delivered_customer_date"
+        arrival, salts = "order_delivered_customer_date", self._fixed_salts()
         late = with_timing(orders).where("delivery_late").select(
             F.col("order_id").alias("late_order_id"),
             _instant(arrival).alias("delivered_at"),
             elapsed_days("order_estimated_delivery_date", arrival).alias("days_late"),
-            F.explode(F.lit(list(range(self.salts)))).alias("copy"),
+            F.explode(F.lit(list(range(salts)))).alias("copy"),
         )
         poor = reviews.where(F.col("review_score") <= self.worst_score).where("review_answer_timestamp IS NOT NULL")
         # The task id needs a step of its own. In the last step it would hold the join's not-null filters above it,
@@ -65,7 +70,7 @@ class LateDeliveryComplaints(StreamJob):
             "review_id",
             "review_score",
             _instant("review_answer_timestamp").alias("answered_at"),
-            F.pmod(F.hash("review_id", "task"), F.lit(self.salts)).alias("salt"),
+            F.pmod(F.hash("review_id", "task"), F.lit(salts)).alias("salt"),
         )
         if self.max_disorder:
             late = late.withWatermark("delivered_at", self.max_disorder)
@@ -79,6 +84,12 @@ class LateDeliveryComplaints(StreamJob):
         """The matches of all finished batches."""
         return self.spark.read.schema(ddl(_COMPLAINTS)).parquet(self._path)
 
+    def _fixed_salts(self) -> int:
+        if "salts" not in read_manifest(self.spark, self.folder):
+            partitions = self.state_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            update_manifest(self.spark, self.folder, salts=self.salts or math.ceil(math.sqrt(partitions)))
+        return read_manifest(self.spark, self.folder)["salts"]
+
     @property
     def _path(self) -> str:
         return f"{self.folder}/complaints"

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketgrain.model.facts import is_delivered, with_timing
 from marketgrain.operators.aggregates import stack, summarize
 from marketgrain.sources.keyed_table import KeyedTable
+from marketgrain.sources.stored_lookup import StoredLookup
 from marketgrain.streaming.job import StreamJob, add_to_totals, first_arrivals
 
 
@@ -19,13 +20,14 @@ class LiveMonthlySales(StreamJob):
     """
 
     def start(self, items: DataFrame, orders: DataFrame) -> StreamingQuery:
-        """Follow a stream of item lines, whose ``orders`` are a table at rest."""
-        delivered = with_timing(orders).where(is_delivered()).selectExpr("order_id", "purchase_month AS month")
+        """Follow a stream of item lines, whose ``orders`` are a table at rest that is read once per start."""
+        months = with_timing(orders).where(is_delivered()).selectExpr("order_id", "purchase_month AS month")
+        delivered = StoredLookup(months, "order_id")
         new_orders = first_arrivals(items.select("order_id")).withColumn("first_line", F.lit(1))
 
         def add(batch: DataFrame, number: int) -> None:
             per_order = summarize(batch, "order_id", product_revenue=F.sum("price"), orders=F.count("first_line"))
-            add_to_totals(self._report, ["month"], per_order.join(delivered, "order_id"), number)
+            add_to_totals(self._report, ["month"], per_order.join(delivered.near(batch), "order_id"), number)
 
         return self._start_batches(stack([items.select("order_id", "price"), new_orders]), add)
 

@@ -189,11 +189,11 @@ def awkward_marketplace(seed: int = 5) -> dict[str, list[dict]]:
         delay = dt.timedelta(days=rng.choice([0, 7, 20]), microseconds=rng.randrange(2))
         return update(number, changed, some_order(key("o", 240)), changed + delay)
 
-    def some_record(number):
+    def some_record(number, sources=("orders", "items", "reviews", "customers", "Orders")):
         fields = ("", "NA", '"NULL"', " x ", "00409", "-7", '"12,90"', "1st", '"a ""b"",\r\nc\\"', "9" * 20)
         fields += ("2024-03-10 02:30:00", "2024-02-30 00:00:00", '"2023-01-01 23:59:59"')
         text = ",".join(rng.choices(fields, k=rng.randrange(1, 10)))
-        source = rng.choice(["orders", "items", "reviews", "customers", "Orders"])
+        source = rng.choice(sources)
         return {"record_id": number, "source_name": source, "record_text": text}
 
     def coordinate():
@@ -227,4 +227,5 @@ def awkward_marketplace(seed: int = 5) -> dict[str, list[dict]]:
         "translation": [translation(name, english) for name, english in names.items()],
         "order_updates": with_copies([some_update(number) for number in range(150)]),
         "csv_records": [some_record(number) for number in range(400)],
+        "csv_extra_records": [some_record(n, ("payments", "products", "geolocation", "items")) for n in range(400)],
     }

@@ -4,6 +4,7 @@ import csv
 import json
 import logging
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -23,14 +24,16 @@ from marketgrain import (
 from marketgrain.cli import main
 from marketgrain.dashboard.interactive import dashboard
 from marketgrain.model.schemas import MODEL_SCHEMAS
+from marketgrain.model.store import store_tables
 from marketgrain.plans import refresh
 from marketgrain.plans.build import reload_table
 from marketgrain.plans.statements import split_script
 from marketgrain.reports import delivery, payments
-from marketgrain.reports.catalog import REPORTS
+from marketgrain.reports.catalog import PUBLISHABLE, REPORTS
 from marketgrain.reports.published import leaderboards
 from marketgrain.sources.schemas import FILE_STEMS, SOURCE_SCHEMAS
-from tests.builders import awkward_marketplace, item, model_of, order, product, write_sources
+from marketgrain.sources.table_sets import TableSet
+from tests.builders import awkward_marketplace, item, model_of, order, product, sources_of, write_sources
 from tests.compare import assert_rows
 
 ROWS = awkward_marketplace()
@@ -44,6 +47,10 @@ def csv_rows(folder):
     return rows
 
 
+def report_rows(spark, output, name):
+    return csv_rows(TableSet(spark, output.reports).path(name))
+
+
 def fail(*_):
     raise RuntimeError("stopped")
 
@@ -120,12 +127,36 @@ def test_a_repeated_key_stops_a_build_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "model").exists()
 
 
-def test_report_files_are_in_row_order(output):
-    states = csv_rows(f"{output.reports}/state_sales")
-    assert csv_rows(f"{output.reports}/region_sales") == states
+def test_a_stopped_publish_leaves_the_whole_earlier_set(spark, tmp_path, monkeypatch):
+    names = ["monthly_sales", "category_sales"]
+
+    def publish(price):
+        publish_reports(model_of(spark, orders=[order("o1")], items=[item("o1", price)]), str(tmp_path), names)
+
+    def totals():
+        return {row.control_total for row in PublishedReports(spark, str(tmp_path), names).control_totals().collect()}
+
+    publish(1)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setitem(PUBLISHABLE, names[1], replace(REPORTS[names[1]], compute=fail))
+        publish(2)
+    assert totals() == {1}
+    publish(3)
+    assert totals() == {3}
+
+
+def test_reports_from_the_shared_table_equal_those_computed_alone(spark, output):
+    model, reports = StoredModel(spark, output.model), PublishedReports(spark, output.reports)
+    for name, report in REPORTS.items():
+        assert_rows(reports[name], report.compute(model))
+
+
+def test_report_files_are_in_row_order(spark, output):
+    states = report_rows(spark, output, "state_sales")
+    assert report_rows(spark, output, "region_sales") == states != []
     revenues = [float(row["product_revenue"]) for row in states]
     assert revenues == sorted(revenues, reverse=True)
-    months = [row["month"] for row in csv_rows(f"{output.reports}/monthly_sales")]
+    months = [row["month"] for row in report_rows(spark, output, "monthly_sales")]
     assert months == sorted(months)
 
 
@@ -140,8 +171,10 @@ def test_the_dashboard_falls_back_on_published_reports(spark, output, tmp_path,
     with caplog.at_level(logging.WARNING):
         panels = dashboard(spark, str(tmp_path), output.reports).collect()
     assert "no filter applies" in caplog.text
-    revenue = float(csv_rows(f"{output.reports}/dashboard_metrics")[0]["product_revenue"])
-    assert ("kpi", "revenue", revenue) in panels and len({row.panel for row in panels}) == 7
+    revenue = float(report_rows(spark, output, "dashboard_metrics")[0]["product_revenue"])
+    assert ("kpi", "revenue", revenue) in panels and len({row.panel for row in panels}) == 9
+    assert ("kpi", "customers", None) in panels
+    assert {"5", "2.5"} <= {row.label for row in panels if row.panel == "review_scores"}
 
 
 def test_every_missing_report_is_named(spark, tmp_path):
@@ -171,6 +204,14 @@ def test_parameters_are_values_never_sql(spark, output):
     assert sql.query("SELECT count(*) FROM fact_orders WHERE order_id = :id", {"id": "o1"}).first()[0] == 1
 
 
+def test_two_open_models_answer_independently(spark, output, tmp_path):
+    small = store_tables(sources_of(spark, orders=[order("o1")]), str(tmp_path), ["fact_orders"])
+    opened = [ModelSql(model) for model in (small, StoredModel(spark, output.model))]
+    assert [sql.query("SELECT count(*) FROM fact_orders").first()[0] for sql in opened] == [1, len(ROWS["orders"])]
+    assert opened[0].query("SELECT * FROM fact_orders").columns == list(MODEL_SCHEMAS["fact_orders"])
+    assert not spark.catalog.tableExists("fact_orders")
+
+
 def test_scripts_are_split_outside_quotes_and_comments():
     script = "-- name: first\nSELECT ';', 'it\\'s;' AS `a;b`; /* ; */ SELECT 2 -- don't;\n;; -- the end"
     assert split_script(script) == {
@@ -190,7 +231,16 @@ def test_scripts_are_split_outside_quotes_and_comments():
         (["dashboard {model} {reports} --statuses --first-month 2024-01"], "|orders   |0.0"),
         (["sql {model} VALUES(upper(?)) bound"], "BOUND"),
         (["query delivery_kpis {parquet}"], "late_pct"),
-        (["stream {model}/tables {tmp} reviews_by_order --file reviews=fact_reviews"], "review_records"),
+        (
+            ["ingest {parquet} {tmp}/in", "stream {tmp}/in/a {tmp}/job reviews_by_order --file reviews=reviews"],
+            "review_records",
+        ),
+        (["experience {model} --states ZR --statuses delivered --last-month 2023-12"], "|top_products|p0"),
+        (["published-dashboard {reports}"], "|kpi "),
+        (["pages {model} {tmp} --first-day 2023-02-01 --states TL --highest-score 2"], "|state   |TL "),
+        (["locate {reports}"], "/region_sales"),
+        (["refresh-sales {parquet} {model} {tmp}", "refresh-months {parquet} {model} {tmp}"], "product_sales"),
+        (["status-history {parquet} {tmp} --as-of 2024-03-08"], "period_number"),
         (["merge-updates {parquet} {model} {tmp}", "measures {model} --current-orders {tmp}"], "|{n} "),
     ],
     ids=lambda value: value[0].split()[0] if isinstance(value, list) else "",

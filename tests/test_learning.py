@@ -57,6 +57,18 @@ def test_predictions_never_see_the_outcome_of_a_scored_order(spark, predict):
     assert predictions(undecided) == pytest.approx(original)
 
 
+@pytest.mark.parametrize("predict", [predict_late_delivery, predict_delivery_days])
+def test_every_seller_of_an_order_moves_its_prediction(spark, predict):
+    arrivals = {"quick": "2024-01-12", "brisk": "2024-01-12", "slow": "2024-02-10"}
+    past = [(f"{name}{n}", name) for name in arrivals for n in range(20)]
+    orders = [order(order_id, arrived=arrivals[name], promised="2024-01-20") for order_id, name in past]
+    orders += [order(name, bought=CUTOFF, promised="2024-05-11") for name in ("brisk", "slow")]
+    items = [item(order_id, seller=name) for order_id, name in past]
+    items += [item(name, seller=one, line=n) for name in ("brisk", "slow") for n, one in enumerate(["quick", name])]
+    predicted = {row[0]: row[2] for row in predict(model_of(spark, orders=orders, items=items), CUTOFF).collect()}
+    assert predicted["slow"] > predicted["brisk"]
+
+
 @pytest.mark.parametrize("deliveries", [0, 1, 3])
 def test_a_history_with_nothing_to_learn_still_gives_predictions(spark, deliveries):
     history = [order(f"past{n}", arrived="2024-01-15", promised="2024-01-20") for n in range(deliveries)]
@@ -103,7 +115,7 @@ def test_a_product_is_scored_as_if_it_had_no_category(spark):
     sizes = (None, 0, *range(1, 9))
     products = [product(f"p{n}", rng.choice("abcde"), rng.choices(sizes, k=4)) for n in range(24)]
     suggested = suggestions(spark, products)
-    assert suggestions(spark, products, max_per_pass=2) == suggested
+    assert suggestions(spark, products, categories_per_block=2) == suggested
     for n in range(4):
         hidden = [*products[:n], products[n] | {"product_category_name": None}, *products[n + 1 :]]
         assert suggestions(spark, hidden)[f"p{n}"] == suggested[f"p{n}"]
@@ -133,6 +145,16 @@ def test_the_forecast_continues_a_line_and_ignores_the_future(spark):
     assert_rows(forecast_state_revenue(model, "2024-09"), [("KV", 30.0, float(sum(range(160, 190))))])
 
 
+def test_a_two_year_old_sale_moves_the_forecast(spark):
+    def forecast(old_price):
+        orders = [order("old", bought="2022-08-01"), order("recent", bought="2024-08-01")]
+        items = [item("old", old_price), item("recent", 900)]
+        model = model_of(spark, customers=[customer()], orders=orders, items=items)
+        return forecast_state_revenue(model, "2024-09").first().forecast_revenue
+
+    assert forecast(10) > forecast(500) > 0
+
+
 def assert_settled(rows, count):
     """Checks the laws of k-means and returns the cost as a share of that of a single zone."""
     points = np.array([(row.latitude, row.longitude) for row in rows])

@@ -1,10 +1,13 @@
 """Measures, and the one-way flow of their filters."""
 
+import re
+
 import pytest
 
 from marketgrain import Between, evaluate
 from marketgrain.measures.definitions import AGGREGATES, ATTRIBUTES, MEASURES, RATIOS
 from marketgrain.measures.evaluation import evaluate_sections
+from marketgrain.model.schemas import MODEL_SCHEMAS
 from tests.builders import customer, item, model_of, order, payment, point, product, review, seller
 from tests.compare import assert_rows
 
@@ -50,6 +53,8 @@ def test_every_attribute_can_group_and_filter(shop):
         ({"customer_state": [None]}, {"product_revenue": 100, "orders": 0}),
         ({"latitude": Between(1, 2)}, {"product_revenue": 12, "average_order_review": 1.5}),
         ({"date": Between("2024-01-10", "2024-01-10")}, {"orders": 1, "payment_value": 12}),
+        ({"geolocation_zip_code_prefix": ["00409"]}, {"orders": 1, "payment_value": 12}),
+        ({"category_product_revenue": Between(4)}, {"category_review_score": 3.25, "product_revenue": 116}),
         ({"seller_state": ["ZR"]}, {"product_revenue": 2, "payment_value": 66, "orders": 2}),
         ({"seller_state": ["ZR"], "payment_type": ["voucher"]}, {"product_revenue": 2, "payment_value": 4}),
         ({"product_weight_g": Between(699.5)}, {"product_revenue": 10, "category_review_score": 8 / 3}),
@@ -68,6 +73,35 @@ def test_a_measure_repeats_across_an_attribute_that_does_not_reach_it(shop):
     assert_rows(evaluate(shop, ["orders"], ["payment_type"]), [("credit_card", 2), ("voucher", 2)])
 
 
+def test_every_column_of_the_model_is_an_attribute():
+    assert {column for schema in MODEL_SCHEMAS.values() for column in schema} <= ATTRIBUTES
+
+
+def test_attributes_of_different_facts_combine_under_their_orders(shop):
+    values = evaluate(shop, ["product_revenue", "payment_value", "orders"], ["category_english", "payment_type"])
+    by_card = [("A", "credit_card", 10, 62, 2), ("B", "credit_card", 6, 62, 2), (None, "credit_card", 100, 62, 2)]
+    assert_rows(values, [*by_card, ("B", "voucher", 6, 4, 2)])
+    assert not re.search("Cartesian|NestedLoop", values._jdf.queryExecution().executedPlan().toString())
+    assert_rows(
+        evaluate(shop, ["product_revenue"], ["year", "seller_state", "review_score"], {"year": [2024]}),
+        [(2024, state, score, revenue) for state, revenue in (("KV", 10), ("ZR", 2)) for score in (1, 2)],
+    )
+
+
+def test_itemless_groups_and_unknown_customers_keep_their_orders(spark):
+    model = model_of(
+        spark,
+        orders=[order("sold"), order("bare", bought="2021-01-01", customer="gone")],
+        customers=[customer()],
+        products=[product("p1", "a")],
+        items=[item("sold", 3)],
+        payments=[payment("bare", 9)],
+    )
+    values = evaluate(model, ["product_revenue", "orders", "payment_value"], ["year", "category_english"])
+    assert_rows(values, [(2024, "A", 3, 1, None), (2021, None, None, 1, 9)])
+    assert_rows(evaluate(model, ["orders", "payment_value"], filters={"known_customer": [False]}), [(1, 9)])
+
+
 def test_orphans_can_be_grouped_by_their_own_order_id(shop):
     values = evaluate(shop, ["product_revenue", "orders"], ["order_id"])
     assert_rows(values, [("done", 12, 1), ("void", 4, 1), ("orphan", 100, 0)])
@@ -85,7 +119,6 @@ def test_sections_equal_separate_evaluations(shop):
         ({"measures": ["profit"]}, "Unknown measures: profit"),
         ({"measures": []}, "at least one"),
         ({"filters": {"colour": ["red"]}}, "Unknown attributes: colour"),
-        ({"by": ["category_english", "payment_type"]}, "evaluate them apart"),
         ({"by": ["payment_value"]}, "a measure and a grouping"),
     ],
 )

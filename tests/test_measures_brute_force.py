@@ -111,11 +111,19 @@ def test_any_groupings_under_any_filters(model, facts, seed):
     by = rng.sample(list(ORDER_FILTERS), rng.randrange(not own, 3)) + own
     filters = dict(rng.sample([*ORDER_FILTERS.items(), *OWN_FILTERS.items()], rng.randrange(4)))
 
-    # A combination occurs if it is on a row that some measure, narrowed by all of its attributes, takes in.
-    views = [(fact, []) for fact in facts if set(own) <= set(OWN_ATTRIBUTES[fact])]
-    views += [("orders", lifted) for lifted in (["order_status"], ["order_status", "delivery_late"]) if not own]
-    rows = [select(facts, fact, filters.items(), lifted) for fact, lifted in views if not set(lifted) & set(by)]
-    combinations = {tuple(row.get(name) for name in by) for some in rows for row in some}
+    def occurring(views, attributes):
+        rows = [select(facts, fact, filters.items(), lifted) for fact, lifted in views if not set(lifted) & set(by)]
+        return {tuple(row.get(name) for name in attributes) for some in rows for row in some}
+
+    # A combination occurs if it is on a row that some measure takes in. Attributes that don't reach that measure are
+    # null, and it is then listed only if no finer combination covers it.
+    combinations = set()
+    for reached in range(len(own), -1, -1):
+        width = len(by) - len(own) + reached
+        views = [(fact, []) for fact in facts if set(own) & set(OWN_ATTRIBUTES[fact]) == set(own[:reached])]
+        views += [("orders", lifted) for lifted in (["order_status"], ["order_status", "delivery_late"]) if not reached]
+        uncovered = occurring(views, by[:width]) - {combination[:width] for combination in combinations} - {()}
+        combinations |= {(*combination, *[None] * (len(by) - width)) for combination in uncovered}
 
     expected = []
     for combination in combinations:

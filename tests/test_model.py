@@ -121,12 +121,24 @@ def test_a_repeated_lookup_key_is_refused_even_if_unused(spark, tmp_path, query,
 def test_a_stored_model_offers_what_was_stored_once_it_is_finished(spark, tmp_path):
     rows = {"orders": [order("o1")], "customers": [customer()], "items": [item("o1", 1)]}
     tables = [table for table, _ in PLAIN_VIEWS.values()]
-    stored = store_tables(sources_of(spark, **rows), str(tmp_path), tables, coordinates=False)
+    stored = store_tables(sources_of(spark, **rows), str(tmp_path), tables)
     for view in PLAIN_VIEWS:
         assert_rows(stored[view], model_of(spark, **rows)[view])
     with pytest.raises(MissingInputError, match="stored without dim_date"):
         stored["dim_date"]
+    assert "latitude" not in stored.dim_customers.columns
 
-    ModelWriter(spark, str(tmp_path))
+
+def test_a_rebuild_shows_only_once_it_is_finished(spark, tmp_path):
+    def start_build(sellers):
+        writer = ModelWriter(spark, str(tmp_path))
+        writer.write("dim_sellers", spark.range(sellers))
+        return writer
+
+    first = start_build(1)
     with pytest.raises(MissingInputError, match="No finished model"):
         StoredModel(spark, str(tmp_path))
+    opened = first.finish()
+    start_build(2)
+    assert opened.dim_sellers.count() == StoredModel(spark, str(tmp_path)).dim_sellers.count() == 1
+    assert [start_build(sellers).finish().dim_sellers.count() for sellers in (3, 4)] == [3, 4]

@@ -1,15 +1,22 @@
 """Merging order versions into stored outputs."""
 
+import datetime as dt
+import random
 from pathlib import Path
 
 import pytest
 
 from marketgrain import MissingInputError, publish_reports
-from marketgrain.plans.order_updates import CurrentOrders, arrival_batches, refresh_monthly_sales
+from marketgrain.crosscheck import expected_sql
+from marketgrain.model.store import ModelWriter
+from marketgrain.plans import queries
+from marketgrain.plans.order_updates import CurrentOrders, arrival_batches
+from marketgrain.plans.report_updates import SALES_REPORTS, refresh_monthly_sales, refresh_sales_reports
+from marketgrain.plans.status_history import StatusHistory
+from marketgrain.reports.published import Publication
 from marketgrain.reports.sales import monthly_sales
-from marketgrain.sources.csv_files import write_csv
-from tests.builders import customer, frame, item, model_of, order, update
-from tests.compare import assert_rows
+from tests.builders import customer, frame, item, model_of, order, product, update, write_sources
+from tests.compare import assert_matches_sql, assert_rows
 
 UPDATES = [
     update(1, "2024-05-02", order("moved", bought="2024-02-15", customer="c2"), received="2024-05-02"),
@@ -85,7 +92,9 @@ def test_orders_leave_and_enter_months(spark, shop, tmp_path):
 
 def test_untouched_months_are_carried_over_not_recomputed(spark, shop, tmp_path):
     published = [(f"2024-0{month}", -1.0, 0) for month in range(1, 5)]
-    write_csv(spark.createDataFrame(published, ["month", "product_revenue", "orders"]), str(tmp_path), "monthly_sales")
+    publication = Publication(spark, str(tmp_path))
+    publication.write("monthly_sales", spark.createDataFrame(published, ["month", "product_revenue", "orders"]))
+    publication.commit()
     report = refresh_monthly_sales(shop, frame(spark, "order_updates", UPDATES), str(tmp_path), since="2024-06-01")
     assert_rows(report, [("2024-02", 3.0, 2), *published[2:]])
 
@@ -93,3 +102,61 @@ def test_untouched_months_are_carried_over_not_recomputed(spark, shop, tmp_path)
 def test_a_report_lost_in_a_stop_is_made_in_full(spark, shop, tmp_path):
     (tmp_path / "monthly_sales").mkdir()
     assert_rows(refresh_monthly_sales(shop, frame(spark, "order_updates", UPDATES), str(tmp_path)), REFRESHED)
+
+
+def test_a_stored_model_finds_the_items_of_orders_that_moved_in_earlier(spark, shop, tmp_path):
+    writer = ModelWriter(spark, str(tmp_path / "model"))
+    writer.write_model(shop.replacing(), ["fact_orders", "fact_order_items"])
+    stored = writer.finish()
+    refresh_monthly_sales(stored, frame(spark, "order_updates", UPDATES), str(tmp_path))
+    later = frame(spark, "order_updates", [*UPDATES, update(6, "2024-07-01", order("stays", "canceled", "2024-02-10"))])
+    report = refresh_monthly_sales(stored, later, str(tmp_path), since="2024-07-01")
+    assert_rows(report, [REFRESHED[0], ("2024-02", 1.0, 1), REFRESHED[2]])
+
+
+def test_only_touched_sales_groups_change_and_emptied_ones_go(spark, tmp_path):
+    def market(untouched_price):
+        return model_of(
+            spark,
+            orders=[order("moves"), order("stays"), order("void", customer="c3"), order("apart", customer="c4")],
+            customers=[customer(f"c{n}", f"b{n}", state) for n, state in enumerate(["KV", None, "ZR", "TL"], 1)],
+            products=[product("p1", "a"), product("p2", "b"), product("p3", "c")],
+            items=[item("moves", 1), item("stays", 2), item("void", 4, "p2"), item("apart", untouched_price, "p3")],
+        )
+
+    publish_reports(market(8), str(tmp_path), SALES_REPORTS)
+    versions = [order("moves", customer="c2"), order("void", "canceled", customer="c3")]
+    updates = frame(spark, "order_updates", [update(n, "2024-05-01", version) for n, version in enumerate(versions)])
+    for _ in range(2):
+        reports = refresh_sales_reports(market(999), updates, str(tmp_path))
+        assert reports.category_sales.collect() == [("C", 8.0, 1, 1), ("A", 3.0, 2, 2)]
+        assert reports.top_products.collect() == [("p3", "C", 8.0, 1, 1), ("p1", "A", 3.0, 2, 2)]
+        for name in ("state_sales", "region_sales"):
+            assert reports[name].collect() == [("TL", 8.0, 1, 1), ("KV", 2.0, 1, 1), (None, 1.0, 1, 1)]
+
+
+def test_a_late_version_splits_a_period_and_a_correction_joins_it_again(spark, tmp_path):
+    history = StatusHistory(spark, str(tmp_path))
+    history.initialize(frame(spark, "orders", [order("o1", "created")]))
+
+    def merged(*versions):
+        rows = [update(number, f"2024-05-{moment}", order("o1", status)) for number, moment, status in versions]
+        history.merge(frame(spark, "order_updates", rows))
+        return [(row.order_status, row.days_in_status) for row in history.read().orderBy("period_number").collect()]
+
+    joined = [("created", None), ("shipped", None)]
+    assert merged((1, "01", "shipped"), (2, "04", "shipped"), (2, "04", "shipped")) == joined
+    assert merged((3, "02 12:00", None)) == [("created", None), ("shipped", 1.5), (None, 1.5), ("shipped", None)]
+    days = ("2024-01-01", "2024-05-02 12:00", "2024-05-04")
+    assert [history.as_of(day).first().period_number for day in days] == [1, 3, 4]
+    assert merged((4, "02 12:00", "shipped")) == merged((3, "02 12:00", None)) == joined
+    assert spark.read.parquet(str(max(tmp_path.iterdir()))).isEmpty()
+
+
+def test_periods_run_across_and_within_hours(spark, tmp_path):
+    rng = random.Random(3)
+    moments = [dt.datetime(2024, 5, 1) + dt.timedelta(minutes=rng.randrange(0, 3_000, 10)) for _ in range(500)]
+    statuses = rng.choices(["shipped", None, "delivered"], [8, 1, 1], k=500)
+    updates = [update(n, moment, order(f"o{n % 3}", statuses[n])) for n, moment in enumerate(moments)]
+    folder = write_sources(tmp_path, orders=[order("o0", "shipped"), order("o1", None)], order_updates=updates)
+    assert_matches_sql(queries.order_status_history(spark, folder), expected_sql("plans", "status_periods"), folder)

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from marketgrain import Filters, Model, Scope, Sources, evaluate
 from marketgrain.dashboard import panels
+from marketgrain.dashboard.interactive import DASHBOARD_TABLES
 from marketgrain.measures import queries as measures
+from marketgrain.model.store import store_tables
 from marketgrain.model.versions import newer_versions
 from marketgrain.model.warehouse import read_from_catalog, save_to_catalog
 from marketgrain.quality import queries as quality
 from marketgrain.reports import queries as reports
 from marketgrain.reports.sales import category_sales, monthly_sales
 from marketgrain.session import temporary_options
-from tests.builders import frame, order, update
+from marketgrain.sources.keyed_table import KeyedTable
+from tests.builders import customer, frame, order, update
 from tests.compare import assert_rows, sample_dir
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -29,6 +32,19 @@ def plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result):
+    """The rows that the exchanges of a collected result have written."""
+
+    def below(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            return below(node.executedPlan() if name == "AdaptiveSparkPlanExec" else node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def scans(result):
     """The plan's line for each scanned file, by file name."""
     with temporary_options(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
@@ -49,7 +65,7 @@ def test_a_report_reads_only_the_tables_and_columns_it_needs(model):
 
 
 def test_dashboard_filters_reach_the_scans(model):
-    read = scans(panels.kpis(Scope(model, Filters("2023-03", "2024-06", ["shipped"], ["KV", "ZR"]))))
+    read = scans(Scope(model, Filters("2023-03", "2024-06", ["shipped"], ["KV", "ZR"])).filtered_orders())
     assert "LessThan(order_purchase_timestamp,2024-07-01" in read["market_orders"]
     assert "EqualTo(order_status,shipped)" in read["market_orders"]
     assert "In(customer_state, [KV,ZR])" in read["market_customers"]
@@ -95,11 +111,42 @@ def test_the_lines_of_a_hot_product_are_split_among_tasks(spark):
         assert "skew=true" in plan(fact)
 
 
-def test_a_small_batch_of_updates_shuffles_none_of_the_history_it_does_not_touch(spark):
-    known = spark.range(10**9).selectExpr("string(id) AS order_id", "localtimestamp() AS changed_at", "id AS update_id")
-    updates = frame(spark, "order_updates", [update(1, "2024-01-01", order("7"))])
-    above_history = plan(newer_versions(updates, known)).partition("Range (")[0]
-    assert re.search(r"BroadcastHashJoin.*LeftSemi", above_history.rpartition("Exchange")[2])
+def test_a_small_batch_shuffles_no_untouched_row_however_large_the_pending_changes(spark, tmp_path):
+    rows = spark.range(40_000).selectExpr("md5(string(id)) AS order_id", "localtimestamp() changed_at", "id update_id")
+    table = KeyedTable(spark, str(tmp_path), dict(rows.dtypes), "order_id")
+    for batch, share in enumerate([1, 4, 5]):
+        table.upsert(rows.where(f"update_id % {share} = 0"), batch)
+    updates = frame(spark, "order_updates", [update(1, "2999-01-01", order(rows.first().order_id))])
+    with temporary_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        winners = newer_versions(updates, table.read(near=updates.select("order_id")))
+        assert [row.replaced.update_id for row in winners.collect()] == [0]
+    assert shuffled_rows(winners) < 20
+
+
+@pytest.mark.parametrize("panel", [panels.top_products, panels.payments, panels.delivery_reviews, panels.kpis])
+def test_a_narrow_scope_shuffles_few_child_rows(model, panel):
+    result = panel(Scope(model, Filters("2024-03", "2024-03", ["delivered"], ["ZR"])))
+    assert result.collect() and shuffled_rows(result) < 150
+
+
+def test_the_lines_of_a_hot_order_in_scope_are_split_among_tasks(spark):
+    rows = spark.range(60_000, numPartitions=8)
+    items = rows.selectExpr("string(if(id % 3 = 0, 0, id)) AS order_id", "md5(string(id)) AS product_id", "1 AS price")
+    orders = frame(spark, "orders", [order(str(n)) for n in range(500)])
+    frames = {"items": items, "orders": orders, "customers": frame(spark, "customers", [customer()])}
+    with temporary_options(spark, NO_BROADCASTS | SMALL_SKEW_LIMITS):
+        top = panels.top_products(Scope(Model.derive(Sources.from_frames(spark, frames))))
+        assert len(top.collect()) == 15
+        assert re.search(r"HashAggregate.*skew=true[^\n]*LeftSemi", plan(top), re.DOTALL)
+
+
+def test_a_one_month_dashboard_reads_one_partition_of_each_stored_fact(spark, tmp_path):
+    stored = store_tables(Sources.from_folder(spark, sample_dir("sf0.001")), str(tmp_path), DASHBOARD_TABLES)
+    scope = Scope(stored, Filters("2024-03", "2024-03", ["delivered"]))
+    results = [scope.filtered_orders(), panels.kpis(scope), panels.payments(scope), panels.review_scores(scope)]
+    with temporary_options(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        fact_scans = [line for result in results for line in plan(result).splitlines() if "/fact_" in line]
+    assert len(fact_scans) == 4 and all(re.search(r"PartitionFilters: \[[^]]*2024-03", line) for line in fact_scans)
 
 
 def test_bucketed_facts_join_without_a_shuffle_unless_an_order_is_huge(spark, model, awkward_dir, tmp_path):

@@ -2,24 +2,34 @@
 
 import csv
 import random
+import re
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from marketgrain import MissingInputError, SourceFolder
+from marketgrain import InputError, MissingInputError, SourceFolder, Sources, scratch_space
 from marketgrain.session import concurrently, temporary_options
 from marketgrain.sources.csv_files import read_csv, read_exact_csv, write_csv
 from marketgrain.sources.csv_records import load_records
-from marketgrain.sources.files import read_manifest, write_manifest
+from marketgrain.sources.deliveries import ingest_delivery
+from marketgrain.sources.files import MANIFESTS, read_manifest, update_manifest
 from marketgrain.sources.keyed_table import KeyedTable
 from marketgrain.sources.scratch import checkpoint_root, materialize
-from tests.builders import frame
+from marketgrain.sources.stored_lookup import StoredLookup
+from marketgrain.sources.table_sets import TableSet
+from tests.builders import frame, sources_of
 from tests.compare import assert_rows
 
 TEXTS = {"id": "string", "a": "string", "b": "string"}
-WHOLE_AND_SPLIT = pytest.mark.parametrize("max_bytes", [1 << 30, 1], ids=["whole", "split"])
+WHOLE_AND_SPLIT = pytest.mark.usefixtures("block_size")
+
+
+@pytest.fixture(params=["128m", "7"], ids=["whole", "split"])
+def block_size(request, spark):
+    with temporary_options(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
 
 
 def noisy_rows(count, pieces=("a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "#", "😀", "\t", "\x00")):
@@ -51,22 +61,22 @@ def test_files_are_plain_csv_and_replace_earlier_ones(spark, tmp_path):
 
 @WHOLE_AND_SPLIT
 @pytest.mark.parametrize("city", ["Oslo", "Os\nlo"])
-def test_columns_are_bound_by_header(spark, tmp_path, max_bytes, city):
+def test_columns_are_bound_by_header(spark, tmp_path, city):
     path = tmp_path / "places.csv"
     path.write_text(f'\ufeffn,extra,zip,city\n1,x,00409,"{city}"\n\nmany,x,N/A\n', encoding="utf-8")
-    places = read_csv(spark, str(path), {"zip": "string", "city": "string", "n": "int"}, max_bytes)
+    places = read_csv(spark, str(path), {"zip": "string", "city": "string", "n": "int"})
     assert_rows(places, [("00409", city, 1), (None, None, None)])
     assert places.count() == 2
     with pytest.raises(MissingInputError, match="lacks the columns: id, a, b"):
-        read_csv(spark, str(path), TEXTS, max_bytes)
+        read_csv(spark, str(path), TEXTS)
 
 
 @WHOLE_AND_SPLIT
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_exports_with_an_unnamed_index_column_keep_their_line_breaks(spark, tmp_path, max_bytes, line_end):
+def test_exports_with_an_unnamed_index_column_keep_their_line_breaks(spark, tmp_path, line_end):
     row = ("1", "x\r\ny", "x\ny")
     path = write_file(tmp_path / "export.csv", [["", *TEXTS, "no. of rows"], ["0", *row, "1"]], line_end)
-    assert_rows(read_csv(spark, path, TEXTS, max_bytes), [row])
+    assert_rows(read_csv(spark, path, TEXTS), [row])
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -74,39 +84,79 @@ def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp
     rows = [*noisy_rows(1500), ("spans blocks", "line,\n\n" * 3000, "x"), ("id", "a", "b")]
     path = write_file(tmp_path / "large.csv", [TEXTS, *rows], line_end)
     with temporary_options(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        assert_rows(read_csv(spark, path, TEXTS, max_bytes_per_task=4096), rows)
+        assert_rows(read_csv(spark, path, TEXTS), rows)
 
 
 def test_one_large_file_of_single_lines_is_split_directly(spark, tmp_path):
     rows = noisy_rows(1500, pieces=("a", ",", '"', " "))
     path = write_file(tmp_path / "large.csv", [TEXTS, *rows])
     with temporary_options(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        table = read_csv(spark, path, TEXTS, max_bytes_per_task=4096)
+        table = read_csv(spark, path, TEXTS)
         assert table.rdd.getNumPartitions() > 3
         assert_rows(table, rows)
 
 
+@WHOLE_AND_SPLIT
 def test_stray_quotes_do_not_glue_records_together(spark, tmp_path):
     path = tmp_path / "inches.csv"
     path.write_text('id,a,b\n1,5" disk,x\n2,plain,y\n3,7" single,z\n')
     expected = [("1", '5" disk', "x"), ("2", "plain", "y"), ("3", '7" single', "z")]
-    assert_rows(read_csv(spark, str(path), TEXTS, max_bytes_per_task=1), expected)
+    assert_rows(read_csv(spark, str(path), TEXTS), expected)
+
+
+@WHOLE_AND_SPLIT
+@pytest.mark.parametrize("more", [{}, {'5" x,"l1\nl2",6" y\n': ('5" x', "l1\nl2", '6" y')}], ids=["lines", "joined"])
+def test_irregular_records_are_read_alike_however_a_file_is_cut(spark, tmp_path, more):
+    records = {
+        "1,x,y\r\n": ("1", "x", "y"),
+        "2,x\ry,z\n": ("2", "x\ry", "z"),
+        "   \n": None,
+        '3,"x" and "y",z\n': ("3", '"x" and "y"', "z"),
+        **more,
+        '4,,"no line end"': ("4", None, "no line end"),
+    }
+    (tmp_path / "irregular.csv").write_bytes("".join(["id,a,b\n", *records]).encode())
+    assert_rows(read_csv(spark, str(tmp_path), TEXTS), filter(None, records.values()))
+
+
+def test_a_file_with_stray_quotes_and_line_breaks_is_still_shared_among_tasks(spark, tmp_path):
+    rng = random.Random(7)
+    fields = ['5" disk', 'a""', "plain", '"\n"', '",\n,""\n"', '"\n\n' + "long\n" * 200 + '"']
+    text = "id,a,b\n" + "".join(",".join(rng.choices(fields, k=3)) + "\n" for _ in range(60))
+    (tmp_path / "mixed.csv").write_text(text)
+    with temporary_options(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        table = read_csv(spark, str(tmp_path), TEXTS)
+    assert len(table.inputFiles()) > 20
+    assert_rows(table, list(csv.reader(text.splitlines(keepends=True)))[1:])
+
+
+@pytest.mark.parametrize(
+    ("ending", "limit"),
+    [("", 1 << 20), ('9,"quoted",z\n', 1 << 20), ('9,five",z\n', 1000)],
+    ids=["never closed", "closed by a later field", "closed too late"],
+)
+@pytest.mark.parametrize("block", ["128m", "2k"])
+def test_an_unclosed_quote_fails_naming_its_record(spark, tmp_path, ending, limit, block):
+    (tmp_path / "broken.csv").write_text('id,a,b\n1,"oops,z\n' + "2,x,y\n" * 1000 + ending)
+    with temporary_options(spark, {"spark.sql.files.maxPartitionBytes": block}):
+        with pytest.raises(InputError, match="""broken.csv has an unclosed quote in the record starting '1,"oops"""):
+            read_csv(spark, str(tmp_path), TEXTS, max_record_bytes=limit)
 
 
 @WHOLE_AND_SPLIT
 @pytest.mark.parametrize("text", ["x", "x\ny"])
-def test_a_record_with_too_many_fields_fails_the_read(spark, tmp_path, max_bytes, text):
+def test_a_record_with_too_many_fields_fails_the_read(spark, tmp_path, text):
     path = write_file(tmp_path / "slipped.csv", [TEXTS, ["1", text, "z"], ["2", "12", "90", "z"]])
     with pytest.raises(Exception, match="too many fields in a record starting 2"):
-        read_csv(spark, path, TEXTS, max_bytes).collect()
+        read_csv(spark, path, TEXTS).collect()
 
 
 @WHOLE_AND_SPLIT
-def test_files_with_different_headers_fail_the_read(spark, tmp_path, max_bytes):
+def test_files_with_different_headers_fail_the_read(spark, tmp_path):
     write_file(tmp_path / "one.csv", [["id", "a", "b"], ["1", "x\ny", "z"]])
     write_file(tmp_path / "two.csv", [["id", "b", "a"], ["2", "z", "x"]])
     with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path), TEXTS, max_bytes).collect()
+        read_csv(spark, str(tmp_path), TEXTS).collect()
 
 
 def test_records_are_loaded_and_rejects_keep_their_text(spark, tmp_path):
@@ -123,6 +173,25 @@ def test_records_are_loaded_and_rejects_keep_their_text(spark, tmp_path):
     assert_rows(load.outcome().where("rejected"), [(2, True, *[None] * 7), (3, True, *[None] * 7)])
 
 
+def test_a_delivery_accounts_for_every_value_and_survives_a_stopped_rerun(spark, tmp_path):
+    texts = ['00409,-1.5,NA,"Oslo, é"', "409,2.25,5d,,KV", "1,2,3,a,b,", "409,2.25,5d,,KV"]
+    records = [{"record_id": n, "source_name": "geolocation", "record_text": text} for n, text in enumerate(texts)]
+    inputs, feeds = sources_of(spark, csv_extra_records=records), {"geolocation": "csv_extra_records"}
+    expected = [
+        ("geolocation_zip_code_prefix", 4, 1, 0, 0, 3, 11.0),
+        ("geolocation_lat", 4, 1, 0, 0, 3, 3.0),
+        ("geolocation_lng", 4, 1, 1, 2, 0, None),
+        ("geolocation_city", 4, 1, 2, 0, 1, 7.0),
+        ("geolocation_state", 4, 1, 1, 0, 2, 4.0),
+    ]
+    assert_rows(ingest_delivery(inputs, str(tmp_path), feeds).drop("source_name"), expected)
+    incomplete = Sources.from_frames(spark, {"csv_extra_records": frame(spark, "csv_extra_records")})
+    with pytest.raises(MissingInputError):
+        ingest_delivery(incomplete, str(tmp_path), feeds | {"orders": "csv_records"})
+    assert spark.read.parquet(TableSet(spark, str(tmp_path)).path("geolocation")).count() == 3
+    assert_rows(ingest_delivery(inputs, str(tmp_path), feeds).drop("source_name"), expected)
+
+
 def test_all_missing_sources_are_named(spark, tmp_path):
     (tmp_path / "sales.csv").touch()
     folder = SourceFolder(str(tmp_path), "csv", {"orders": "sales.csv"})
@@ -135,6 +204,23 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(checkpoint_root(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scratch_space_frees_just_the_tables_made_in_it(spark):
+    before = materialize(spark.range(3), "test")
+    with scratch_space(spark):
+        inside = concurrently(spark, lambda rows: materialize(spark.range(rows), "test"), [4])[4]
+        files = [Path(file.removeprefix("file:")) for file in inside.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert before.count() == materialize(before, "test").count() == 3
+
+
+def test_a_stored_lookup_reads_only_the_buckets_of_a_batch(spark):
+    stored = StoredLookup(spark.range(2_000).selectExpr("id", "-id AS value"), "id", rows_per_bucket=100)
+    found = stored.near(spark.range(7, 8))
+    assert_rows(found, [(7, -7)])
+    assert re.search(r"PartitionFilters: \[.*_bucket#\w+ = \d+", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -153,12 +239,14 @@ def test_only_a_local_session_without_a_checkpoint_folder_is_given_one():
     assert len(chosen) == 2 and Path(chosen[1]).is_dir()
 
 
-def test_a_manifest_cut_short_counts_as_blank(spark, tmp_path):
-    write_manifest(spark, str(tmp_path), {"name": "é"})
+def test_a_manifest_cut_short_leaves_the_one_before(spark, tmp_path):
+    assert read_manifest(spark, str(tmp_path / "absent")) == {}
+    update_manifest(spark, str(tmp_path), name="é")
+    (tmp_path / MANIFESTS[1]).write_text('{"version": 1, "entries": {"na')
     assert read_manifest(spark, str(tmp_path)) == {"name": "é"}
-    (tmp_path / "stopped").mkdir()
-    (tmp_path / "stopped" / "_manifest.json").write_text('{"na')
-    assert read_manifest(spark, str(tmp_path / "stopped")) == read_manifest(spark, str(tmp_path / "absent")) == {}
+    for number in range(3):
+        update_manifest(spark, str(tmp_path), number=number)
+        assert read_manifest(spark, str(tmp_path)) == {"name": "é", "number": number}
 
 
 def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):

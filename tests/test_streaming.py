@@ -102,3 +102,8 @@ def test_a_table_of_many_files_is_backfilled_where_it_lies(spark, tmp_path):
     assert len(query.recentProgress) == 3 and source.location("reviews") in query.lastProgress.sources[0].description
     assert sum(row.review_records for row in job.read().collect()) == len(ROWS["reviews"])
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_salts_are_sized_to_the_job_and_kept_over_restarts(spark, tmp_path):
+    jobs = [LateDeliveryComplaints(spark, str(tmp_path), state_partitions=partitions) for partitions in (900, 4)]
+    assert [job._fixed_salts() for job in jobs] == [30, 30]

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgrain.llm.workers import runs, supply_library
+from marketgrain.operators.joins import block_grid
 
 # A first threshold comes from scoring in full some rows per wanted hit: those that lead after the strongest terms.
 _SEED_TERMS = 16
@@ -52,16 +53,12 @@ def top_k(
     supply_library(corpus.sparkSession)
     rows, asked = _term_lists(corpus), _term_lists(queries)
     shards, blocks = 1 + rows.count() // rows_per_shard, 1 + asked.count() // queries_per_block
-    rows = rows.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-    asked = asked.distinct().withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k, skip_own_id)
 
-    # The cells are small in bytes and large in work, so Spark must not merge their partitions.
-    tasks = min(4 * shards * blocks, int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    asked, rows = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (asked, rows))
-    hits = asked.cogroup(rows).applyInArrow(search, "query_id long, content long, id long, score long")
+    cells = block_grid(asked.distinct(), "id", blocks, rows, "id", shards)
+    hits = cells.applyInArrow(search, "query_id long, content long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id", "content").orderBy(F.desc("score"), "id"))
     return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
@@ -171,11 +168,3 @@ def _term_lists(vectors: DataFrame) -> DataFrame:
         F.col("id").cast("long"), F.map_keys("vector").cast("array<long>").alias("terms"), weights.alias("weights")
     )
     return lists.withColumn("content", F.xxhash64("terms", "weights"))
-
-
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-
-
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))

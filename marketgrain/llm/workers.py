@@ -13,8 +13,8 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import SparkSession
 
-from marketgrain.sources.files import locate
-from marketgrain.sources.scratch import scratch_folder
+from marketgrain.sources.files import write_bytes
+from marketgrain.sources.scratch import lasting_folder
 
 CHUNK_BYTES = 1 << 20
 
@@ -33,14 +33,8 @@ def supply_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}/{package.name}-tasks.zip"
-        file_system, location = locate(spark, path)
-        stream = file_system.create(location)
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
-        context.addPyFile(file_system.makeQualified(location).toString())
+        path = f"{lasting_folder(spark, 'code')}/{package.name}-tasks.zip"
+        context.addPyFile(write_bytes(spark, path, content.getvalue()))
         _supplied.add(context)
 
 

@@ -24,7 +24,7 @@ SYLLABLES = {
     "el": "λο μα νε πι ρυ σω τη φα".split(),
 }
 
-ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "12345 !!!", "x", "😀 İK ß ǅ ﻿\x00 é", "<|endoftext|> It's")
+ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "12345 !!!", "x", "😀 İK ß\u00a0ǅ \ufeff\x00 e\u0301", "<|endoftext|> It's")
 
 # Names that the operators use for their own intermediate columns.
 INNER_NAMES = "row key suspect words verdict identity at block rank place first copies rate found parts count".split()

@@ -27,7 +27,8 @@ def scanned(spark, texts, **options):
 
 def test_strong_findings_match_plain_regular_expressions(spark, tmp_path):
     rng = random.Random(1)
-    pieces = [*"=: \"'\n😀g", "Token", "API_KEY", "passwd", "ſecret", "abc", "AKIA", "MADEUP00", "0123456789ab", "user="]
+    pieces = [*"=: \"'\n😀g", "Token", "API_KEY", "passwd", "ſecret", "abc", "user="]
+    pieces += ["AKIA", "MADEUP00", "0123456789ab"]
     texts = [*ODD_TEXTS, "token=token:abcdefg", *["".join(rng.choices(pieces, k=60)) for _ in range(600)], ACCESS_ID]
     for folder in (sample_dir("sf0.01"), corpora.write_corpus(tmp_path, enumerate(texts))):
         found = queries.secret_findings(spark, folder)
@@ -75,7 +76,8 @@ def test_very_long_runs_and_very_many_parts(spark):
 
 
 def test_redaction_with_nulls_repeated_ids_and_clashing_columns(spark):
-    rows = [(1, "é user=ann, token=" + "ab12" * 8 + "!"), (2, "user=ann"), (2, "pwd=hunter22"), (None, ACCESS_ID), (3, None)]
+    rows = [(1, "é user=ann, token=" + "ab12" * 8 + "!"), (2, "user=ann"), (2, "pwd=hunter22")]
+    rows += [(None, ACCESS_ID), (3, None)]
     result = scan_secrets(corpora.with_clashing_columns(corpus(spark, rows + rows[:1]))).drop("spans")
     redacted = (1, "é [identifier], [secret]!")
     assert_rows(result, [redacted, redacted, (2, None), (2, None), (None, "[identifier]"), (3, None)])

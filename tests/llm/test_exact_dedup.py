@@ -18,7 +18,7 @@ from tests.llm.corpora import ODD_TEXTS, corpus
 @pytest.fixture(scope="module")
 def spaced_dir(tmp_path_factory):
     rng = random.Random(1)
-    texts = ["".join(rng.choices("ab \t\n\x0b\x0c\r 😀", k=rng.randrange(9))) for _ in range(600)]
+    texts = ["".join(rng.choices("ab \t\n\x0b\x0c\r\u00a0😀", k=rng.randrange(9))) for _ in range(600)]
     texts += [*ODD_TEXTS, "long " * 400_000, "long" * 400_000, "long " * 400_000 + "!", *["hot copy"] * 300]
     return corpora.write_corpus(tmp_path_factory.mktemp("spaced"), enumerate(texts, -50))
 

@@ -59,7 +59,7 @@ def test_unknown_languages_are_rejected_but_still_named(spark, model):
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
-    assert verdicts(spark, model, [None, "", " \n", "12 + 3!", "😀", "́"]) == [("und", True)] * 6
+    assert verdicts(spark, model, [None, "", " \n", "12 + 3!", "😀", "\u0301"]) == [("und", True)] * 6
 
 
 def test_the_whole_of_a_very_long_text_counts(spark, model):

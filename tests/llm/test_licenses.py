@@ -34,7 +34,7 @@ def labels_of(spark, *texts, **options):
 
 def test_mentions_match_a_plain_search(spark, tmp_path):
     rng = random.Random(1)
-    pieces = ["cc", "CC", "by", "all rights", "reserved", "General Public", "license", "LİCENSE", "é", " ", "4"]
+    pieces = ["cc", "CC", "by", "all rights", "reserved", "General Public", "license", "LİCENSE", "é", "\u00a0", "4"]
     texts = ["".join(rng.choice(pieces) + rng.choice([" ", "-", "\n_", ""]) for _ in range(30)) for _ in range(200)]
     texts += [*ODD_TEXTS, "cc", "by cc", "word " * 300_000 + "All rights reserved.", "cc by " * 5_000]
     for folder in (sample_dir("sf0.01"), corpora.write_corpus(tmp_path, enumerate(texts))):

@@ -55,7 +55,8 @@ def test_counts_are_the_poisson_quantiles_of_the_seeded_draws(spark):
 
 def test_every_stretch_of_the_mixture_has_the_target_shares(spark):
     documents = sourced(spark, {"hot": 9_000, "small": 1_000})
-    mixed = [row.source for row in mix_sources(documents, repetition_rates(documents, {"hot": 3, "small": 7})).collect()]
+    rates = repetition_rates(documents, {"hot": 3, "small": 7})
+    mixed = [row.source for row in mix_sources(documents, rates).collect()]
     assert len(mixed) == pytest.approx(10_000, rel=0.04)
     for stretch in (mixed[:2_000], mixed[-2_000:]):
         assert Counter(stretch)["small"] / len(stretch) == pytest.approx(0.7, abs=0.04)

@@ -45,8 +45,9 @@ def test_the_tree_finds_the_window_that_a_plain_search_finds(window):
 def test_the_encoder_gives_the_ids_of_the_whole_text(monkeypatch, name):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
     rng = random.Random(1)
-    pieces = [*"aΣİß😀1.' \t\n\x0b\x0c\r\x1c\x85  ́\x00", "'s", "the", "<|endoftext|>", "x" * 40]
+    pieces = [*"aΣİß😀1.' \t\n\x0b\x0c\r\x1c\x85\u00a0\u2003\u0301\x00", "'s", "the", "<|endoftext|>", "x" * 40]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(2_000)]
+    texts += [f"{each} Ab{each} {each}ab, ab.{each} ÀB{each}s!" for each in map(chr, range(0x180))]
     with open(tokenizer_file(name), encoding="utf-8") as definition:
         encode = tokens.encoder(definition.read())
     assert [encode(text.encode()) for text in texts] == list(map(tokens.id_bytes, plain_ids(texts, name)))
@@ -75,7 +76,8 @@ def test_odd_texts_survive_a_round_trip_over_many_tasks_and_blocks(spark, monkey
     assert max(sequence_lengths(pieces.collect())) == 64
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, 64, pad_id=70_000).collect()}
     for row in sequences.values():
-        assert np.frombuffer(row.ids, "<u4")[sum(row.piece_lengths) :].tolist() == [70_000] * (64 - sum(row.piece_lengths))
+        used = sum(row.piece_lengths)
+        assert np.frombuffer(row.ids, "<u4")[used:].tolist() == [70_000] * (64 - used)
     restored = [[] for _ in texts]
     for piece in pieces.orderBy("start").collect():
         window = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")

@@ -37,7 +37,8 @@ def sanitised(spark, texts, **options):
 
 def test_identifiers_match_plain_regular_expressions(spark, tmp_path):
     rng = random.Random(1)
-    pieces = [*"@.. -_+(é😀\n", "a@b.c", "x", "1.2.3", "255", "256", "0000", "4111 1111 1111 1111", "+1 (555) 010", "9999"]
+    pieces = [*"@.. -_+(é😀\n", "a@b.c", "x", "1.2.3", "255", "256", "0000", "9999"]
+    pieces += ["4111 1111 1111 1111", "+1 (555) 010"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *["".join(rng.choices(pieces, k=40)) for _ in range(600)]]
     for folder in (sample_dir("sf0.01"), corpora.write_corpus(tmp_path, enumerate(texts))):
         found = queries.personal_data_findings(spark, folder)
@@ -97,9 +98,9 @@ def test_disclosure_matches_brute_force(spark):
 
 
 def test_overlaps_nulls_repeated_rows_and_clashing_columns(spark):
-    rows = [(1, "😀+1 10.20.30.40 5﻿end"), (1, "😀+1 10.20.30.40 5﻿end"), (None, "1.2.3.4@a.b"), (2, None), (3, "")]
+    rows = [(1, "😀+1 10.20.30.40 5\ufeffend")] * 2 + [(None, "1.2.3.4@a.b"), (2, None), (3, "")]
     result = sanitise(corpora.with_clashing_columns(corpus(spark, rows))).selectExpr("doc_id", "text", "spans.kind")
-    repeated = (1, "😀[phone]﻿end", ["phone", "ip"])
+    repeated = (1, "😀[phone]\ufeffend", ["phone", "ip"])
     assert_rows(result, [repeated, repeated, (None, "[email]", ["email", "ip"]), (2, None, []), (3, "", [])])
 
 

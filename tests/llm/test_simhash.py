@@ -55,7 +55,8 @@ def test_the_query_matches_brute_force(spark, tmp_path):
     for _ in range(40):
         words[rng.randrange(900)] = prose(rng, 1)
         drifting.append(" ".join(words))
-    built = corpora.write_corpus(tmp_path, enumerate([*ODD_TEXTS, *drifting, "Two WORDS", "two\twords", "É", "é"], -3))
+    texts = [*ODD_TEXTS, *drifting, "Two WORDS", "two\twords", "É", "é"]
+    built = corpora.write_corpus(tmp_path, enumerate(texts, -3))
     for folder in (sample_dir("sf0.001"), built):
         prints = {doc_id: plain_fingerprint(text) for doc_id, text in corpora.stored_texts(folder).items()}
         linked = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]

@@ -19,7 +19,11 @@ FROM (
         (SELECT avg(review_score) FROM order_reviews SEMI JOIN chosen USING (order_id)) AS avg_review_score
     FROM deliveries
     UNION ALL BY NAME (
-        SELECT 'top_products' AS panel, product_id AS label, coalesce(sum(price), 0)::DOUBLE AS revenue, count(*) AS lines
+        SELECT
+            'top_products' AS panel,
+            product_id AS label,
+            coalesce(sum(price), 0)::DOUBLE AS revenue,
+            count(*) AS lines
         FROM chosen
         GROUP BY 2
         ORDER BY revenue DESC, label

@@ -74,9 +74,9 @@ experience AS (
         avg(delivery_late::INT) AS late_delivery_rate,
         avg(avg_review_score) FILTER (avg_review_score <= 4) AS average_order_review,
         (
-            SELECT avg(days)
-            FROM (SELECT DISTINCT order_id, category_english, delivery_days AS days, order_status AS status FROM chosen_lines)
-            WHERE status = 'delivered'
+            SELECT avg(pairs.delivery_days)
+            FROM (SELECT DISTINCT order_id, category_english, delivery_days, order_status FROM chosen_lines) AS pairs
+            WHERE pairs.order_status = 'delivered'
         ) AS category_delivery_days
     FROM chosen
 )

@@ -5,7 +5,7 @@ WITH sources(source_name, table_name) AS (
         ('geolocation', 'geolocation'), ('translation', 'category_translation')
 ),
 declared AS (
-    SELECT source_name, column_name, data_type, ordinal_position AS place, count(*) OVER (PARTITION BY source_name) AS width
+    SELECT source_name, column_name, data_type, ordinal_position, count(*) OVER (PARTITION BY source_name) AS width
     FROM sources
     JOIN information_schema.columns USING (table_name)
 ),
@@ -13,7 +13,7 @@ cells AS (
     SELECT
         *,
         len(fields) > width AS rejected,
-        if(rejected, NULL, fields[place]) AS text,
+        if(rejected, NULL, fields[ordinal_position]) AS text,
         CASE data_type
             WHEN 'VARCHAR' THEN length(text)::DOUBLE
             WHEN 'INTEGER' THEN TRY_CAST(text AS INT)

@@ -132,7 +132,7 @@ def test_each_filter_of_the_experience_page_narrows_one_measure(shop):
 
 def test_slicers_reach_only_their_pages(shop, tmp_path):
     written = publish_pages(shop, str(tmp_path), Slicers(last_day="2024-01-10", categories=["B"], lowest_score=2))
-    assert_rows(written["executive_overview"].where("section = 'total'"), [("total", "all", 24, 2, 2, 1, 12, 1.5, 3.25)])
+    assert_rows(written["executive_overview"].where("label = 'all'"), [("total", "all", 24, 2, 2, 1, 12, 1.5, 3.25)])
     assert {row.product_revenue for row in written["sales_overview"].collect()} == {12}
     assert {row.product_revenue for row in written["customer_geography"].collect()} == {24}
     assert_rows(written["experience_overview"], [(3.25, 0.5, None, 4.5)])

@@ -55,7 +55,7 @@ class LanguageModel:
         cosines = _unit_weights(features, counts, self.idf) @ self.centroids.take(features, axis=0)
         language, cosine = self.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
         usual = np.interp(_size(counts), *self.usual_cosines[language])
-        return language, cosine, bool(cosine < tolerance * usual)
+        return language, cosine, bool(cosine < tolerance * usual**2)
 
 
 def fit_languages(
@@ -98,10 +98,11 @@ def fit_languages(
 def identify_languages(documents: DataFrame, model: LanguageModel, tolerance: float = 0.4) -> DataFrame:
     """Append ``lang_pred``, its cosine as ``score``, and ``rejected`` to every row, from its whole text alone.
 
-    A text is rejected when its cosine is below ``tolerance`` times the usual one for its language and size; it still
-    names its nearest language. A text that is null or has no letter is ``und``, scores 0 and is rejected, as is every
-    text under a model that learned nothing. Of equally near languages the first in alphabetical order wins. Repeated
-    rows are judged alike, and nothing is shuffled.
+    A text is rejected when its cosine is below ``tolerance`` times the square of the usual one for its language and
+    size, which leaves more room to short texts, whose cosines vary most. It still names its nearest language.
+
+    A text that is null or has no letter is ``und``, scores 0 and is rejected, as is every text under a model that
+    learned nothing. Of equally near languages the first in alphabetical order wins. Repeated rows are judged alike.
     """
     supply_library(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -109,7 +110,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, tolerance: fl
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def identify(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.identify(text.as_py(), tolerance) for text in texts], verdict_type)
+        return pa.array([shared.value.identify(text, tolerance) for text in _decoded(texts)], verdict_type)
 
     # Spark would otherwise identify each text again for a filter on the result.
     judged = carry(documents, verdict=identify.asNondeterministic()("text"))
@@ -127,6 +128,11 @@ def ngram_counts(text: str | None) -> Vector:
     return np.flatnonzero(counts), counts[counts > 0]
 
 
+def _decoded(texts: pa.Array) -> Iterator[str]:
+    """One text at a time. Spark lets strings hold bytes that are not UTF-8, and these count as no letter."""
+    return (str(text.as_buffer() or b"", "utf-8", "replace") for text in texts)
+
+
 def _hashed_ngrams(text: str) -> np.ndarray:
     codes = _word_characters().take(np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32), mode="clip")
     in_word = codes != ord(" ")
@@ -162,8 +168,8 @@ def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.zeros(FEATURES, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                texts[ngram_counts(text.as_py())[0]] += 1
+            for text in _decoded(batch["text"]):
+                texts[ngram_counts(text)[0]] += 1
         yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
     partial = rows.select("text").mapInArrow(count, "feature long, texts long")
@@ -177,7 +183,7 @@ def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace texts by their counts, whose size is bounded however long a text is."""
     for batch in batches:
-        ngrams = [np.array(ngram_counts(text.as_py()), np.uint32).tobytes() or None for text in batch["text"]]
+        ngrams = [np.array(ngram_counts(text), np.uint32).tobytes() or None for text in _decoded(batch["text"])]
         yield batch.select(["lang", "draw"]).append_column("ngrams", pa.array(ngrams, pa.binary())).drop_null()
 
 

@@ -62,6 +62,11 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
     assert verdicts(spark, model, [None, "", " \n", "12 + 3!", "😀", "\u0301"]) == [("und", True)] * 6
 
 
+def test_a_short_text_with_a_typo_or_broken_bytes_is_kept(spark, model):
+    broken = spark.sql("SELECT 'kaki tona xqwj miri' || string(x'ff') AS text")
+    assert identify_languages(broken, model).select("lang_pred", "rejected").collect() == [("ka", False)]
+
+
 def test_the_whole_of_a_very_long_text_counts(spark, model):
     rng = random.Random(3)
     assert verdicts(spark, model, [prose(rng, 2000, "ka") + f" {prose(rng, 3000, 'lo')}" * 100]) == [("lo", False)]

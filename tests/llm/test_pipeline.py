@@ -45,7 +45,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_clashing_columns_and_empty_tables(spark, name, stage):
     rows = [*enumerate(ODD_TEXTS), (None, None), (20, "kaki " * 300_000, "ka"), *planted_rows()[30:50] * 2]
-    docs = corpora.with_clashing_columns(corpus(spark, rows)).selectExpr("*", "1 AS score", "2 AS copy", "3 AS rejected")
+    docs = corpora.with_clashing_columns(corpus(spark, rows)).selectExpr("*", "1 score", "2 copy", "3 rejected")
     result = stage(spark, docs, "")
     assert result.count() > 0
     if name != "packing":

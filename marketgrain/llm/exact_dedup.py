@@ -6,7 +6,8 @@ changes the result, so the filter can be held to ``max_filter_bytes`` at any cor
 
 Texts are equal when they are identical without their ASCII white space, and a null text is an empty one. Of equal
 texts the one with the most code points stays, then the smallest ``doc_id``, a null id last. Of rows that are repeated
-whole, exactly one stays.
+whole, exactly one stays. Texts of any length are compared in full, other columns play no part, and an empty table
+gives no rows.
 """
 
 from __future__ import annotations

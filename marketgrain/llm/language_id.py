@@ -103,6 +103,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, tolerance: fl
 
     A text that is null or has no letter is ``und``, scores 0 and is rejected, as is every text under a model that
     learned nothing. Of equally near languages the first in alphabetical order wins. Repeated rows are judged alike.
+    Other columns are passed on unless they are named like a result, and an empty table stays empty.
     """
     supply_library(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)

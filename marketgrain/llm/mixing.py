@@ -64,7 +64,8 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
 
     Appends ``copy``, from 0 for each row, and the ``shuffle_key`` by which the result is sorted. Texts are not looked
     at, so null, empty and long ones are treated like all others. Rows with the same ``doc_id`` and source, null
-    included, draw the same number of copies. A source that ``rates`` lacks is dropped.
+    included, draw the same number of copies. A source that ``rates`` lacks is dropped. Other columns are passed on
+    unless they are named like a result, and an empty table stays empty.
     """
     spark = prepare(documents.sparkSession)
     tables = materialize(_distributions(rates), "distributions")

@@ -90,7 +90,8 @@ def pack_documents(
     A document's ids end with ``end_id``, so a null or empty text is that id alone. ``ids`` holds little-endian unsigned
     32-bit numbers. Every row is a document of its own, whether or not its ``doc_id`` is null or repeated. Pieces of
     equal length are placed in the order of their rows. Sequence ids are unique and rise with the input's partitions
-    and blocks, but have gaps. The tokenizer file is read here and sent to the executors.
+    and blocks, but have gaps. Other columns play no part, and an empty table gives no pieces. The tokenizer file is
+    read here and sent to the executors.
     """
     if window < 1:
         raise ValueError("A window holds at least one token")

@@ -47,6 +47,7 @@ def top_k(
     Ties go to the smaller id. A missing term or null weight counts as 0, so a row that shares no term with a query
     still competes with a score of 0. Rows with a null id or vector take no part. A repeated corpus row is a hit of its
     own, and a repeated query is answered once. A score beyond the range of a long becomes the nearest long.
+    Other columns play no part, and there are no hits if either table is empty.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

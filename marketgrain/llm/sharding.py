@@ -29,7 +29,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str
     The result depends on ``source``, the ``key`` columns and the seed, and not on how the input is partitioned. Texts
     are not looked at. A null source is a source of its own. Rows with equal or null keys get places of their own, next
     to each other in their source's order, so give ``("doc_id", "copy")`` as the key of a mixture. With fewer rows
-    than shards, some shards stay empty. All columns are shuffled twice; pass only those you need.
+    than shards, some shards stay empty, as does an empty table. Other columns are passed on unless they are named like
+    a result. They are shuffled twice, so pass only those you need.
     """
     return release(_interleave(rows, shards, seed, key), shard=F.col("shard"), slot=F.col("slot"))
 

@@ -6,7 +6,8 @@ null or wordless text has the fingerprint zero and is linked like any other.
 
 Equal fingerprints are collapsed before anything is compared, so copies and repeated rows cost one entry. The distinct
 ones are linked by :mod:`~marketgrain.llm.pigeonring`, and a group is whatever links connect. Its smallest ``doc_id``
-stands for it; a null id does so only where the group has no other.
+stands for it; a null id does so only where the group has no other. Texts of any length count in full, other columns
+play no part, and an empty table gives no rows.
 """
 
 from __future__ import annotations

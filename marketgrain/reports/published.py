@@ -102,12 +102,15 @@ class Publication:
         return PublishedReports(self.spark, self.tables.folder, sorted(self._written))
 
 
-def publish_reports(model: Model, folder: str, names: Iterable[str] = REPORTS) -> PublishedReports:
+def publish_reports(model: Model, folder: str, names: Iterable[str] | None = None) -> PublishedReports:
     """Compute reports side by side and publish them as one set, in place of earlier ones.
 
-    A set with all the charts' reports draws on one shared table of order totals.
+    Without ``names`` these are the standard reports and any other that the folder holds, so that none goes stale. A set
+    with all the charts' reports draws on one shared table of order totals.
     """
-    names, publication = list(names), Publication(model.spark, folder)
+    publication = Publication(model.spark, folder)
+    on_request = [name for name in PUBLISHABLE if name not in PUBLISHED and name in publication.tables]
+    names = [*REPORTS, *on_request] if names is None else list(names)
     with scratch_space(model.spark):
         model = model.replacing()
         if set(CHART_REPORTS) <= set(names):

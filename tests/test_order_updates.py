@@ -133,6 +133,7 @@ def test_only_touched_sales_groups_change_and_emptied_ones_go(spark, tmp_path):
         assert reports.top_products.collect() == [("p3", "C", 8.0, 1, 1), ("p1", "A", 3.0, 2, 2)]
         for name in ("state_sales", "region_sales"):
             assert reports[name].collect() == [("TL", 8.0, 1, 1), ("KV", 2.0, 1, 1), (None, 1.0, 1, 1)]
+    assert publish_reports(market(999), str(tmp_path)).product_sales.first().product_revenue == 999
 
 
 def test_a_late_version_splits_a_period_and_a_correction_joins_it_again(spark, tmp_path):

@@ -10,12 +10,16 @@ from marketgrain.model.facts import is_dated_delivery, is_delivered
 from marketgrain.model.star import Model
 from marketgrain.operators.aggregates import summarize
 from marketgrain.operators.joins import join_at_grain, lookup
+from marketgrain.sources.scratch import materialize
 
 
 def seller_scorecard(model: Model) -> DataFrame:
     """Every seller's delivered revenue, speed, lateness and score. An order weighs once per seller."""
     shipments = summarize(model.items, "order_id", "seller_id", revenue=F.sum("price"), freight=F.sum("freight_value"))
     delivered = lookup(model.orders.where(is_delivered()), model.fact_reviews_by_order, "order_id")
+    # As a stored table this side is shuffled afresh, which lets Spark split an order with very many sellers.
+    outcomes = ("order_id", "order_status", "delivery_days", "delivery_late", "avg_review_score")
+    delivered = materialize(delivered.select(*outcomes), "delivered-orders")
     scorecard = join_at_grain(
         model.dim_sellers.select("seller_id", "seller_state"),
         shipments.join(delivered, "order_id"),

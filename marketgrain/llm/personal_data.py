@@ -119,7 +119,8 @@ def _revealing_terms(
 
     corpus_terms = documents.select(F.explode(_terms(F.col("text"), broader)).alias("term"))
     frequencies = summarize(corpus_terms, "term", with_term=F.count("*"))
-    frequencies = materialize(frequencies.join(together.select("term").distinct(), "term", "left_semi"), "frequencies")
+    # Spark would move a semi join below the count, and might then shuffle every occurrence of every term.
+    frequencies = materialize(frequencies.join(together.select("term").distinct(), "term"), "frequencies")
 
     information = -F.log(F.col("with_entity") / max(documents.count(), 1))
     disclosed = F.log(F.col("with_both") / F.greatest("with_term", "with_both")) + information

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketgrain.llm.rows import whole_text
-from marketgrain.llm.tokens import ID_BYTES, encoder, id_bytes
+from marketgrain.llm.tokens import ID_BYTES, Encoder, id_bytes
 from marketgrain.llm.workers import supply_library
 
 WINDOWS_PER_BLOCK = 1000
@@ -114,8 +114,8 @@ def pack_documents(
             sequences += places[-1][0] + 1
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    texts = documents.select("doc_id", whole_text().cast("binary").alias("text"))
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = documents.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = texts.coalesce(max(text_bytes // MIN_TEXT_BYTES_PER_TASK, 1))
     return partitions.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, schema)
 
@@ -131,10 +131,10 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], definition: str, window: int, end_id: int) -> Iterator[Piece]:
-    encode, end = encoder(definition), id_bytes([end_id])
+    encoder, end = Encoder(definition), id_bytes([end_id])
     for batch in batches:
-        for partition, doc_id, text in zip(batch["partition"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
-            ids = encode(text.as_py()) + end
+        ended = (ids + end for ids in encoder.encode(batch["text"]))
+        for partition, doc_id, ids in zip(batch["partition"].to_pylist(), batch["doc_id"].to_pylist(), ended):
             tokens = len(ids) // ID_BYTES
             for start in range(0, tokens, window):
                 yield Piece(partition, doc_id, start, tokens, ids[start * ID_BYTES : (start + window) * ID_BYTES])

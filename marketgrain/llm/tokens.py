@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+import re
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from marketgrain.llm.workers import word_chunks
+from marketgrain.llm.workers import runs
 
 ID_BYTES = 4
 
-# Together these hold a worker's table of words to about 100 MB.
-REMEMBERED_WORDS = 650_000
+# Together these hold a table of remembered words to about 50 MB.
+REMEMBERED_WORDS = 340_000
 LONGEST_REMEMBERED_WORD = 32
 
-_SPACING_PROBE = " It's  a\ttest:\n\n12 Étés , end.\r\n\x0b\x0c(x) ".encode()
+_SLICE_BYTES = 6 << 20
+
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PUNCTUATION = '!"#$%&()*,./:;?'
+_PLAIN_WORD = f"^(?P<letters>{_LETTER}+)(?P<rest>[{_PUNCTUATION}]*)$"
+_ALL_LETTERS = "".join(re.findall(_LETTER, "".join(map(chr, range(256)))))
+_PROBE = f" It's  a\ttest:\n\n12 Étés , end.\r\n\x0b\x0c(x) {_ALL_LETTERS}{_PUNCTUATION} "
 
 
 def id_bytes(ids: Sequence[int]) -> bytes:
@@ -24,37 +34,62 @@ def id_bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=1)
-def encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to ids without special tokens, for the JSON definition of a ``tokenizers`` model.
+class Encoder:
+    """Encodes texts without special tokens, by the JSON definition of a ``tokenizers`` model.
 
-    Where the tokenizer drops white space, the ids of a text are those of its words, and each word is then encoded
-    only once. That is several times faster and gives the same ids.
+    Some tokenizers ignore case and white space, and split letters from punctuation. Each distinct word then needs
+    encoding only once, which is several times faster and gives the same ids. A probe text tells whether that holds.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        return id_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    ids_of = _WordIds(encode).__getitem__
+    def __init__(self, definition: str) -> None:
+        tokenizer = _load(definition)
+        self._ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+        letters = "" if splitter is None else _ALL_LETTERS
+        spelling = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in letters}
+        # Lower-case letters pass the normalizer unchanged and are not split, so they can go straight to the model.
+        self._letter_runs = _Remembered(lambda run: [token.id for token in model.tokenize(run.translate(spelling))])
+        self._other_words = _Remembered(self._ids)
+        self.by_word = self._by_word(pa.array([_PROBE])) == [id_bytes(self._ids(_PROBE))]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each of some texts, none of which is null."""
+        for start, end in zip(*runs(np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES)):
+            some = texts[start:end]
+            yield from self._by_word(some) if self.by_word else (id_bytes(self._ids(text.as_py())) for text in some)
+
+    def _by_word(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        letters, rest = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        first_ids = self._letter_runs.of(pc.utf8_lower(letters.fill_null("")))
+        ids = pc.binary_join_element_wise(first_ids, self._other_words.of(pc.coalesce(rest, words.dictionary)), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
 
-    def encode_by_word(text: bytes) -> bytes:
-        return b"".join([b"".join(map(ids_of, words)) for words in word_chunks(text)])
 
-    return encode_by_word if encode_by_word(_SPACING_PROBE) == encode(_SPACING_PROBE) else encode
+@lru_cache(maxsize=1)
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
-class _WordIds(dict):
+class _Remembered(dict):
     """Encodes a word when it is first asked for, and starts afresh when it is full."""
 
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
+    def __init__(self, encode: Callable[[str], Sequence[int]]) -> None:
         super().__init__()
         self._encode = encode
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
+    def of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word."""
+        distinct = words.dictionary_encode()
+        ids = list(map(self.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False)))
+        return pa.array(ids, pa.binary()).take(distinct.indices)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = id_bytes(self._encode(word))
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         if len(word) <= LONGEST_REMEMBERED_WORD:

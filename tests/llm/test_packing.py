@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -44,13 +45,15 @@ def test_the_tree_finds_the_window_that_a_plain_search_finds(window):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_the_whole_text(monkeypatch, name):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokens, "_SLICE_BYTES", 5_000)
     rng = random.Random(1)
     pieces = [*"aΣİß😀1.' \t\n\x0b\x0c\r\x1c\x85\u00a0\u2003\u0301\x00", "'s", "the", "<|endoftext|>", "x" * 40]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(2_000)]
     texts += [f"{each} Ab{each} {each}ab, ab.{each} ÀB{each}s!" for each in map(chr, range(0x180))]
     with open(tokenizer_file(name), encoding="utf-8") as definition:
-        encode = tokens.encoder(definition.read())
-    assert [encode(text.encode()) for text in texts] == list(map(tokens.id_bytes, plain_ids(texts, name)))
+        encoder = tokens.Encoder(definition.read())
+    assert encoder.by_word == name.startswith("word")
+    assert list(encoder.encode(pa.array(texts))) == list(map(tokens.id_bytes, plain_ids(texts, name)))
 
 
 def test_pieces_cover_every_id_once_with_little_padding(spark):

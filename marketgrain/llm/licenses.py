@@ -5,7 +5,7 @@ word with the highest IDF, which any match must contain, so looking up only thos
 occurs, the template's other postings are intersected with the text at their relative positions, and its key phrases
 are verified word for word. The index grows with the templates alone, and no document is shuffled.
 
-Words are runs of anything but ASCII punctuation, white space and control characters, with A to Z in lower case.
+Words are runs of anything but ASCII punctuation, white space and control characters, in lower case.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import math
 import re
-import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +22,8 @@ from marketgrain.llm.arrays import let
 from marketgrain.llm.license_notices import NOTICES, Template
 from marketgrain.llm.rows import carry, release, whole_text
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java tests a class of single characters by one table lookup, several times faster than a union of ranges.
+_SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # By anchor word. Offsets count words from the anchor, and the weights of a template's postings add up to 1.
 _INDEX_TYPE = """map<string, array<struct<
@@ -56,20 +56,15 @@ def scan_licenses(
 
 
 def _words() -> Column:
-    text = whole_text()
-    # ``lower`` is much faster than ``translate``, and does the same to a text that is all ASCII.
-    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    )
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.array_remove(F.split(F.lower(whole_text()), _SEPARATORS), "")
 
 
 def _parse(template: Template) -> tuple[list[str], list[range]]:
     """A template's words, and the positions of each key phrase."""
     words: list[str] = []
     phrases = []
-    for number, part in enumerate(re.split(r"[\[\]]", template.text.encode().lower().decode())):
-        found = re.findall(WORD, part)
+    for number, part in enumerate(re.split(r"[\[\]]", template.text.lower())):
+        found = [word for word in re.split(_SEPARATORS, part) if word]
         if number % 2 and found:
             phrases.append(range(len(words), len(words) + len(found)))
         words += found

@@ -7,11 +7,12 @@ import pytest
 
 from marketgrain.llm import queries
 from marketgrain.llm.license_notices import NOTICES, Template
-from marketgrain.llm.licenses import WORD, scan_licenses
+from marketgrain.llm.licenses import scan_licenses
 from tests.compare import assert_rows, sample_dir
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, corpus
 
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 
@@ -84,4 +85,4 @@ def test_the_scan_neither_shuffles_nor_runs_python_and_splits_each_text_once(spa
     scanned = queries.license_findings(spark, sample_dir("sf0.001"))
     corpora.assert_runs_no_python(scanned)
     plan = corpora.plan_of(scanned)
-    assert "Exchange" not in plan and "from_json" not in plan and plan.count("regexp_extract_all") == 1
+    assert "Exchange" not in plan and "from_json" not in plan and plan.count("split(") == 1

@@ -10,6 +10,7 @@ The texts are read once. Only the parts found go through the interval join.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -34,9 +35,13 @@ class Rule(NamedTuple):
     is_strong: bool = False
 
 
+_SIGNS = (":", "=")
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
 _NAMED_SECRET = rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}"
 _VALUE = "[A-Za-z0-9+/_.=-]"
+# Java tests a class of single characters by one table lookup, several times faster than a union of ranges.
+_BASE64 = f"[{string.ascii_letters}{string.digits}+/_-]"
+_KEY_NAMES = "pwd|pass|passphrase|credentials?|key(?<!api_?key)"
 _ACCOUNT_NAMES = "user(?:_?name)?|login|uid|(?:account|app|client|key)_?s?id"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*+(?::[0-9]++)?"
 _SERVICES = r"amqps?|jdbc:[a-z]{2,12}|ldaps?|mongodb(?:\+srv)?|mysql|postgres(?:ql)?|rediss?|s3|s?ftp|smtps?|ssh"
@@ -51,16 +56,16 @@ def _looks_random(match: Column) -> Column:
 
 
 RULES = (
-    Rule(Detector("assign", rf"{_NAMED_SECRET}{_VALUE}++", _has_long_value), SECRET, is_strong=True),
-    Rule(Detector("access", "AKIA[A-Z0-9]{16,}+", needs="AKIA"), IDENTIFIER, is_strong=True),
+    Rule(Detector("assign", rf"{_NAMED_SECRET}{_VALUE}++", _has_long_value, _SIGNS), SECRET, is_strong=True),
+    Rule(Detector("access", "AKIA[A-Z0-9]{16,}+", needs=["AKIA"]), IDENTIFIER, is_strong=True),
     Rule(Detector("hex", "[0-9a-f]{24,}+"), SECRET, is_strong=True),
-    Rule(Detector("login", r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)", needs="://"), SECRET, is_strong=True),
-    Rule(Detector("key", rf"(?i)(?:pwd|pass|passphrase|credentials?|key(?<!api_?key)){_IS}[^\s\"',;]{{6,}}+"), SECRET),
-    Rule(Detector("opaque", "[A-Za-z0-9+/_-]{32,}+={0,2}", _looks_random), SECRET),
+    Rule(Detector("login", r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)", needs=["://"]), SECRET, is_strong=True),
+    Rule(Detector("key", rf"(?i)(?:{_KEY_NAMES}){_IS}[^\s\"',;]{{6,}}+", needs=_SIGNS), SECRET),
+    Rule(Detector("opaque", _BASE64 + "{32,}+={0,2}", _looks_random), SECRET),
     Rule(Detector("account", rf"(?i)(?:{_ACCOUNT_NAMES}){_IS}[\w.@-]{{3,}}+"), IDENTIFIER),
-    Rule(Detector("session", "ASIA[A-Z0-9]{16,}+", needs="ASIA"), IDENTIFIER),
+    Rule(Detector("session", "ASIA[A-Z0-9]{16,}+", needs=["ASIA"]), IDENTIFIER),
     Rule(Detector("host", rf"(?i)(?:host(?:_?name)?|server|endpoint|url){_IS}(?:[a-z]++://)?{_HOST}"), ENDPOINT),
-    Rule(Detector("service", rf"(?:(?:{_SERVICES})://(?:[^\s/@]++@)?|https?://api\.){_HOST}", needs="://"), ENDPOINT),
+    Rule(Detector("service", rf"(?:(?:{_SERVICES})://(?:[^\s/@]++@)?|https?://api\.){_HOST}", needs=["://"]), ENDPOINT),
 )
 
 _SCOPE_END = Detector("scope", r"\n[\t\x20\r]*+(?=\n|\[[^\]\n]{1,200}+\][\t\x20\r]*+\n)")

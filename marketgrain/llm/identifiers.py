@@ -40,8 +40,8 @@ def _is_phone(value: Column) -> Column:
 
 
 IDENTIFIERS = (
-    Detector("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", needs="@"),
+    Detector("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", needs=["@"]),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
     Detector("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
-    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, needs="+"),
+    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, needs=["+"]),
 )

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,13 +25,13 @@ _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 class Detector:
     """Leftmost non-overlapping matches of a Java ``pattern``, without those whose text ``accept`` turns down.
 
-    The pattern must not match the empty text. Texts without the literal ``needs`` are not searched.
+    The pattern must not match the empty text. If there are ``needs``, only texts with one of these are searched.
     """
 
     kind: str
     pattern: str
     accept: Callable[[Column], Column] | None = None
-    needs: str = ""
+    needs: Sequence[str] = ()
 
 
 def find_spans(text: Column, detectors: Sequence[Detector], first_order: int = 0) -> Column:
@@ -89,4 +91,6 @@ def _matches(text: Column, detector: Detector, order: int) -> Column:
         return F.when(F.size(values) > 0, spans).otherwise(nothing)
 
     found = let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), locate)
-    return F.when(text.contains(detector.needs), found).otherwise(nothing) if detector.needs else found
+    if not detector.needs:
+        return found
+    return F.when(reduce(or_, map(text.contains, detector.needs)), found).otherwise(nothing)

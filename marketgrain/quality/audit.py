@@ -36,15 +36,21 @@ def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled(concurrently(spark, lambda name: _audit_table(tables[name]), tables), "table_name")
 
 
-def _audit_table(table: DataFrame) -> DataFrame:
+def _with_suspects(table: DataFrame) -> DataFrame:
+    """Append ``suspect``: the whole row where its hash repeats, and null elsewhere."""
     hashed = table.withColumn("_hash", F.xxhash64(*table.columns))
     repeated = materialize(rows_per_key(hashed.select("_hash")).where("rows > 1").drop("rows"), "repeated-hashes")
+    if repeated.isEmpty():
+        return table.withColumn("suspect", F.lit(None))
     flagged = lookup(hashed, repeated.withColumn("_may_repeat", F.lit(True)), "_hash")
+    return flagged.withColumn("suspect", F.when(F.col("_may_repeat"), F.struct(*table.columns)))
+
 
+def _audit_table(table: DataFrame) -> DataFrame:
     times = [name for name, data_type in table.dtypes if data_type.startswith("timestamp")]
     groups = summarize(
-        flagged,
-        F.when(F.col("_may_repeat"), F.struct(*table.columns)).alias("suspect"),
+        _with_suspects(table),
+        "suspect",
         rows=F.count("*"),
         **{f"missing {name}": F.expr(f"count_if({_is_missing(name, data_type)})") for name, data_type in table.dtypes},
         **{f"{extreme} {name}": F.expr(f"{extreme}(`{name}`)") for name in times for extreme in ("min", "max")},

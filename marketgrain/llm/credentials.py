@@ -77,7 +77,7 @@ def scan_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, reach: int
     Parts are linked when they do not overlap and at most ``reach`` code points lie between them. A span has its
     ``kind``, its ``role`` and the roles it is ``linked_to``. Overlapping spans are all listed, by start and then by
     rule. Where nothing is reported, as in a null or empty text, there are no spans and ``redacted`` is null. Rows that
-    share a ``doc_id``, or have none, are scanned apart.
+    share a ``doc_id``, or have none, are scanned apart. Other columns play no part, and an empty table gives no rows.
     """
     if reach < 1:
         raise ValueError("reach must be at least 1")

@@ -44,7 +44,7 @@ def sanitise(
     documents: DataFrame,
     detectors: Sequence[Detector] = IDENTIFIERS,
     max_disclosure: float = 0.9,
-    min_support: int = 3,
+    min_support: int = 2,
     broader: Mapping[str, str] = BROADER_TERMS,
 ) -> DataFrame:
     """For every row its ``doc_id``, the ``spans`` taken out of its whole text, and the sanitised ``text``.
@@ -54,7 +54,8 @@ def sanitise(
     exact copies and repeated rows are no further evidence. It becomes its ``broader`` term where it has one that is
     itself safe, and ``[removed]`` otherwise. Overlapping spans are all listed, by start and then by detector.
 
-    A text without an identifier, null and empty ones included, comes back as it is, with no spans.
+    A text without an identifier, null and empty ones included, comes back as it is, with no spans. Other columns play
+    no part, and an empty table gives no rows.
     """
     prepare(documents.sparkSession)
     scanned = documents.select("doc_id", "text", find_spans(whole_text(), detectors).alias("found"))

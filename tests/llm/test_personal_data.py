@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from marketgrain.llm import queries
 from marketgrain.llm.personal_data import sanitise
 from tests.compare import assert_rows, sample_dir
@@ -64,11 +66,13 @@ def test_a_broader_term_that_reveals_as_much_is_not_used(spark):
     assert sanitised(spark, [*about, *BACKGROUND])[0] == "the [removed] [ip] was glad"
 
 
-def test_copies_of_one_text_are_no_evidence(spark):
-    assert sanitised(spark, ["Zelthorp ann@mail.example"] * 5 + BACKGROUND)[0] == "Zelthorp [email]"
+def test_a_second_text_is_evidence_but_copies_of_one_are_not(spark):
+    texts = ["Quarnby bob@mail.example", "bob@mail.example, Quarnby", *["Zelthorp ann@mail.example"] * 5]
+    assert sanitised(spark, texts + BACKGROUND)[1:3] == ["[email], [removed]", "Zelthorp [email]"]
 
 
-def test_disclosure_matches_brute_force(spark):
+@pytest.mark.parametrize("min_support", [2, 14])
+def test_disclosure_matches_brute_force(spark, min_support):
     rng = random.Random(2)
     documents = []
     for _ in range(300):
@@ -85,7 +89,7 @@ def test_disclosure_matches_brute_force(spark):
     def reveals(word, person):
         information = -math.log(alone[person] / len(documents))
         disclosed = math.log(both[person, word] * len(documents) / (alone[person] * alone[word]))
-        return support[person, word] >= 3 and disclosed > 0.75 * information
+        return support[person, word] >= min_support and disclosed > 0.75 * information
 
     expected = [
         " ".join(["[email]"] * len(people) + ["[removed]" if any(reveals(w, p) for p in people) else w for w in words])
@@ -93,7 +97,7 @@ def test_disclosure_matches_brute_force(spark):
     ]
     texts = [" ".join([*people, *words]) for people, words in documents]
     assert sum("[removed]" in text for text in expected) > 30
-    assert sanitised(spark, texts, max_disclosure=0.75, broader={}) == expected
+    assert sanitised(spark, texts, max_disclosure=0.75, min_support=min_support, broader={}) == expected
 
 
 def test_overlaps_nulls_repeated_rows_and_clashing_columns(spark):

@@ -11,7 +11,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -122,11 +122,13 @@ def ngram_counts(text: str | None) -> Vector:
     """The features of a text and how often each occurs; none if it has no letter."""
     if not text or not any(map(str.isalpha, text)):
         return np.empty(0, np.intp), np.empty(0, np.intp)
-    if len(text) <= _SLICE_CHARACTERS:
-        return np.unique(_hashed_ngrams(text), return_counts=True)
-    slices = (text[start : start + _SLICE_CHARACTERS] for start in range(0, len(text), _SLICE_CHARACTERS))
-    counts = sum(np.bincount(_hashed_ngrams(part), minlength=FEATURES) for part in slices)
-    return np.flatnonzero(counts), counts[counts > 0]
+    return reduce(_added, (np.unique(hashes, return_counts=True) for hashes in _hashed_ngrams(f" {text} ")))
+
+
+def _added(one: Vector, other: Vector) -> Vector:
+    features, counts = map(np.concatenate, zip(one, other))
+    totals = np.bincount(features, counts).astype(np.intp)
+    return np.flatnonzero(totals), totals[totals > 0]
 
 
 def _decoded(texts: pa.Array) -> Iterator[str]:
@@ -134,17 +136,22 @@ def _decoded(texts: pa.Array) -> Iterator[str]:
     return (str(text.as_buffer() or b"", "utf-8", "replace") for text in texts)
 
 
-def _hashed_ngrams(text: str) -> np.ndarray:
-    codes = _word_characters().take(np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32), mode="clip")
-    in_word = codes != ord(" ")
-    in_word[1:] |= in_word[:-1]
-    in_word[0] = True
-    codes = codes[in_word]
-    hashes, state = [], np.zeros(len(codes) + 1, np.uint32)
-    for skipped in range(LONGEST_NGRAM):
-        state = (state[:-1] + codes[skipped:]) * np.uint32(2654435761)
-        hashes.append(state)
-    return np.concatenate(hashes) >> (32 - FEATURE_BITS)
+def _hashed_ngrams(text: str) -> Iterator[np.ndarray]:
+    """A slice at a time, which bounds memory. An n-gram that spans a cut belongs to the slice in which it ends."""
+    carried = np.empty(0, np.uint32)
+    for start in range(0, len(text), _SLICE_CHARACTERS):
+        points = np.frombuffer(text[start : start + _SLICE_CHARACTERS].encode("utf-32-le"), np.uint32)
+        codes = np.concatenate([carried, _word_characters().take(points, mode="clip")])
+        in_word = codes != ord(" ")
+        in_word[1:] |= in_word[:-1]
+        in_word[0] = True
+        codes = codes[in_word]
+        hashes, state = [], np.zeros(len(codes) + 1, np.uint32)
+        for skipped in range(LONGEST_NGRAM):
+            state = (state[:-1] + codes[skipped:]) * np.uint32(2654435761)
+            hashes.append(state[max(len(carried) - skipped, 0) :])
+        yield np.concatenate(hashes) >> (32 - FEATURE_BITS)
+        carried = codes[1 - LONGEST_NGRAM :]
 
 
 @cache

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from marketgrain import InputError
-from marketgrain.llm import queries
+from marketgrain.llm import language_id, queries
 from marketgrain.llm.language_id import fit_languages, identify_languages, ngram_counts
 from tests.compare import sample_dir
 from tests.llm import corpora
@@ -94,6 +94,15 @@ def test_ngrams_ignore_case_and_what_stands_between_words():
     assert np.array_equal(ngram_counts("Éte, 12 ab!"), ngram_counts("éte AB"))
 
 
+@pytest.mark.parametrize("characters", [1, 2, 3, 50])
+def test_where_a_long_text_is_cut_changes_no_count(monkeypatch, characters):
+    rng = random.Random(5)
+    texts = ["a", prose(rng, 200), *["".join(rng.choices("abÉж  ,1😀", k=rng.randrange(80))) for _ in range(20)]]
+    whole = [ngram_counts(text) for text in texts]
+    monkeypatch.setattr(language_id, "_SLICE_CHARACTERS", characters)
+    assert all(np.array_equal(ngram_counts(text), counts) for text, counts in zip(texts, whole))
+
+
 def test_empty_tables_and_clashing_columns(spark, model):
     assert verdicts(spark, fit_languages(corpus(spark)), ["kaki"]) == [("und", True)]
     assert identify_languages(corpus(spark), model).collect() == []

@@ -6,6 +6,10 @@ the last return the columns they were given, whatever other columns those includ
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,9 @@ from marketgrain.llm.pigeonring import Ring
 from marketgrain.llm.queries import balanced_mixture, read_documents, training_pieces
 from marketgrain.llm.rows import carry, release
 from marketgrain.llm.simhash import drop_near_duplicates
-from marketgrain.sources.scratch import materialize
+from marketgrain.session import create_session
+from marketgrain.sources.files import file_listing, is_committed, read_manifest, update_manifest
+from marketgrain.sources.scratch import scratch_folder, scratch_space
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +64,46 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents, writing each result as Parquet to the shared checkpoint folder."""
-    docs = read_documents(spark, sf_dir)
+    return run_into(spark, sf_dir, scratch_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply all stages, keep their tables under ``output``, and return the last. After a stop, call it again.
+
+    The folder's manifest names each finished stage's table and what that was made from. A stage is skipped while this
+    still holds. Every attempt writes a new table and none is removed; use a new folder after changing a stage's code.
+    """
+    docs, basis = read_documents(spark, sf_dir), _state_of_files(spark, f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        finished = read_manifest(spark, output).get(name, {})
+        if finished.get("made_from") != basis or not is_committed(spark, f"{output}/{finished['table']}"):
+            finished = {"made_from": basis, "table": f"{name}-{uuid.uuid4().hex}"}
+            with scratch_space(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{output}/{finished['table']}")
+            update_manifest(spark, output, **{name: finished})
+        basis = finished["table"]
+        docs = spark.read.parquet(f"{output}/{basis}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's row count and table."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the stages' tables; a stopped run carries on from there")
+    folders = parser.parse_args(arguments)
+    spark = create_session()
+    run_into(spark, folders.corpus, folders.output)
+    for name, finished in read_manifest(spark, folders.output).items():
+        path = f"{folders.output}/{finished['table']}"
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+def _state_of_files(spark: SparkSession, path: str) -> str:
+    """Changes when a file at a path is added, removed or rewritten."""
+    files = file_listing(spark, [path])
+    return str(files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0])
+
+
+if __name__ == "__main__":
+    main()

@@ -42,6 +42,35 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         assert Counter(row.doc_id for row in packed.where("start = 0").collect()) == mixed
 
 
+def test_a_stopped_run_carries_on_and_new_documents_start_it_afresh(spark, tmp_path, monkeypatch, capsys):
+    ran = []
+
+    def stage(name, condition):
+        def apply(spark, docs, sf_dir):
+            ran.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    def run(condition):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "doc_id > 0"), stage("second", condition)])
+        return sorted(row.doc_id for row in corpus_pipeline.run_into(spark, folder, output).collect())
+
+    folder, output = corpora.write_corpus(tmp_path, enumerate("abcd")), str(tmp_path / "stages")
+    with pytest.raises(Exception, match="stopped"):
+        run("doc_id < 3 OR raise_error('stopped')")
+    assert run("doc_id != 2") == [1, 3]
+    corpus_pipeline.main([folder, output])
+    assert [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()] == [["first", "3"], ["second", "2"]]
+    assert ran == ["first", "second", "second"]
+    corpora.write_corpus(tmp_path, enumerate("abcde"))
+    assert run("doc_id != 2") == [1, 3, 4] and ran[3:] == ["first", "second"]
+
+
+def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
+    assert corpus_pipeline.run(spark, corpora.write_corpus(tmp_path)).collect() == []
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_clashing_columns_and_empty_tables(spark, name, stage):
     rows = [*enumerate(ODD_TEXTS), (None, None), (20, "kaki " * 300_000, "ka"), *planted_rows()[30:50] * 2]

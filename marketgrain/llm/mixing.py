@@ -67,7 +67,7 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     included, draw the same number of copies. A source that ``rates`` lacks is dropped. Other columns are passed on
     unless they are named like a result, and an empty table stays empty.
     """
-    spark = prepare(documents.sparkSession)
+    tasks = int(prepare(documents.sparkSession).conf.get("spark.sql.shuffle.partitions"))
     tables = materialize(_distributions(rates), "distributions")
     rows = carry(documents, doc_id=F.col("doc_id"), origin=F.col("source"))
     drawn = rows.join(tables, F.col("origin").eqNullSafe(F.col("source")))
@@ -81,11 +81,17 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     batches = counted.withColumn("first", F.explode(firsts))
     if not rates.where(F.col("rate") > COPIES_PER_BATCH).isEmpty():
         # A tiny source with a large weight would otherwise be multiplied by the few tasks that read it.
-        batches = batches.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id", "first")
+        batches = batches.repartition(tasks, "doc_id", "first")
     last = F.least(F.col("first") + COPIES_PER_BATCH, F.col("copies")) - 1
     copies = batches.select("row", "doc_id", F.explode(F.sequence("first", last)).alias("copy"))
     shuffle_key = F.xxhash64(F.lit(seed), F.lit("order"), "doc_id", "copy")
-    return release(copies, copy=F.col("copy"), shuffle_key=shuffle_key).orderBy("shuffle_key")
+    return _sorted_by_hash(release(copies, copy=F.col("copy"), shuffle_key=shuffle_key), "shuffle_key", tasks)
+
+
+def _sorted_by_hash(rows: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Equal ranges of a hash hold equal shares of the rows. ``orderBy`` would make all rows twice to find that out."""
+    task = F.shiftright((F.shiftright(key, 32) + 2**31) * tasks, 32)
+    return rows.repartitionById(tasks, task.cast("int")).sortWithinPartitions(key)
 
 
 def _distributions(rates: DataFrame) -> DataFrame:

@@ -70,6 +70,18 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitions(spark):
     assert order(1, 0) == order(7, 0) != order(7, 1)
 
 
+def rows_per_task(frame):
+    return [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_the_mixture_is_sorted_into_even_ranges_without_sampling_it_first(spark):
+    documents = sourced(spark, {"hot": 7_000, "small": 1_000})
+    mixed = mix_sources(documents, repetition_rates(documents))
+    keys = [row.shuffle_key for row in mixed.collect()]
+    assert keys == sorted(keys) and "rangepartitioning" not in corpora.plan_of(mixed)
+    assert rows_per_task(mixed) == pytest.approx([1_000] * 8, rel=0.15)
+
+
 def test_odd_and_repeated_rows_are_copied_unchanged(spark):
     rows = [*enumerate([*ODD_TEXTS, "long " * 300_000]), (None, "no id"), (50, "twice"), (50, "twice")]
     documents = corpora.with_clashing_columns(corpus(spark, rows))

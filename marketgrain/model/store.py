@@ -22,8 +22,11 @@ from marketgrain.sources.table_sets import TableSet
 
 STORAGE_MONTH = "order_month"
 
-# Tables that are built from other model tables, in the order in which their inputs become available.
-_LATER_WAVES = (("dim_customers", "dim_category", "fact_order_items"), ("fact_order_category",))
+# In a chain, tables are built from those of earlier steps. No chain waits for another.
+_CHAINS = (
+    (("dim_geolocation",), ("dim_customers",)),
+    (("dim_products",), ("dim_category", "fact_order_items", "fact_reviews_by_order"), ("fact_order_category",)),
+)
 
 
 class StoredModel(Model):
@@ -94,10 +97,13 @@ class ModelWriter:
         def write(name: str) -> None:
             model[name] = self.write(name, _with_storage_month(model, name) if _is_fact(name) else model[name])
 
+        def write_chain(steps: Iterable[Iterable[str]]) -> None:
+            for step in steps:
+                concurrently(self.spark, write, [name for name in step if name in wanted])
+
         wanted = list(tables)
-        first_wave = [name for name in wanted if not any(name in wave for wave in _LATER_WAVES)]
-        for wave in (first_wave, *_LATER_WAVES):
-            concurrently(self.spark, write, [name for name in wave if name in wanted])
+        chained = {name for chain in _CHAINS for step in chain for name in step}
+        concurrently(self.spark, write_chain, [*_CHAINS, *[((name,),) for name in wanted if name not in chained]])
 
     def finish(self) -> StoredModel:
         """Declare the written tables to be the model."""

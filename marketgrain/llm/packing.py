@@ -25,7 +25,7 @@ from marketgrain.llm.workers import supply_library
 WINDOWS_PER_BLOCK = 1000
 
 # Smaller partitions are joined up, because every task ends with a partly empty window.
-MIN_TEXT_BYTES_PER_TASK = 4 << 20
+MIN_BYTES_PER_TASK = 4 << 20
 
 
 class Piece(NamedTuple):
@@ -115,8 +115,7 @@ def pack_documents(
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     texts = documents.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = texts.coalesce(max(text_bytes // MIN_TEXT_BYTES_PER_TASK, 1))
+    partitions = texts.coalesce(_most_tasks(documents))
     return partitions.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, schema)
 
 
@@ -130,6 +129,12 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
     return gathered.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("piece_lengths"))
 
 
+def _most_tasks(documents: DataFrame) -> int:
+    """From Spark's estimate of the input's size, which takes no scan. An unknown size joins no partitions."""
+    size = documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return min(max(size // MIN_BYTES_PER_TASK, 1), 2**31 - 1)
+
+
 def _pieces(batches: Iterable[pa.RecordBatch], definition: str, window: int, end_id: int) -> Iterator[Piece]:
     encoder, end = Encoder(definition), id_bytes([end_id])
     for batch in batches:

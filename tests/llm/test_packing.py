@@ -72,7 +72,7 @@ def test_pieces_cover_every_id_once_with_little_padding(spark):
 
 
 def test_odd_texts_survive_a_round_trip_over_many_tasks_and_blocks(spark, monkeypatch):
-    monkeypatch.setattr(packing, "MIN_TEXT_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(packing, "MIN_BYTES_PER_TASK", 1)
     rng = random.Random(2)
     texts = [*ODD_TEXTS, *[prose(rng, rng.randrange(60)) for _ in range(150)], "the " * 63, "long " * 300_000]
     pieces = pack_documents(corpus(spark, enumerate(texts), 4), tokenizer_file(), 64, 2, windows_per_block=9).cache()
@@ -96,5 +96,17 @@ def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
     assert queries.training_pieces(corpus(spark)).collect() == []
 
 
+def test_no_text_is_read_before_the_pieces_are_asked_for(spark):
+    unreadable = spark.range(3).selectExpr("id AS doc_id", "string(raise_error('text was read')) AS text")
+    pieces = queries.training_pieces(unreadable)
+    with pytest.raises(Exception, match="text was read"):
+        pieces.collect()
+
+
+def test_an_input_of_unknown_size_is_packed(spark):
+    documents = spark.createDataFrame([(1, "the"), (2, None)], "doc_id long, text string")
+    assert_rows(queries.training_pieces(documents).select("doc_id", "length"), [(1, 2), (2, 1)])
+
+
 def test_tokens_are_not_shuffled(spark):
     assert "Exchange" not in corpora.plan_of(queries.packed_sequences(spark, sample_dir("sf0.001")))

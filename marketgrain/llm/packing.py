@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketgrain.llm.rows import whole_text
 from marketgrain.llm.tokens import ID_BYTES, Encoder, id_bytes
-from marketgrain.llm.workers import supply_library
+from marketgrain.llm.workers import release_memory, supply_library
 
 WINDOWS_PER_BLOCK = 1000
 
@@ -113,6 +113,7 @@ def pack_documents(
                 rows.append((doc_id, start, lengths[position], doc_tokens, sequence_id, offset, ids))
             sequences += places[-1][0] + 1
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+        release_memory()
 
     texts = documents.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     partitions = texts.coalesce(_most_tasks(documents))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from marketgrain.llm.workers import runs
+from marketgrain.llm.workers import release_memory, runs
 
 ID_BYTES = 4
 
@@ -20,7 +20,7 @@ ID_BYTES = 4
 REMEMBERED_WORDS = 340_000
 LONGEST_REMEMBERED_WORD = 32
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 3 << 20
 
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 _PUNCTUATION = '!"#$%&()*,./:;?'
@@ -55,6 +55,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each of some texts, none of which is null."""
         for start, end in zip(*runs(np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES)):
+            release_memory()
             some = texts[start:end]
             yield from self._by_word(some) if self.by_word else (id_bytes(self._ids(text.as_py())) for text in some)
 

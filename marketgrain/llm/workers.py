@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from marketgrain.sources.files import write_bytes
@@ -38,6 +39,12 @@ def supply_library(spark: SparkSession) -> None:
         _supplied.add(context)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker is reused, and would otherwise keep the peak of every kind of task it ran."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def word_chunks(text: bytes) -> Iterator[list[bytes]]:
     """The words between ASCII white space, about a megabyte at a time so that a huge text takes little memory."""
     start = 0

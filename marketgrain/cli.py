@@ -39,7 +39,7 @@ from marketgrain.sources.csv_records import load_records
 from marketgrain.sources.deliveries import LOAD_REPORT, ingest_delivery
 from marketgrain.sources.inputs import FORMATS, SourceFolder, Sources
 from marketgrain.sources.schemas import RECORD_FEEDS, SOURCE_SCHEMAS
-from marketgrain.sources.table_sets import TableSet
+from marketgrain.sources.table_sets import current_paths, new_export, superseded_paths
 from marketgrain.streaming.feeds import read_feed
 from marketgrain.streaming.orders import DailyOrderChanges, LiveOrderStatus
 from marketgrain.streaming.reviews import LateDeliveryComplaints, LiveReviewsByOrder
@@ -67,7 +67,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         for name, rows in args.command(spark, args).items():
             if args.output:
-                print(f"Wrote {write_csv(rows, args.output, name)}")
+                with new_export(spark, args.output, [name]) as version:
+                    print(f"Wrote {write_csv(rows, version, name)}")
             else:
                 print(name)
                 rows.show(args.rows, truncate=False)
@@ -115,10 +116,16 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> Results:
 
 
 def _locate(spark: SparkSession, args: argparse.Namespace) -> Results:
-    """Print where the current version of each table of a model, report, page or delivery folder lies."""
-    tables = TableSet(spark, args.folder)
-    for name in sorted(tables.entries):
-        print(f"{name}\t{tables.path(name)}")
+    """Print where the current version of each table of an output folder lies."""
+    for name, path in current_paths(spark, args.folder):
+        print(f"{name}\t{path}")
+    return {}
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Print the replaced and abandoned tables of an output folder, which you may remove once nobody reads them."""
+    for path in superseded_paths(spark, args.folder):
+        print(path)
     return {}
 
 
@@ -295,6 +302,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load-records", _load_records, "source", "target").add_argument("name", choices=SOURCE_SCHEMAS)
     add("ingest", _ingest, "source", "target")
     add("locate", _locate).add_argument("folder")
+    add("superseded", _superseded).add_argument("folder")
     add("publish", _publish, "model", "reports")
     add("export-json", _export_json, "model", "reports", "target")
     add("leaderboards", _leaderboards, "reports")

@@ -12,6 +12,7 @@ from marketgrain.reports.headlines import dashboard_kpis
 from marketgrain.reports.published import CHART_REPORTS, PublishedReports
 from marketgrain.session import concurrently
 from marketgrain.sources.schemas import ddl
+from marketgrain.sources.table_sets import export_path, new_export
 
 KPIS = "dashboard_kpis"
 
@@ -31,22 +32,23 @@ DATASETS = {
 
 
 def export_json(model: Model, report_dir: str, json_dir: str) -> None:
-    """Write the model's KPIs and the published chart reports as JSON lines, in place of earlier ones.
+    """Write the model's KPIs and the published chart reports as JSON lines, replacing earlier ones as a set.
 
     Null fields are written out, so that all records of a dataset have the same fields.
     """
     reports = PublishedReports(model.spark, report_dir, CHART_REPORTS)
 
-    def export(name: str) -> None:
+    def export(name: str, version: str) -> None:
         records = dashboard_kpis(model) if name == KPIS else reports[name]
-        records.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{json_dir}/{name}")
+        records.write.option("ignoreNullFields", "false").json(f"{version}/{name}")
 
-    concurrently(model.spark, export, DATASETS)
+    with new_export(model.spark, json_dir, DATASETS) as version:
+        concurrently(model.spark, lambda name: export(name, version), DATASETS)
 
 
 def read_dataset(spark: SparkSession, json_dir: str, name: str) -> DataFrame:
     """One exported dataset. A value of the wrong JSON type is an error, not a null."""
-    return spark.read.schema(ddl(DATASETS[name])).option("mode", "FAILFAST").json(f"{json_dir}/{name}")
+    return spark.read.schema(ddl(DATASETS[name])).option("mode", "FAILFAST").json(export_path(spark, json_dir, name))
 
 
 def field_totals(spark: SparkSession, json_dir: str) -> DataFrame:

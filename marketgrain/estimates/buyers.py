@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from marketgrain.model.star import Model
 from marketgrain.operators.aggregates import grain_name, named, summarize
 from marketgrain.sources.schemas import ddl
+from marketgrain.sources.table_sets import export_path, new_export
 
+SKETCHES = "buyer_sketches"
 SKETCH_SCHEMA = {"state": "string", "month": "string", "orders": "bigint", "buyers": "binary"}
 
 # 2**14 registers take 8 KB at most and give a standard error of 0.8%.
@@ -25,12 +27,13 @@ def store_buyer_sketches(model: Model, folder: str) -> None:
     # Hashed first, because the sketch would skip an empty id.
     buyers = F.hll_sketch_agg(F.xxhash64("customer_unique_id"), REGISTER_BITS)
     sketches = summarize(orders, "state", "month", orders=F.count("*"), buyers=buyers)
-    sketches.write.mode("overwrite").parquet(f"{folder}/buyer_sketches")
+    with new_export(model.spark, folder, [SKETCHES]) as version:
+        sketches.write.parquet(f"{version}/{SKETCHES}")
 
 
 def read_buyer_sketches(spark: SparkSession, folder: str) -> DataFrame:
     """The stored sketches."""
-    return spark.read.schema(ddl(SKETCH_SCHEMA)).parquet(f"{folder}/buyer_sketches")
+    return spark.read.schema(ddl(SKETCH_SCHEMA)).parquet(export_path(spark, folder, SKETCHES))
 
 
 def approx_buyers(sketches: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def publish_pages(model: Model, folder: str, slicers: Slicers = Slicers()) -> di
     def write(name: str) -> DataFrame:
         compute, attributes = _PAGES[name]
         page = compute(model, slicers.filters(attributes))
-        return read_exact_csv(model.spark, write_csv(page, output.spare_folder(name), name), dict(page.dtypes))
+        return read_exact_csv(model.spark, write_csv(page, output.next_folder, name), dict(page.dtypes))
 
     written = concurrently(model.spark, write, _PAGES)
     output.commit(written)

@@ -79,12 +79,12 @@ class ModelWriter:
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Store one table, a fact with its storage month, and return its stored form."""
-        path, schema = self.tables.spare_path(name), dict(table.drop(STORAGE_MONTH).dtypes)
+        path, schema = f"{self.tables.next_folder}/{name}", dict(table.drop(STORAGE_MONTH).dtypes)
         writer = table.write
         if _is_fact(name):
             # Rebalancing gives a small month one file, and spreads a large one over many tasks.
             writer = table.hint("rebalance", STORAGE_MONTH).write.partitionBy(STORAGE_MONTH)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        writer.parquet(path)
         self.written[name] = _scan(self.spark, path, name, schema).drop(STORAGE_MONTH)
         return self.written[name]
 

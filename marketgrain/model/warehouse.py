@@ -6,6 +6,7 @@ about halves the time of the sales and delivery reports.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,11 @@ def save_to_catalog(model: Model, database: str, buckets: int, tables: Iterable[
 
     One task reads a whole bucket. So a fact in which some huge order would overfill a bucket is saved as a plain table,
     and keeps the plans that spread that order out.
+
+    Each name is a view of the newest table ``<name>_<version>``. The views are switched once all tables are saved, and
+    earlier tables are left for their readers, and then for you to drop.
     """
+    version = uuid.uuid4().hex[:12]
 
     def save(name: str) -> bool:
         table = model[name]
@@ -34,10 +39,13 @@ def save_to_catalog(model: Model, database: str, buckets: int, tables: Iterable[
             writer = table.repartition(buckets, BUCKET_KEY).write.bucketBy(buckets, BUCKET_KEY).sortBy(BUCKET_KEY)
         else:
             writer = table.write
-        writer.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite")
+        writer.saveAsTable(f"{database}.{name}_{version}", format="parquet")
         return bucketed
 
-    return [name for name, bucketed in concurrently(model.spark, save, tables).items() if bucketed]
+    saved = concurrently(model.spark, save, tables)
+    for name in saved:
+        model.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {database}.{name}_{version}")
+    return [name for name, bucketed in saved.items() if bucketed]
 
 
 def read_from_catalog(spark: SparkSession, database: str) -> Model:

@@ -14,6 +14,7 @@ from marketgrain.quality.relationships import relationship_checks
 from marketgrain.session import concurrently, run_together
 from marketgrain.sources.csv_files import read_csv, write_csv
 from marketgrain.sources.inputs import SourceFolder
+from marketgrain.sources.table_sets import export_path, new_export
 
 
 def build_model(spark: SparkSession, source: SourceFolder, model_dir: str, *, csv: bool = True) -> StoredModel:
@@ -33,13 +34,14 @@ def build_model(spark: SparkSession, source: SourceFolder, model_dir: str, *, cs
 
     run_together(spark, write_findings, lambda: writer.write_model(Model.derive(sources)))
     if csv:
-        concurrently(spark, lambda name: write_csv(writer.written[name], f"{model_dir}/csv", name), writer.written)
+        with new_export(spark, f"{model_dir}/csv", writer.written) as version:
+            concurrently(spark, lambda name: write_csv(writer.written[name], version, name), writer.written)
     return writer.finish()
 
 
 def reload_table(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
     """A model table from its CSV export with its types restored, also after another tool has rewritten the files."""
-    return read_csv(spark, f"{csv_dir}/{name}", MODEL_SCHEMAS[name])
+    return read_csv(spark, export_path(spark, csv_dir, name), MODEL_SCHEMAS[name])
 
 
 def row_counts(model: StoredModel) -> DataFrame:

@@ -8,7 +8,8 @@ from marketgrain.quality.audit import AUDIT_SCHEMA, audit
 from marketgrain.quality.relationships import CHECKS_SCHEMA, relationship_checks
 from marketgrain.sources.csv_files import read_exact_csv, write_csv
 from marketgrain.sources.inputs import Sources
-from marketgrain.sources.schemas import SOURCE_SCHEMAS
+from marketgrain.sources.schemas import SOURCE_SCHEMAS, Schema
+from marketgrain.sources.table_sets import new_export
 
 AUDIT = "data_quality_audit"
 CHECKS = "relationship_checks"
@@ -21,9 +22,14 @@ def audit_sources(sources: Sources) -> DataFrame:
 
 def write_audit(sources: Sources, folder: str) -> DataFrame:
     """Write the audit as headed CSV under ``folder`` and return what was written."""
-    return read_exact_csv(sources.spark, write_csv(audit_sources(sources), folder, AUDIT), AUDIT_SCHEMA)
+    return _export(audit_sources(sources), folder, AUDIT, AUDIT_SCHEMA)
 
 
 def write_checks(sources: Sources, folder: str) -> DataFrame:
     """Write the relationship checks as headed CSV under ``folder`` and return what was written."""
-    return read_exact_csv(sources.spark, write_csv(relationship_checks(sources), folder, CHECKS), CHECKS_SCHEMA)
+    return _export(relationship_checks(sources), folder, CHECKS, CHECKS_SCHEMA)
+
+
+def _export(rows: DataFrame, folder: str, name: str, schema: Schema) -> DataFrame:
+    with new_export(rows.sparkSession, folder, [name]) as version:
+        return read_exact_csv(rows.sparkSession, write_csv(rows, version, name), schema)

@@ -89,7 +89,7 @@ class Publication:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a report and its copies as headed CSV in the order of ``rows``, and return what was written."""
-        path = write_csv(rows, self.tables.spare_folder(name), name)
+        path = write_csv(rows, self.tables.next_folder, name)
         self._written.append(name)
         written = read_exact_csv(self.spark, path, PUBLISHABLE[name].schema)
         for copy in (copy for copy, original in COPIES.items() if original == name):

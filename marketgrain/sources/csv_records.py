@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketgrain.functions.parsing import parse_field, split_record, unquote
 from marketgrain.session import concurrently
 from marketgrain.sources.schemas import SOURCE_SCHEMAS
+from marketgrain.sources.table_sets import new_export
 
 
 @dataclass(frozen=True)
@@ -61,13 +62,19 @@ def parse_records(records: DataFrame, source: str) -> RecordLoad:
 
 
 def load_records(records: DataFrame, source: str, folder: str) -> RecordLoad:
-    """Parse one source into the tables ``folder/<source>`` and ``folder/<source>_rejected``, and return them."""
+    """Parse one source into new versions of a folder's ``<source>`` and ``<source>_rejected``, and return them."""
+    with new_export(records.sparkSession, folder, [source, f"{source}_rejected"]) as version:
+        return write_records(records, source, version)
+
+
+def write_records(records: DataFrame, source: str, folder: str) -> RecordLoad:
+    """Parse one source into the new tables ``folder/<source>`` and ``folder/<source>_rejected``, and return them."""
     spark = records.sparkSession
     parsed = parse_records(records, source)
     outputs = {f"{folder}/{source}": parsed.accepted, f"{folder}/{source}_rejected": parsed.rejected}
 
     def store(path: str) -> DataFrame:
-        outputs[path].write.mode("overwrite").parquet(path)
+        outputs[path].write.parquet(path)
         return spark.read.schema(outputs[path].schema).parquet(path)
 
     return RecordLoad(*concurrently(spark, store, outputs).values())

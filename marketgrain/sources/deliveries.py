@@ -11,7 +11,7 @@ from marketgrain.functions.parsing import blank_missing
 from marketgrain.operators.aggregates import one_row_each, side_by_side, stack_labelled, summarize
 from marketgrain.session import concurrently
 from marketgrain.sources.csv_files import read_exact_csv, write_csv
-from marketgrain.sources.csv_records import field_texts, load_records, with_fields
+from marketgrain.sources.csv_records import field_texts, with_fields, write_records
 from marketgrain.sources.inputs import Sources
 from marketgrain.sources.schemas import RECORD_FEEDS, SOURCE_SCHEMAS
 from marketgrain.sources.table_sets import TableSet
@@ -40,7 +40,7 @@ def ingest_delivery(inputs: Sources, folder: str, feeds: Mapping[str, str] = REC
 
     def load(source: str) -> DataFrame:
         records = inputs[feeds[source]]
-        table = load_records(records, source, output.spare_folder(source)).accepted
+        table = write_records(records, source, output.next_folder).accepted
         return side_by_side([_delivered(records, source), _loaded(table, source)], ["column_name"])
 
     figures = stack_labelled(concurrently(inputs.spark, load, feeds), "source_name")
@@ -48,7 +48,7 @@ def ingest_delivery(inputs: Sources, folder: str, feeds: Mapping[str, str] = REC
     report = figures.withColumn("unreadable_values", unreadable).select(*LOAD_REPORT_SCHEMA)
     # It has one row per column of the sources, whatever their size.
     report = report.repartition(1).sortWithinPartitions("source_name", "column_name")
-    write_csv(report, output.spare_folder(LOAD_REPORT), LOAD_REPORT)
+    write_csv(report, output.next_folder, LOAD_REPORT)
     output.commit([LOAD_REPORT, *feeds, *(f"{source}_rejected" for source in feeds)])
     return read_exact_csv(inputs.spark, output.path(LOAD_REPORT), LOAD_REPORT_SCHEMA)
 

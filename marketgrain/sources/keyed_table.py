@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from marketgrain.operators.aggregates import latest_per_key, stack
 from marketgrain.operators.joins import narrow_for_lookup
-from marketgrain.sources.files import child_names, is_committed, total_bytes
+from marketgrain.sources.files import child_names, exists, is_committed, total_bytes
 from marketgrain.sources.schemas import Schema, ddl, empty_table
 
 # The table is rewritten only once its changes have grown to this share of its size.
 REWRITE_SHARE = 0.25
 
-_FOLDER_NAME = re.compile(r"\d{10}-(changes|merged|snapshot)")
+_FOLDER_NAME = re.compile(r"\d{10}(-retry\d+)?-(changes|merged|snapshot)")
 
 
 @dataclass(frozen=True)
@@ -95,10 +95,16 @@ class KeyedTable:
         return rows if near is None else narrow_for_lookup(rows, near, *near.columns)
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        rows.select(*self.schema).write.mode("overwrite").parquet(f"{self.path}/{batch:010d}-{kind}")
+        """A folder that an earlier attempt left unfinished stays as it is, and readers pass over it."""
+        name, retries = f"{batch:010d}-{kind}", 0
+        while exists(self.spark, f"{self.path}/{name}"):
+            retries += 1
+            name = f"{batch:010d}-retry{retries}-{kind}"
+        rows.select(*self.schema).write.parquet(f"{self.path}/{name}")
 
     def _folders(self) -> list[str]:
-        return sorted(name for name in child_names(self.spark, self.path) if _FOLDER_NAME.fullmatch(name))
+        names = filter(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path))
+        return sorted(names, key=lambda name: (_batch_of(name), name.rpartition("-")[2], name))
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The newest complete snapshot, followed by the complete batches after it that no merged one covers."""

@@ -1,29 +1,35 @@
-"""Tables under one folder that are replaced together or not at all."""
+"""Tables under one folder that are replaced together or not at all, without removing anything."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from marketgrain.sources.files import read_manifest, update_manifest
+from marketgrain.sources.files import child_names, read_manifest, update_manifest
 
-SLOTS = ("a", "b")
+# Exports are listed apart, so one that is sent to the folder of a model or of reports cannot displace their tables.
+TABLES, EXPORTS = GROUPS = ("tables", "exports")
+
+_VERSION_NAME = re.compile(r"v[0-9]{6,}")
 
 
 class TableSet:
     """The tables of ``folder`` as last committed. One job writes to a folder at a time.
 
-    Each table has two places, ``folder/a/<name>`` and ``folder/b/<name>``, and the manifest says which is current. A
-    job writes to the spare places and commits last, so a stop at any moment leaves the earlier tables whole, and the
-    folder never holds more than two versions of a table.
+    A job writes to a new numbered folder, as in ``folder/v000002/<name>``, and then names it in the manifest. So a stop
+    at any moment leaves the earlier tables whole, and a reader that has opened them can finish.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, group: str = TABLES) -> None:
         self.spark = spark
         self.folder = folder
-        self.entries: dict[str, dict[str, Any]] = read_manifest(spark, folder).get("tables", {})
+        self.group = group
+        self.entries: dict[str, dict[str, Any]] = read_manifest(spark, folder).get(group, {})
+        self._next_version = _unused_version(spark, folder)
 
     def __contains__(self, name: str) -> bool:
         return name in self.entries
@@ -32,21 +38,59 @@ class TableSet:
         """Where the current version of a table lies."""
         return f"{self.folder}/{self.entries[name]['slot']}/{name}"
 
-    def spare_folder(self, name: str) -> str:
-        """The folder under which the next version of a table is to be written."""
-        return f"{self.folder}/{self._spare_slot(name)}"
-
-    def spare_path(self, name: str) -> str:
-        """Where the next version of a table is to be written."""
-        return f"{self.spare_folder(name)}/{name}"
+    @property
+    def next_folder(self) -> str:
+        """The folder under which the tables of the next commit are to be written, each under its name."""
+        return f"{self.folder}/{self._next_version}"
 
     def commit(
         self, names: Iterable[str], details: Mapping[str, Mapping[str, Any]] | None = None, keep_others: bool = True
     ) -> None:
         """Make the newly written versions of some tables current, with any ``details`` that readers need of each."""
-        written = {name: {**(details or {}).get(name, {}), "slot": self._spare_slot(name)} for name in names}
+        written = {name: {**(details or {}).get(name, {}), "slot": self._next_version} for name in names}
         self.entries = self.entries | written if keep_others else written
-        update_manifest(self.spark, self.folder, tables=self.entries)
+        update_manifest(self.spark, self.folder, **{self.group: self.entries})
+        self._next_version = _unused_version(self.spark, self.folder)
+
+
+@contextmanager
+def new_export(spark: SparkSession, folder: str, names: Iterable[str]) -> Iterator[str]:
+    """A new folder to write ``names`` under. They take the place of earlier ones if the block ends without an error."""
+    exports = TableSet(spark, folder, EXPORTS)
+    yield exports.next_folder
+    exports.commit(names)
+
+
+def export_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where an export lies: in its current version, or directly under ``folder`` if the manifest names none."""
+    exports = TableSet(spark, folder, EXPORTS)
+    return exports.path(name) if name in exports else f"{folder}/{name}"
+
+
+def current_paths(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """The name and path of every current table and export of a folder."""
+    sets = [TableSet(spark, folder, group) for group in GROUPS]
+    return sorted((name, tables.path(name)) for tables in sets for name in tables.entries)
+
+
+def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
+    """Replaced and abandoned tables, for a retention policy to remove. Those of a job under way are left out."""
+    current = {path for _, path in current_paths(spark, folder)}
+    in_use = {path.split("/")[-2] for path in current}
+    versions = _versions(spark, folder)
+    while versions and versions[-1] not in in_use:
+        versions.pop()
+    parents = [f"{folder}/{version}" for version in versions]
+    return sorted({f"{parent}/{name}" for parent in parents for name in child_names(spark, parent)} - current)
+
+
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    return sorted(filter(_VERSION_NAME.fullmatch, child_names(spark, folder)), key=_number)
+
+
+def _unused_version(spark: SparkSession, folder: str) -> str:
+    return f"v{1 + max(map(_number, _versions(spark, folder)), default=0):06d}"
+
 
-    def _spare_slot(self, name: str) -> str:
-        return SLOTS[name in self and self.entries[name]["slot"] == SLOTS[0]]
+def _number(version: str) -> int:
+    return int(version[1:])

@@ -32,7 +32,7 @@ from marketgrain.reports import delivery, payments
 from marketgrain.reports.catalog import PUBLISHABLE, REPORTS
 from marketgrain.reports.published import leaderboards
 from marketgrain.sources.schemas import FILE_STEMS, SOURCE_SCHEMAS
-from marketgrain.sources.table_sets import TableSet
+from marketgrain.sources.table_sets import TableSet, export_path
 from tests.builders import awkward_marketplace, item, model_of, order, product, sources_of, write_sources
 from tests.compare import assert_rows
 
@@ -115,7 +115,7 @@ def test_every_table_is_stored_and_exported(spark, output):
     model = StoredModel(spark, output.model)
     assert set(model.schemas) == {*MODEL_SCHEMAS, "data_quality_audit", "relationship_checks"}
     for name in model.schemas:
-        assert len(csv_rows(f"{output.model}/csv/{name}")) == model[name].count()
+        assert len(csv_rows(export_path(spark, f"{output.model}/csv", name))) == model[name].count()
     for name in ("fact_orders", "fact_reviews", "dim_date"):
         assert_rows(reload_table(spark, f"{output.model}/csv", name), model[name])
 
@@ -160,8 +160,9 @@ def test_report_files_are_in_row_order(spark, output):
     assert months == sorted(months)
 
 
-def test_json_keeps_numbers_nulls_and_accents(output):
-    lines = "".join(path.read_text("utf-8") for path in Path(output.dashboard, "category_sales").glob("*.json"))
+def test_json_keeps_numbers_nulls_and_accents(spark, output):
+    folder = Path(export_path(spark, output.dashboard, "category_sales"))
+    lines = "".join(path.read_text("utf-8") for path in folder.glob("*.json"))
     records = [json.loads(line) for line in lines.splitlines()]
     assert {None, 'L\'Été, "X"\nY'} <= {record["category"] for record in records}
     assert all(isinstance(record["orders"], int) for record in records)
@@ -232,7 +233,7 @@ def test_scripts_are_split_outside_quotes_and_comments():
         (["sql {model} VALUES(upper(?)) bound"], "BOUND"),
         (["query delivery_kpis {parquet}"], "late_pct"),
         (
-            ["ingest {parquet} {tmp}/in", "stream {tmp}/in/a {tmp}/job reviews_by_order --file reviews=reviews"],
+            ["ingest {parquet} {tmp}/in", "stream {tmp}/in/v000001 {tmp}/job reviews_by_order --file reviews=reviews"],
             "review_records",
         ),
         (["experience {model} --states ZR --statuses delivered --last-month 2023-12"], "|top_products|p0"),
@@ -258,6 +259,11 @@ def test_commands_run_their_jobs(output, awkward_dir, tmp_path, capsys, commands
 def test_the_command_line_writes_results_and_explains_failures(output, tmp_path, capsys):
     arguments = ["--measures", "orders", "--by", "order_id", "--where", "order_id=o0,o1", "--where", "year=2024.."]
     assert main(["measures", output.model, *arguments, "--output", str(tmp_path)]) == 0
-    assert {"order_id": "o0", "orders": "1"} in csv_rows(tmp_path / "measures")
+    assert {"order_id": "o0", "orders": "1"} in csv_rows(tmp_path / "v000001" / "measures")
+    assert main(["sql", output.model, "VALUES (1)", "--output", str(tmp_path / "twice")]) == 0
+    assert main(["sql", output.model, "VALUES (2)", "--output", str(tmp_path / "twice")]) == 0
+    capsys.readouterr()
+    assert main(["superseded", str(tmp_path / "twice")]) == 0
+    assert [Path(line).parent.name for line in capsys.readouterr().out.splitlines()] == ["v000001"]
     assert main(["publish", str(tmp_path), str(tmp_path)]) == 1
     assert "No finished model" in capsys.readouterr().err

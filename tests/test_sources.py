@@ -18,7 +18,7 @@ from marketgrain.sources.files import MANIFESTS, read_manifest, update_manifest
 from marketgrain.sources.keyed_table import KeyedTable
 from marketgrain.sources.scratch import checkpoint_root, materialize
 from marketgrain.sources.stored_lookup import StoredLookup
-from marketgrain.sources.table_sets import TableSet
+from marketgrain.sources.table_sets import TableSet, export_path
 from tests.builders import frame, sources_of
 from tests.compare import assert_rows
 
@@ -51,10 +51,11 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("daylight_saving")
-def test_files_are_plain_csv_and_replace_earlier_ones(spark, tmp_path):
-    write_csv(spark.range(9), str(tmp_path), "table")
+def test_files_are_plain_csv_and_never_displace_others(spark, tmp_path):
     row = spark.sql("""SELECT ' a"b' t, TIMESTAMP_NTZ '2024-03-10 02:30:00' at, 13221498.11d sum, int(NULL) n""")
     path = Path(write_csv(row, str(tmp_path), "table"))
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_csv(spark.range(9), str(tmp_path), "table")
     contents = [file.read_text() for file in path.glob("*.csv")]
     assert contents == ['t,at,sum,n\n" a""b",2024-03-10 02:30:00,13221498.11,\n']
 
@@ -169,7 +170,8 @@ def test_records_are_loaded_and_rejects_keep_their_text(spark, tmp_path):
         load.accepted,
         [(0, "o1", 1, 'p,"1"', None, None, None, Decimal("3.50")), (1, "o2", 2, *[None] * 5), (4, *[None] * 7)],
     )
-    assert_rows(spark.read.parquet(str(tmp_path / "items_rejected")), [(2, texts[2], 8), (3, texts[3], 8)])
+    rejected = spark.read.parquet(export_path(spark, str(tmp_path), "items_rejected"))
+    assert_rows(rejected, [(2, texts[2], 8), (3, texts[3], 8)])
     assert_rows(load.outcome().where("rejected"), [(2, True, *[None] * 7), (3, True, *[None] * 7)])
 
 

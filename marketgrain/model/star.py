@@ -74,6 +74,10 @@ class Model(Tables):
         """A model for work on the orders of some purchase months. Its facts may lack the rows of any other order."""
         return self
 
+    def by_order(self) -> Model:
+        """The same model for work that joins or adds up whole facts by order."""
+        return self
+
     @classmethod
     def derive(cls, sources: Sources) -> Model:
         """The model as plans over its sources. Their lookup keys are trusted; see :func:`require_lookup_keys`."""
@@ -129,7 +133,7 @@ _BUILDERS: dict[str, Callable[[Sources, Model], DataFrame]] = {
     "fact_order_items": lambda raw, model: facts.fact_order_items(raw.items, model.dim_products),
     "fact_payments": lambda raw, _: raw.payments,
     "fact_reviews": lambda raw, _: raw.reviews,
-    "fact_reviews_by_order": lambda raw, _: facts.fact_reviews_by_order(raw.reviews),
+    "fact_reviews_by_order": lambda _, model: facts.fact_reviews_by_order(model.fact_reviews),
     "fact_order_category": lambda _, model: facts.fact_order_category(
         model.fact_order_items, model.orders, model.fact_reviews_by_order
     ),

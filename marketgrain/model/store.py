@@ -2,22 +2,29 @@
 
 Every fact is partitioned by the purchase month of its order, so work on some months reads only their folders. That
 month is a storage key alone: the tables have just their declared columns.
+
+Unless some order is huge, the facts are also bucketed by order. A fact is then shuffled to its orders just once: it
+finds its month there, is written from there, and meets the other facts there when they are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgrain.errors import MissingInputError
+from marketgrain.model.buckets import BUCKET_KEY, plan_buckets, read_buckets, write_buckets
 from marketgrain.model.schemas import MODEL_SCHEMAS
 from marketgrain.model.star import Model, MonthTest, with_plain_views
 from marketgrain.operators.joins import lookup
 from marketgrain.session import concurrently
 from marketgrain.sources.inputs import Sources
 from marketgrain.sources.schemas import Schema, ddl
+from marketgrain.sources.scratch import COMPACT_CODEC
 from marketgrain.sources.table_sets import TableSet
 
 STORAGE_MONTH = "order_month"
@@ -25,9 +32,17 @@ STORAGE_MONTH = "order_month"
 # In a chain, tables are built from those of earlier steps. No chain waits for another.
 _CHAINS = (
     (("dim_geolocation",), ("dim_customers",)),
-    (("dim_products",), ("dim_category", "fact_order_items", "fact_reviews_by_order"), ("fact_order_category",)),
+    (
+        ("dim_products", "fact_orders"),
+        ("dim_category", "fact_order_items", "fact_payments", "fact_reviews"),
+        ("fact_reviews_by_order",),
+        ("fact_order_category",),
+    ),
 )
 
+# The facts that may hold any number of rows of one order, and where those can be counted without a join.
+_CHILD_ROWS = {"fact_order_items": "items", "fact_payments": "fact_payments", "fact_reviews": "fact_reviews"}
+
 
 class StoredModel(Model):
     """The last finished build in ``folder``. It stays readable while the next one runs, and if that one fails."""
@@ -56,6 +71,16 @@ class StoredModel(Model):
 
         return Model.from_tables(self.spark, read)
 
+    def by_order(self) -> Model:
+        """The model with its facts read bucket by bucket, if they were stored so."""
+
+        def read(name: str) -> DataFrame:
+            if buckets := self.tables.entries.get(name, {}).get("buckets"):
+                return read_buckets(self.spark, self.tables.path(name), self.schemas[name], buckets)
+            return self[name]
+
+        return Model.from_tables(self.spark, cache(read))
+
     def register_views(self, spark: SparkSession) -> None:
         """Expose the stored tables to a session's SQL under their names."""
         for name, schema in self.schemas.items():
@@ -76,39 +101,54 @@ class ModelWriter:
         self.spark = spark
         self.tables = TableSet(spark, folder)
         self.written: dict[str, DataFrame] = {}
+        self._details: dict[str, dict[str, Any]] = {}
 
-    def write(self, name: str, table: DataFrame) -> DataFrame:
-        """Store one table, a fact with its storage month, and return its stored form."""
+    def write(self, name: str, table: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Store one table, a fact with its storage month and in any ``buckets``, and return its stored form."""
         path, schema = f"{self.tables.next_folder}/{name}", dict(table.drop(STORAGE_MONTH).dtypes)
-        writer = table.write
-        if _is_fact(name):
+        if _is_fact(name) and not buckets:
             # Rebalancing gives a small month one file, and spreads a large one over many tasks.
-            writer = table.hint("rebalance", STORAGE_MONTH).write.partitionBy(STORAGE_MONTH)
-        writer.parquet(path)
-        self.written[name] = _scan(self.spark, path, name, schema).drop(STORAGE_MONTH)
+            table = table.hint("rebalance", STORAGE_MONTH)
+        writer = table.write.option("compression", COMPACT_CODEC)
+        if _is_fact(name):
+            writer = writer.partitionBy(STORAGE_MONTH)
+        if buckets:
+            write_buckets(self.spark, writer, path, buckets)
+            self.written[name] = read_buckets(self.spark, path, schema, buckets)
+        else:
+            writer.parquet(path)
+            self.written[name] = _scan(self.spark, path, name, schema).drop(STORAGE_MONTH)
+        self._details[name] = {"schema": schema, "buckets": buckets}
         return self.written[name]
 
-    def write_model(self, model: Model, tables: Iterable[str] = MODEL_SCHEMAS) -> None:
+    def write_model(self, model: Model, tables: Iterable[str] = MODEL_SCHEMAS, *, proven_keys: bool = False) -> None:
         """Store tables of a derived model, independent ones at the same time.
 
-        Each takes the place of its plan in ``model``, so a table that is built from it reads the stored form.
+        Each takes the place of its plan in ``model``, so a table that is built from it reads the stored form. With
+        ``proven_keys`` no lookup can have repeated an order, so the stored order fact also serves as the plain orders.
         """
 
         def write(name: str) -> None:
-            model[name] = self.write(name, _with_storage_month(model, name) if _is_fact(name) else model[name])
+            if _is_fact(name):
+                model[name] = self.write(name, _with_storage_month(model, name, buckets), buckets)
+            else:
+                model[name] = self.write(name, model[name])
+            if name == "fact_orders" and proven_keys:
+                model["orders"] = with_plain_views(self.written.get)("orders")
 
         def write_chain(steps: Iterable[Iterable[str]]) -> None:
             for step in steps:
                 concurrently(self.spark, write, [name for name in step if name in wanted])
 
         wanted = list(tables)
+        children = [model[rows] for fact, rows in _CHILD_ROWS.items() if fact in wanted]
+        buckets = plan_buckets([model.orders, *children]) if any(map(_is_fact, wanted)) else None
         chained = {name for chain in _CHAINS for step in chain for name in step}
         concurrently(self.spark, write_chain, [*_CHAINS, *[((name,),) for name in wanted if name not in chained]])
 
     def finish(self) -> StoredModel:
         """Declare the written tables to be the model."""
-        details = {name: {"schema": dict(table.dtypes)} for name, table in self.written.items()}
-        self.tables.commit(sorted(details), details, keep_others=False)
+        self.tables.commit(sorted(self._details), self._details, keep_others=False)
         return StoredModel(self.spark, self.tables.folder)
 
 
@@ -129,11 +169,12 @@ def _is_fact(name: str) -> bool:
     return name.startswith("fact_")
 
 
-def _with_storage_month(model: Model, fact: str) -> DataFrame:
-    """Rows of unknown or undated orders have a null month."""
+def _with_storage_month(model: Model, fact: str, buckets: int | None) -> DataFrame:
+    """Rows of unknown or undated orders have a null month. With ``buckets``, each task holds the rows of one."""
+    rows = model[fact].repartition(buckets, BUCKET_KEY) if buckets else model[fact]
     if fact == "fact_orders":
-        return model[fact].withColumn(STORAGE_MONTH, F.col("purchase_month"))
-    return lookup(model[fact], model.orders.selectExpr("order_id", f"purchase_month AS {STORAGE_MONTH}"), "order_id")
+        return rows.withColumn(STORAGE_MONTH, F.col("purchase_month"))
+    return lookup(rows, model.orders.selectExpr("order_id", f"purchase_month AS {STORAGE_MONTH}"), "order_id")
 
 
 def _scan(spark: SparkSession, path: str, name: str, schema: Schema) -> DataFrame:

@@ -9,17 +9,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
+from marketgrain.model.buckets import BUCKET_KEY, fills_buckets_evenly
 from marketgrain.model.schemas import MODEL_SCHEMAS
 from marketgrain.model.star import Model
-from marketgrain.operators.keys import rows_per_key
 from marketgrain.session import concurrently
 
-BUCKET_KEY = "order_id"
-MAX_BUCKET_IMBALANCE = 2.0
-
 
 def save_to_catalog(model: Model, database: str, buckets: int, tables: Iterable[str] = MODEL_SCHEMAS) -> list[str]:
     """Replace the model's tables in an existing database, and return the names of those that were bucketed.
@@ -34,7 +30,7 @@ def save_to_catalog(model: Model, database: str, buckets: int, tables: Iterable[
 
     def save(name: str) -> bool:
         table = model[name]
-        bucketed = BUCKET_KEY in table.columns and _fills_buckets_evenly(table, buckets)
+        bucketed = BUCKET_KEY in table.columns and fills_buckets_evenly(table, buckets)
         if bucketed:
             writer = table.repartition(buckets, BUCKET_KEY).write.bucketBy(buckets, BUCKET_KEY).sortBy(BUCKET_KEY)
         else:
@@ -51,9 +47,3 @@ def save_to_catalog(model: Model, database: str, buckets: int, tables: Iterable[
 def read_from_catalog(spark: SparkSession, database: str) -> Model:
     """The model in a database."""
     return Model.from_tables(spark, lambda name: spark.table(f"{database}.{name}"))
-
-
-def _fills_buckets_evenly(table: DataFrame, buckets: int) -> bool:
-    sizes = rows_per_key(table.select(F.pmod(F.hash(BUCKET_KEY), F.lit(buckets)).alias("bucket")))
-    largest, total = sizes.agg(F.max("rows"), F.sum("rows")).first()
-    return total is None or largest <= MAX_BUCKET_IMBALANCE * total / buckets

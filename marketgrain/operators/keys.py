@@ -43,10 +43,13 @@ def profile_keys(keys: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def require_unique(keys: Mapping[str, DataFrame]) -> None:
-    """Check several keys, each given as a frame of its columns, in one job, and fail naming all that repeat.
+    """Check several keys, each given as a frame of its columns, together, and fail naming all that repeat.
 
-    Keys with a null are ignored, since they match nothing in a join.
+    Keys with a null are ignored, since they match nothing in a join. Only hashes are shuffled, unless one repeats.
     """
+    hashes = stack(key.dropna().select(F.xxhash64(F.lit(name), "*").alias("hash")) for name, key in keys.items())
+    if rows_per_key(hashes).where("rows > 1").isEmpty():
+        return
     repeats = {
         name: rows_per_key(key.dropna()).where("rows > 1").select(F.concat_ws(", ", *key.columns).alias("value"))
         for name, key in keys.items()

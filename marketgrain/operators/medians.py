@@ -45,15 +45,23 @@ def _close_in(values: DataFrame, max_candidates: int) -> DataFrame:
     by_magnitude = F.rint(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS)
     by_position = F.floor((value - low) / (high - low) * BUCKETS)
 
-    settled = []
+    def within(ranges: DataFrame) -> DataFrame:
+        return values.join(ranges, list(_SERIES)).where(value.between(low, high))
+
+    narrowed = []
     candidates, bucket = values, by_magnitude
     while True:
         middles = materialize(_middle_bucket(candidates, bucket), "median-search")
-        settled.append(middles.where("candidates = 0"))
-        candidates = values.join(middles.where("candidates > 0"), list(_SERIES)).where(value.between(low, high))
-        if middles.where(F.col("candidates") > max_candidates).isEmpty():
-            return stack([*settled, _middle_bucket(candidates.repartition("group"), value)])
-        bucket = by_position
+        # Only crowded series go on. A finer histogram of the others would have about as many rows as they have values.
+        crowded = middles.where(F.col("candidates") > max_candidates)
+        narrowed.append(middles.where(F.col("candidates") <= max_candidates))
+        if crowded.isEmpty():
+            break
+        candidates, bucket = within(crowded), by_position
+
+    ranges = stack(narrowed)
+    candidates = within(ranges.where("candidates > 0")).repartition("group")
+    return stack([ranges.where("candidates = 0"), _middle_bucket(candidates, value)])
 
 
 def _middle_bucket(values: DataFrame, bucket: Column) -> DataFrame:

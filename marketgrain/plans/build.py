@@ -16,6 +16,14 @@ from marketgrain.sources.csv_files import read_csv, write_csv
 from marketgrain.sources.inputs import SourceFolder
 from marketgrain.sources.table_sets import export_path, new_export
 
+# These facts keep every row of their source. The checks read them instead, as an order's rows lie together there.
+_SOURCE_FACTS = {
+    "orders": "fact_orders",
+    "items": "fact_order_items",
+    "payments": "fact_payments",
+    "reviews": "fact_reviews",
+}
+
 
 def build_model(spark: SparkSession, source: SourceFolder, model_dir: str, *, csv: bool = True) -> StoredModel:
     """Store the twelve model tables, the audit and the relationship checks in place of any earlier build.
@@ -27,12 +35,14 @@ def build_model(spark: SparkSession, source: SourceFolder, model_dir: str, *, cs
     sources = source.load(spark)
     require_lookup_keys(sources)
     writer = ModelWriter(spark, model_dir)
-
-    def write_findings() -> None:
-        audit = writer.write(AUDIT, audit_sources(sources))
-        writer.write(CHECKS, relationship_checks(sources, audit))
-
-    run_together(spark, write_findings, lambda: writer.write_model(Model.derive(sources)))
+    audit, _ = run_together(
+        spark,
+        lambda: writer.write(AUDIT, audit_sources(sources)),
+        lambda: writer.write_model(Model.derive(sources), proven_keys=True),
+    )
+    for name, fact in _SOURCE_FACTS.items():
+        sources[name] = writer.written[fact].select(sources[name].columns)
+    writer.write(CHECKS, relationship_checks(sources, audit))
     if csv:
         with new_export(spark, f"{model_dir}/csv", writer.written) as version:
             concurrently(spark, lambda name: write_csv(writer.written[name], version, name), writer.written)

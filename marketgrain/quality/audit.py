@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgrain.operators.aggregates import stack_labelled, summarize
-from marketgrain.operators.joins import lookup
 from marketgrain.operators.keys import rows_per_key
 from marketgrain.session import concurrently
 from marketgrain.sources.scratch import materialize
@@ -24,44 +23,45 @@ AUDIT_SCHEMA = {
 }
 
 NO_TIME = "NaT"
+MANY_COPIES_SHARE = 0.1
 
 
 def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named table, from two scans of each.
+    """One row per named table.
 
-    The first shuffles only a hash per row. The second takes all figures as it reads, and compares whole rows just
-    where a hash repeats, so the count of duplicates is exact.
+    One scan takes every figure but the count of duplicates, which is exact and compares whole rows. Where copies are
+    rare, a shuffle of hashes first picks the rows to compare. Where they are many, that would only add to the work.
     """
     spark = next(iter(tables.values())).sparkSession
     return stack_labelled(concurrently(spark, lambda name: _audit_table(tables[name]), tables), "table_name")
 
 
-def _with_suspects(table: DataFrame) -> DataFrame:
-    """Append ``suspect``: the whole row where its hash repeats, and null elsewhere."""
+def _audit_table(table: DataFrame) -> DataFrame:
+    figures = _scan_figures(table).first().asDict()
+    suspects = table.toDF(*[f"cell_{position}" for position in range(len(table.columns))])
+    if figures["estimated_copies"] < MANY_COPIES_SHARE * figures["row_count"]:
+        suspects = _with_repeated_hash(suspects)
+    copies = summarize(rows_per_key(suspects), duplicate_full_rows=F.expr("coalesce(sum(rows - 1), 0)"))
+    row = copies.withColumns({name: F.lit(value) for name, value in figures.items()})
+    return row.select([F.col(name).cast(data_type) for name, data_type in AUDIT_SCHEMA.items() if name != "table_name"])
+
+
+def _with_repeated_hash(table: DataFrame) -> DataFrame:
+    """The rows that share their hash with another. All copies are among them."""
     hashed = table.withColumn("_hash", F.xxhash64(*table.columns))
     repeated = materialize(rows_per_key(hashed.select("_hash")).where("rows > 1").drop("rows"), "repeated-hashes")
-    if repeated.isEmpty():
-        return table.withColumn("suspect", F.lit(None))
-    flagged = lookup(hashed, repeated.withColumn("_may_repeat", F.lit(True)), "_hash")
-    return flagged.withColumn("suspect", F.when(F.col("_may_repeat"), F.struct(*table.columns)))
+    return table.limit(0) if repeated.isEmpty() else hashed.join(repeated, "_hash", "left_semi").drop("_hash")
 
 
-def _audit_table(table: DataFrame) -> DataFrame:
+def _scan_figures(table: DataFrame) -> DataFrame:
     times = [name for name, data_type in table.dtypes if data_type.startswith("timestamp")]
-    groups = summarize(
-        _with_suspects(table),
-        "suspect",
-        rows=F.count("*"),
-        **{f"missing {name}": F.expr(f"count_if({_is_missing(name, data_type)})") for name, data_type in table.dtypes},
-        **{f"{extreme} {name}": F.expr(f"{extreme}(`{name}`)") for name in times for extreme in ("min", "max")},
-    )
-    missing = {name: f"sum(`missing {name}`)" for name in table.columns}
+    missing = {name: f"count_if({_is_missing(name, data_type)})" for name, data_type in table.dtypes}
     return summarize(
-        groups,
-        row_count=F.expr("coalesce(sum(rows), 0)"),
+        table,
+        row_count=F.count("*"),
         column_count=F.lit(len(table.columns)),
-        duplicate_full_rows=F.expr("coalesce(sum(if(suspect IS NULL, 0, rows - 1)), 0)"),
-        missing_cells=F.expr(f"coalesce({' + '.join(missing.values())}, 0)"),
+        estimated_copies=F.count("*") - F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*table.columns))),
+        missing_cells=F.expr(" + ".join(missing.values())),
         missing_by_column=_listing([f"'{name}=' || nullif({count}, 0)" for name, count in missing.items()]),
         date_ranges=_listing([f"'{name}: ' || {_end('min', name)} || ' to ' || {_end('max', name)}" for name in times]),
     )
@@ -72,7 +72,7 @@ def _is_missing(name: str, data_type: str) -> str:
 
 
 def _end(extreme: str, name: str) -> str:
-    return f"coalesce(substring_index(string({extreme}(`{extreme} {name}`)), '.', 1), '{NO_TIME}')"
+    return f"coalesce(substring_index(string({extreme}(`{name}`)), '.', 1), '{NO_TIME}')"
 
 
 def _listing(entries: list[str]) -> Column:

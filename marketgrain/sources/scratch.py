@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marketgrain.errors import MissingInputError
 from marketgrain.sources.files import locate
 
+# For large Parquet tables. Unlike the default codec, it shrinks ids and digits, in which no sequence repeats.
+COMPACT_CODEC = "zstd"
+
 # Jobs that run side by side inherit their caller's local properties, and so its scratch space.
 _SPACE_PROPERTY = "marketgrain.scratch.space"
 
@@ -69,9 +72,9 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         file_system.cancelDeleteOnExit(location)
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute a frame into a scratch table and return that table, which cuts the lineage."""
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)

@@ -39,7 +39,7 @@ def export_json(model: Model, report_dir: str, json_dir: str) -> None:
     reports = PublishedReports(model.spark, report_dir, CHART_REPORTS)
 
     def export(name: str, version: str) -> None:
-        records = dashboard_kpis(model) if name == KPIS else reports[name]
+        records = dashboard_kpis(model.by_order()) if name == KPIS else reports[name]
         records.write.option("ignoreNullFields", "false").json(f"{version}/{name}")
 
     with new_export(model.spark, json_dir, DATASETS) as version:

@@ -28,12 +28,12 @@ MAX_BUCKET_ROWS = 2_000_000
 def plan_buckets(tables: Iterable[DataFrame]) -> int | None:
     """How many buckets tables should share: one per core if they fill them, and more as they grow.
 
-    One task reads a whole bucket, so the answer is ``None`` if some huge order would overfill one.
+    One task reads a whole bucket, so the answer is ``None`` if there would be just one, or a huge order overfills one.
     """
     keys = stack(table.select(BUCKET_KEY) for table in tables)
     rows, cores = keys.count(), keys.sparkSession.sparkContext.defaultParallelism
-    buckets = max(1, min(rows // MIN_BUCKET_ROWS, cores), math.ceil(rows / MAX_BUCKET_ROWS))
-    return buckets if buckets == 1 or fills_buckets_evenly(keys, buckets) else None
+    buckets = max(min(rows // MIN_BUCKET_ROWS, cores), math.ceil(rows / MAX_BUCKET_ROWS))
+    return buckets if buckets > 1 and fills_buckets_evenly(keys, buckets) else None
 
 
 def fills_buckets_evenly(table: DataFrame, buckets: int) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketgrain.operators.aggregates import summarize
 from marketgrain.operators.joins import join_at_grain, lookup
 from marketgrain.sources.inputs import Tables
-from marketgrain.sources.scratch import materialize
+from marketgrain.sources.scratch import COMPACT_CODEC, materialize
 
 _SHARED_COLUMNS = "customer_id customer_unique_id order_status purchase_month delivery_days delivery_late".split()
 
@@ -62,7 +62,7 @@ class OrderGrains:
             categories=F.collect_list(F.struct("category_english", "revenue", "lines")),
         )
         shared = orders.select(*_SHARED_COLUMNS, "avg_review_score", "revenue", "lines", "categories")
-        self.sales = self.buyer_sales = self.scores = materialize(shared, "order-grain")
+        self.sales = self.buyer_sales = self.scores = materialize(shared, "order-grain", COMPACT_CODEC)
         by_category = self.sales.select(*_SHARED_COLUMNS, "avg_review_score", F.inline("categories"))
         self.category_sales = self.category_scores = by_category
 

@@ -3,7 +3,7 @@
 Every fact is partitioned by the purchase month of its order, so work on some months reads only their folders. That
 month is a storage key alone: the tables have just their declared columns.
 
-Unless some order is huge, the facts are also bucketed by order. A fact is then shuffled to its orders just once: it
+Unless some order is huge, large facts are also bucketed by order. A fact is then shuffled to its orders just once: it
 finds its month there, is written from there, and meets the other facts there when they are read.
 """
 

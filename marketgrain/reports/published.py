@@ -112,7 +112,7 @@ def publish_reports(model: Model, folder: str, names: Iterable[str] | None = Non
     on_request = [name for name in PUBLISHABLE if name not in PUBLISHED and name in publication.tables]
     names = [*REPORTS, *on_request] if names is None else list(names)
     with scratch_space(model.spark):
-        model = model.replacing()
+        model = model.by_order().replacing()
         if set(CHART_REPORTS) <= set(names):
             model.grains.share()
         concurrently(model.spark, lambda name: publication.write(name, PUBLISHABLE[name].compute(model)), names)

@@ -28,14 +28,14 @@ _READING = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
 _UNUSED_NULL_TOKEN = "\ufffe"
 
 
-def write_csv(frame: DataFrame, folder: str, name: str) -> str:
+def write_csv(frame: DataFrame, folder: str, name: str, compression: str | None = None) -> str:
     """Write a table as headed CSV files in ``folder/name``, which must not exist yet, and return that path.
 
     Every task writes its own file. The files of a sorted frame hold its rows in the order of their names.
     """
     path = f"{folder}/{name}"
     fields = [_as_field(column, data_type) for column, data_type in frame.dtypes]
-    frame.select(fields).write.options(**_DIALECT).csv(path)
+    frame.select(fields).write.options(**_DIALECT).csv(path, compression=compression)
     return path
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketgrain.errors import InputError
 from marketgrain.operators.aggregates import stack, summarize
-from marketgrain.sources.scratch import materialize
+from marketgrain.sources.scratch import COMPACT_CODEC, materialize
 
 # Whole fields, then a quote that opens a field and is not closed on this line.
 _LEAVES_OPEN = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
@@ -87,7 +87,7 @@ def _with_records(lines: DataFrame) -> DataFrame:
 
     steps = F.struct(F.xxhash64("file", "block"), "line", _ends_inside(False), _ends_inside(True))
     # Spark may cut a file differently each time it plans a scan, so the blocks are fixed by writing them down.
-    lines = materialize(lines.withColumn("assumed", follow.asNondeterministic()(steps)), "csv-lines")
+    lines = materialize(lines.withColumn("assumed", follow.asNondeterministic()(steps)), "csv-lines", COMPACT_CODEC)
     return lines.join(materialize(_block_starts(lines), "csv-blocks"), ["file", "block"]).select(
         "file",
         "block",

@@ -13,7 +13,7 @@ from marketgrain.session import concurrently, prepare
 from marketgrain.sources.csv_files import read_csv
 from marketgrain.sources.files import exists, file_listing
 from marketgrain.sources.schemas import FILE_STEMS, INPUT_SCHEMAS, SOURCE_SCHEMAS, ddl
-from marketgrain.sources.scratch import materialize
+from marketgrain.sources.scratch import COMPACT_CODEC, materialize
 
 FORMATS = ("parquet", "csv")
 
@@ -104,8 +104,11 @@ class SourceFolder:
         self.require(spark)
         if self.format == "parquet":
             return Sources.from_folder(spark, self)
-        parsed = concurrently(spark, lambda name: materialize(self.read(spark, name), name), SOURCE_SCHEMAS)
-        return Sources.from_frames(spark, parsed)
+
+        def parse(name: str) -> DataFrame:
+            return materialize(self.read(spark, name), name, COMPACT_CODEC)
+
+        return Sources.from_frames(spark, concurrently(spark, parse, SOURCE_SCHEMAS))
 
     def fingerprint(self, spark: SparkSession) -> str:
         """A short text that changes when a source file is added, removed or rewritten."""
